@@ -1,0 +1,64 @@
+"""Merge one load of staged trips into an existing silver table.
+
+A trip of the new load reaches silver only when no earlier-loaded row shares
+its duplicate key (the lowest id survives, and ids grow with load order) and
+it passes the rules and zone lookups.  Rows already in silver with the same
+key are never replaced, so merging the same load twice adds nothing.
+"""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from farebox.operators.enrich import known_zone_trips
+from farebox.operators.lineage import processing_lineage
+from farebox.operators.quality import dedup_trips, required_fields, typed_trips, valid_trips, with_derived_fields
+from farebox.plans.silver import SILVER_COLUMNS
+from farebox.schemas import DUPLICATE_KEY, SILVER_LAYER
+from farebox.sources.layers import write_layer
+
+
+def key_match(left: DataFrame, right: DataFrame) -> Column:
+    """Null-safe equality on every duplicate-key column."""
+    cond = None
+    for k in DUPLICATE_KEY:
+        term = left[k].eqNullSafe(right[k])
+        cond = term if cond is None else cond & term
+    return cond
+
+
+def seen_keys(bronze: DataFrame) -> DataFrame:
+    """Distinct duplicate keys of bronze rows that have every required field."""
+    return required_fields(typed_trips(bronze)).select(*DUPLICATE_KEY).distinct()
+
+
+def merge_rows(
+    new_bronze: DataFrame, earlier_keys: DataFrame, current_silver: DataFrame, zones: DataFrame, as_of: datetime
+) -> DataFrame:
+    """Silver rows that a new load adds to the current silver table."""
+    survivors = dedup_trips(required_fields(typed_trips(new_bronze)))
+    unseen = survivors.join(earlier_keys, key_match(survivors, earlier_keys), "left_anti")
+    enriched = known_zone_trips(
+        processing_lineage(valid_trips(with_derived_fields(unseen)), as_of, SILVER_LAYER), zones
+    ).select(*SILVER_COLUMNS)
+    present = current_silver.select(*DUPLICATE_KEY).distinct()
+    return enriched.join(present, key_match(enriched, present), "left_anti")
+
+
+def merge_load(
+    new_bronze: DataFrame,
+    earlier_keys: DataFrame,
+    current_silver: DataFrame,
+    zones: DataFrame,
+    root: str,
+    layer: str,
+    table: str,
+    as_of: datetime,
+) -> DataFrame:
+    """Append the rows a new load adds to the silver table at <root>/<layer>/<table>; returns them."""
+    added = merge_rows(new_bronze, earlier_keys, current_silver, zones, as_of).checkpoint(eager=True)
+    write_layer(added, root, layer, table, mode="append")
+    return added
