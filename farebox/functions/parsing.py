@@ -37,7 +37,7 @@ def blank_to_null(text: Column) -> Column:
 def lenient_int(text: Column) -> FieldParse:
     """Read a number and truncate it toward zero: '2.0' is 2, '-1.9' is -1, '1e2' is 100."""
     s = blank_to_null(text)
-    number = F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
+    number = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
     in_range = (number > F.lit(_INT_LOW)) & (number < F.lit(_INT_HIGH))
     value = F.when(in_range, number.cast("int"))
     return FieldParse(value, s.isNotNull() & value.isNull())
@@ -46,7 +46,7 @@ def lenient_int(text: Column) -> FieldParse:
 def lenient_decimal(text: Column, precision: int, scale: int) -> FieldParse:
     """Store a number at the column's scale, rounding half away from zero ('2.675' is 2.68)."""
     s = blank_to_null(text)
-    value = s.try_cast(f"decimal({precision},{scale})")
+    value = text.try_cast(f"decimal({precision},{scale})")
     return FieldParse(value, s.isNotNull() & value.isNull())
 
 

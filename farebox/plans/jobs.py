@@ -486,13 +486,19 @@ def layer_sql(spark: SparkSession, source_dir: str) -> DataFrame:
     }
     silver_path = layer_path(root, refresh.SILVER, SILVER_TRIPS)
     sql = f"""
-        SELECT z.borough AS pickup_borough,
-               count(DISTINCT b.id) AS bronze_trips,
-               (SELECT count(*) FROM parquet.`{silver_path}` s WHERE s.pickup_borough = z.borough) AS silver_rows
-        FROM bronze_trips b
-        JOIN (SELECT DISTINCT location_id, borough FROM bronze_zones WHERE borough IS NOT NULL) z
-          ON b.pulocationid = z.location_id
-        GROUP BY z.borough
+        WITH staged AS (
+            SELECT z.borough AS pickup_borough, count(*) AS bronze_trips
+            FROM bronze_trips b
+            JOIN (SELECT DISTINCT location_id, borough FROM bronze_zones WHERE borough IS NOT NULL) z
+              ON b.pulocationid = z.location_id
+            GROUP BY z.borough
+        ), cleaned AS (
+            SELECT pickup_borough, count(*) AS silver_rows
+            FROM parquet.`{silver_path}`
+            GROUP BY pickup_borough
+        )
+        SELECT s.pickup_borough, s.bronze_trips, coalesce(c.silver_rows, 0) AS silver_rows
+        FROM staged s LEFT JOIN cleaned c ON s.pickup_borough = c.pickup_borough
     """
     return run_sql(spark, views, sql)
 

@@ -64,33 +64,62 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Columns: file_name, line_number, line, the 19 typed trip fields,
     count_ok (field count equals the header's), bad_fields (array of
     struct(column_name, value)) and well_formed.
+
+    The work is staged in separate projections (raw text, typed value,
+    malformed flag) so each expression refers to columns of the previous
+    stage instead of repeating the text extraction.
     """
     data = lines.where(F.col("line_number") > HEADER_LINE).select(
         "file_name", "line_number", "line", F.split(F.col("line"), ",", -1).alias("_fields")
     )
     headers = file_headers(lines).drop("header_fields")
     joined = join_dimension(data, headers, "file_name", "left")
-    count_ok = F.coalesce(F.size("_fields") == F.col("_header_size"), F.lit(False))
-
-    typed = []
-    bad = []
-    for field in TRIP_FIELDS:
-        raw = F.when(F.col(_pos(field.source)) > 0, F.try_element_at("_fields", F.col(_pos(field.source))))
-        parsed = _parse_field(field, raw)
-        typed.append(parsed.value.alias(field.source))
-        bad.append(
-            F.when(parsed.malformed, F.struct(F.lit(field.source).alias("column_name"), raw.alias("value")))
-        )
-    bad_fields = F.when(count_ok, F.array_compact(F.array(*bad))).otherwise(F.array())
-    out = joined.select(
+
+    raw = joined.select(
+        "file_name",
+        "line_number",
+        "line",
+        F.coalesce(F.size("_fields") == F.col("_header_size"), F.lit(False)).alias("count_ok"),
+        *[
+            F.when(F.col(_pos(f.source)) > 0, F.try_element_at("_fields", F.col(_pos(f.source)))).alias(_raw(f.source))
+            for f in TRIP_FIELDS
+        ],
+    )
+    typed = raw.select(
+        "*", *[_parse_field(f, F.col(_raw(f.source))).value.alias(f.source) for f in TRIP_FIELDS]
+    )
+    flagged = typed.select(
+        "*",
+        *[
+            (F.nullif(F.col(_raw(f.source)), F.lit("")).isNotNull() & F.col(f.source).isNull()).alias(_bad(f.source))
+            for f in TRIP_FIELDS
+        ],
+    )
+    entries = [
+        F.when(F.col(_bad(f.source)), F.struct(F.lit(f.source).alias("column_name"), F.col(_raw(f.source)).alias("value")))
+        for f in TRIP_FIELDS
+    ]
+    bad_fields = F.when(F.col("count_ok"), F.array_compact(F.array(*entries))).otherwise(F.array())
+    any_bad = None
+    for f in TRIP_FIELDS:
+        any_bad = F.col(_bad(f.source)) if any_bad is None else any_bad | F.col(_bad(f.source))
+    return flagged.select(
         "file_name",
         "line_number",
         "line",
-        *typed,
-        count_ok.alias("count_ok"),
+        *TRIP_FIELD_NAMES,
+        "count_ok",
         bad_fields.alias("bad_fields"),
+        (F.col("count_ok") & ~any_bad).alias("well_formed"),
     )
-    return out.withColumn("well_formed", F.col("count_ok") & (F.size("bad_fields") == 0))
+
+
+def _raw(name: str) -> str:
+    return f"_raw_{name}"
+
+
+def _bad(name: str) -> str:
+    return f"_bad_{name}"
 
 
 def parsed_records(parsed: DataFrame) -> DataFrame:
