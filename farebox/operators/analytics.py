@@ -6,6 +6,8 @@ group's rows in one place.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,7 +66,8 @@ def nearest_rank_percentiles(
     whole = Window.partitionBy(group)
     ranked = freq.withColumns({"_cum": F.sum("_k").over(upto), "_n": F.sum("_k").over(whole)})
     picks = [
-        F.min(F.when(F.col("_cum") >= F.ceil(F.col("_n") * F.lit(q)), F.col(value))).alias(name)
+        # The rank ceil(q * n) is computed in exact decimal arithmetic.
+        F.min(F.when(F.col("_cum") >= F.ceil(F.col("_n") * F.lit(Decimal(str(q)))), F.col(value))).alias(name)
         for name, q in quantiles.items()
     ]
     return ranked.groupBy(group).agg(F.first("_n").cast("bigint").alias(count_name), *picks)

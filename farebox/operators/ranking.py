@@ -64,15 +64,17 @@ def report_order(zone_performance: DataFrame) -> DataFrame:
     return with_position(zone_performance.select(*ZONE_PERFORMANCE_COLUMNS), revenue_order())
 
 
-# Presentation order of each gold table when shown or exported.
-REPORT_ORDERS: dict[str, list[Column]] = {
-    "revenue_by_borough_hour": [F.col("pickup_borough").asc_nulls_last(), F.col("pickup_hour").asc_nulls_last()],
-    "zone_performance": revenue_order(),
-    "payment_summary": [F.col("trip_count").desc(), F.col("payment_label").asc_nulls_last()],
-    "revenue_by_date": [F.col("pickup_date").asc_nulls_last()],
-    "top_pickup_zones": [F.col("ranking_volume").asc()],
-    "data_quality_summary": [F.col("metric").asc()],
-}
+def report_order_of(table: str) -> list[Column]:
+    """Presentation order of each gold table when shown or exported."""
+    orders = {
+        "revenue_by_borough_hour": [F.col("pickup_borough").asc_nulls_last(), F.col("pickup_hour").asc_nulls_last()],
+        "zone_performance": revenue_order(),
+        "payment_summary": [F.col("trip_count").desc(), F.col("payment_label").asc_nulls_last()],
+        "revenue_by_date": [F.col("pickup_date").asc_nulls_last()],
+        "top_pickup_zones": [F.col("ranking_volume").asc()],
+        "data_quality_summary": [F.col("metric").asc()],
+    }
+    return orders[table]
 
 
 def top_routes(silver: DataFrame, k: int = 20) -> DataFrame:

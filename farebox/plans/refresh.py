@@ -141,7 +141,7 @@ def export_gold_csv(spark: SparkSession, root: str, export_dir: str) -> DataFram
         target = f"{export_dir.rstrip('/')}/{name}"
         (
             table.repartition(1)
-            .sortWithinPartitions(*ranking.REPORT_ORDERS[name])
+            .sortWithinPartitions(*ranking.report_order_of(name))
             .write.mode("overwrite")
             .option("header", True)
             .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
