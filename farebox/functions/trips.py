@@ -35,10 +35,14 @@ def pickup_hour(ts: Column) -> Column:
 
 
 def payment_label(code: Column) -> Column:
-    """Report label of a payment code; unlisted codes and null are 'Unknown'."""
+    """Report label of a payment code; unlisted codes and null are 'Unknown'.
+
+    Codes match on their text, so an integer 2 and the text '2' are both 'Cash'.
+    """
+    text_code = code.cast("string")
     label = None
     for value, text in PAYMENT_LABELS.items():
-        label = (F.when if label is None else label.when)(code == F.lit(value), F.lit(text))
+        label = (F.when if label is None else label.when)(text_code == F.lit(str(value)), F.lit(text))
     return label.otherwise(F.lit(UNKNOWN_PAYMENT))
 
 

@@ -14,7 +14,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from farebox.operators.ids import sequential_ids
 from farebox.operators.joins import join_dimension
@@ -34,12 +33,10 @@ PARSED_LINES = "parsed_trip_lines"
 AUDIT = "load_audit"
 
 LOADED_TRIP_COLUMNS: tuple[str, ...] = ("file_name", "line_number", *TRIP_FIELD_NAMES, "id", "loaded_at")
-LOADED_TRIP_SCHEMA = StructType.fromDDL(
-    ", ".join(
-        ["file_name string", "line_number bigint"]
-        + [f"{f.source} {f.staging_type}" for f in TRIP_FIELDS]
-        + ["id bigint", "loaded_at timestamp"]
-    )
+LOADED_TRIP_DDL = ", ".join(
+    ["file_name string", "line_number bigint"]
+    + [f"{f.source} {f.staging_type}" for f in TRIP_FIELDS]
+    + ["id bigint", "loaded_at timestamp"]
 )
 
 
@@ -129,7 +126,7 @@ def incremental_load(
     files = new_files(lines, audit).checkpoint(eager=True)
     token = load_token(files)
     if token is None:
-        return spark.createDataFrame([], LOADED_TRIP_SCHEMA)
+        return spark.createDataFrame([], LOADED_TRIP_DDL)
     new_lines = join_dimension(lines, files, "file_name", "left_semi")
 
     added_path = layer_path(root, STAGING, "trip_loads")

@@ -103,15 +103,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     any_bad = None
     for f in TRIP_FIELDS:
         any_bad = F.col(_bad(f.source)) if any_bad is None else any_bad | F.col(_bad(f.source))
-    return flagged.select(
-        "file_name",
-        "line_number",
-        "line",
-        *TRIP_FIELD_NAMES,
-        "count_ok",
+    # inline() ends the parse: filters on its output (well_formed) stay above it instead of
+    # being rewritten into copies of every parse expression.
+    row = F.struct(
+        *[F.col(c) for c in ("file_name", "line_number", "line", *TRIP_FIELD_NAMES, "count_ok")],
         bad_fields.alias("bad_fields"),
         (F.col("count_ok") & ~any_bad).alias("well_formed"),
     )
+    return flagged.select(F.inline(F.array(row)))
 
 
 def _raw(name: str) -> str:
