@@ -608,3 +608,13 @@ def streaming_hourly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
     handler = _silver_stream_run(spark, source_dir, hourly=True)
     return hourly_totals(spark, handler.hourly_path)
+
+
+def gold_consistency_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    from farebox.plans import refresh
+
+    src, root = _refresh_inputs(spark, source_dir)
+    refresh.bronze_ingest(src.staged, landing.zone_lookup(spark, source_dir), root, src.as_of)
+    refresh.silver_build(spark, root, src.as_of)
+    refresh.gold_build(spark, root, src.as_of)
+    return refresh.gold_consistency_checks(spark, root)

@@ -185,3 +185,46 @@ __all__ = [
     "silver_build",
     "validation_report",
 ]
+
+
+def gold_consistency_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Named pass/fail checks that stored gold tables agree with silver and the staged trips."""
+    from pyspark.sql import functions as F
+
+    silver_rows = read_layer(spark, root, SILVER, SILVER_TRIPS).agg(F.count(F.lit(1)).alias("v"))
+    raw_rows = read_layer(spark, root, BRONZE, BRONZE_TRIPS).agg(F.count(F.lit(1)).alias("v"))
+
+    def gold(name: str) -> DataFrame:
+        return read_layer(spark, root, GOLD, name)
+
+    def check(name: str, expected: DataFrame, actual: DataFrame) -> DataFrame:
+        both = expected.select(F.col("v").alias("expected")).crossJoin(actual.select(F.col("v").alias("actual")))
+        return both.select(F.lit(name).alias("check_name"), "expected", "actual")
+
+    checks = [
+        check(f"trip_count_{t}", silver_rows, gold(t).agg(F.coalesce(F.sum("trip_count"), F.lit(0)).alias("v")))
+        for t in ("revenue_by_borough_hour", "zone_performance", "payment_summary", "revenue_by_date")
+    ]
+    checks.append(
+        check(
+            "raw_rows",
+            raw_rows,
+            gold("data_quality_summary").where(F.col("metric") == "raw_mysql_rows").agg(F.max("value").alias("v")),
+        )
+    )
+    checks.append(
+        check(
+            "top_zone_rows",
+            gold("zone_performance").agg(F.least(F.count(F.lit(1)), F.lit(10)).alias("v")),
+            gold("top_pickup_zones").agg(F.count(F.lit(1)).alias("v")),
+        )
+    )
+    out = checks[0]
+    for c in checks[1:]:
+        out = out.unionByName(c)
+    return out.select(
+        "check_name",
+        F.col("expected").cast("bigint"),
+        F.col("actual").cast("bigint"),
+        F.coalesce(F.col("expected") == F.col("actual"), F.lit(False)).alias("passed"),
+    )
