@@ -10,10 +10,10 @@ than the tolerance.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.operators.joins import join_dimension
+from farebox.operators.joins import BROADCAST_ROW_LIMIT
 from farebox.session import ensure_checkpoint_dir
 
 
@@ -27,11 +27,18 @@ def flow_edges(silver: DataFrame) -> DataFrame:
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-12,
+    tol: float = 1e-11,
     max_iter: int = 300,
-    block: int = 8,
+    block: int = 20,
+    broadcast_limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
-    """Stationary rank of each node: r = (1 - d)/N + d * (sum of in-flows + dangling mass / N)."""
+    """Stationary rank of each node: r = (1 - d)/N + d * (sum of in-flows + dangling mass / N).
+
+    Runs `block` power iterations per Spark job and stops when the ranks
+    moved less than tol (L1) over the last iteration.  The rank vector (one
+    row per node) is broadcast into the edge join when the node count is
+    within broadcast_limit; otherwise both sides are shuffled on the node.
+    """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
@@ -39,26 +46,30 @@ def pagerank(
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "location_id int, rank double")
+    small = n <= broadcast_limit
+
+    def side(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
 
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     share = edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
-    share = share.checkpoint(eager=True)
-    sinks = nodes.join(out_weight.select(F.col("src").alias("node")), "node", "left_anti").checkpoint(eager=True)
+    # Nodes without out-edges send their whole rank to a null destination: the dangling mass.
+    sinks = nodes.join(out_weight.select(F.col("src").alias("node")), "node", "left_anti").select(
+        F.col("node").alias("src"), F.lit(None).cast(edges.schema["dst"].dataType).alias("dst"), F.lit(1.0).alias("p")
+    )
+    flows = share.unionByName(sinks).checkpoint(eager=True)
+    teleport = F.lit((1.0 - damping) / n)
+    everyone = Window.partitionBy()  # over one row per node, never over trips
 
     def step(ranks: DataFrame) -> DataFrame:
-        flow = join_dimension(share, ranks.select(F.col("node").alias("src"), "r"), "src")
-        inflow = flow.groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("r") * F.col("p")).alias("_in"))
-        dangling = join_dimension(ranks, sinks, "node", "left_semi").agg(
-            F.coalesce(F.sum("r"), F.lit(0.0)).alias("_dangling")
-        )
-        base = join_dimension(nodes, inflow, "node", "left").crossJoin(dangling)
-        return base.select(
-            "node",
-            (
-                F.lit((1.0 - damping) / n)
-                + F.lit(damping) * (F.coalesce(F.col("_in"), F.lit(0.0)) + F.col("_dangling") / F.lit(float(n)))
-            ).alias("r"),
-        )
+        """One power iteration; reads the previous ranks once so chained steps stay linear in plan size."""
+        flow = flows.join(side(ranks.select(F.col("node").alias("src"), "r")), "src")
+        inflow = flow.groupBy("dst").agg(F.sum(F.col("r") * F.col("p")).alias("_in"))
+        full = nodes.join(inflow, nodes["node"] == inflow["dst"], "full_outer")
+        dangling = F.sum(F.when(F.col("dst").isNull(), F.col("_in"))).over(everyone)
+        spread = F.coalesce(dangling, F.lit(0.0)) / F.lit(float(n))
+        new_rank = teleport + F.lit(damping) * (F.coalesce(F.col("_in"), F.lit(0.0)) + spread)
+        return full.select("node", new_rank.alias("r")).where(F.col("node").isNotNull())
 
     ranks = nodes.select("node", F.lit(1.0 / n).alias("r")).checkpoint(eager=True)
     done = 0
@@ -66,7 +77,7 @@ def pagerank(
         current = ranks
         for _ in range(block - 1):
             current = step(current)
-        previous = current
+        previous = current.checkpoint(eager=True)
         current = step(previous).checkpoint(eager=True)
         done += block
         moved = (

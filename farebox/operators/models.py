@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -32,6 +32,7 @@ def _features(df: DataFrame) -> DataFrame:
             "do": F.col("dropoff_location_id").cast("double"),
             "hr": F.col("pickup_hour").cast("double"),
             "wd": weekday.cast("double"),
+            "log_distance": F.log1p(F.greatest(F.col("trip_distance"), F.lit(0.0))),
         }
     )
 
@@ -49,30 +50,37 @@ def _metrics(rows: list[tuple[str, float]], spark) -> DataFrame:
 
 
 def trip_duration_model(silver_with_ids: DataFrame, test_share: float = 0.2, seed: int = 7) -> DataFrame:
-    """Linear model of trip minutes from zones, hour, weekday and distance; held-out RMSE, MAE, R2.
+    """Linear model of log trip minutes from zones, hour, weekday and distance, scored on held-out trips.
 
-    Also reports the RMSE of predicting the training mean, as a baseline.
+    Fitting the logarithm keeps multi-day outliers from dominating.  Reports
+    held-out RMSE and MAE in minutes, and the MAE of predicting the training
+    median as a baseline.
     """
-    data = _features(silver_with_ids).withColumn(
-        "label", (duration_seconds(F.col("pickup_at"), F.col("dropoff_at")) / F.lit(60.0)).cast("double")
-    )
+    minutes = (duration_seconds(F.col("pickup_at"), F.col("dropoff_at")) / F.lit(60.0)).cast("double")
+    data = _features(silver_with_ids).withColumns({"minutes": minutes, "label": F.log1p(minutes)})
     train, test = _holdout(data, test_share, seed)
     model = Pipeline(
-        stages=[*_encoder(["trip_distance"]), LinearRegression(featuresCol="features", labelCol="label", regParam=0.01)]
+        stages=[
+            *_encoder(["trip_distance", "log_distance"]),
+            LinearRegression(featuresCol="features", labelCol="label", regParam=0.01),
+        ]
     ).fit(train)
-    scored = model.transform(test)
-    ev = RegressionEvaluator(labelCol="label", predictionCol="prediction")
-    mean = train.agg(F.avg("label")).first()[0] or 0.0
-    baseline = scored.withColumn("base", F.lit(mean))
+    scored = model.transform(test).withColumn("predicted_minutes", F.expm1("prediction"))
+    median = train.agg(F.percentile_approx("minutes", 0.5, 10_000)).first()[0] or 0.0
+    errors = scored.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sqrt(F.avg(F.pow(F.col("predicted_minutes") - F.col("minutes"), 2))).alias("rmse"),
+        F.avg(F.abs(F.col("predicted_minutes") - F.col("minutes"))).alias("mae"),
+        F.avg(F.abs(F.lit(median) - F.col("minutes"))).alias("baseline_mae"),
+    ).first()
     spark = silver_with_ids.sparkSession
     return _metrics(
         [
             ("train_rows", float(train.count())),
-            ("test_rows", float(test.count())),
-            ("rmse", ev.evaluate(scored, {ev.metricName: "rmse"})),
-            ("mae", ev.evaluate(scored, {ev.metricName: "mae"})),
-            ("r2", ev.evaluate(scored, {ev.metricName: "r2"})),
-            ("baseline_rmse", RegressionEvaluator(labelCol="label", predictionCol="base").evaluate(baseline)),
+            ("test_rows", float(errors["n"])),
+            ("rmse", errors["rmse"]),
+            ("mae", errors["mae"]),
+            ("baseline_mae", errors["baseline_mae"]),
         ],
         spark,
     )
