@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.trips import wall_clock
-from farebox.operators.joins import join_dimension
+from farebox.operators.joins import fits_broadcast, join_dimension
 from farebox.operators.quality import has_required_fields, rule_checks, typed_trips
 from farebox.schemas import (
     COVERED_END,
@@ -38,10 +38,15 @@ def trip_outcomes(
     ranked = typed.withColumns({"_copy": F.row_number().over(w), "_first_id": F.first("id").over(w)})
 
     known = usable_zone_ids(zones)
+    small = fits_broadcast(zones)
     pickup_known = known.select(F.col("location_id").alias("_pu_known"))
     dropoff_known = known.select(F.col("location_id").alias("_do_known"))
-    looked_up = join_dimension(ranked, pickup_known, F.col("pickup_location_id") == F.col("_pu_known"), "left")
-    looked_up = join_dimension(looked_up, dropoff_known, F.col("dropoff_location_id") == F.col("_do_known"), "left")
+    looked_up = join_dimension(
+        ranked, pickup_known, F.col("pickup_location_id") == F.col("_pu_known"), "left", small=small
+    )
+    looked_up = join_dimension(
+        looked_up, dropoff_known, F.col("dropoff_location_id") == F.col("_do_known"), "left", small=small
+    )
 
     reason = F.when(~F.col("_required"), F.lit("required_field_missing")).when(
         F.col("_copy") > 1, F.lit("duplicate")

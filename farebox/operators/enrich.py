@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.operators.joins import join_dimension
+from farebox.operators.joins import fits_broadcast, join_dimension
 from farebox.schemas import ZONE_ATTRIBUTES
 
 ROLES = {"pickup": "pickup_location_id", "dropoff": "dropoff_location_id"}
@@ -26,15 +26,19 @@ def role_dimension(zones: DataFrame, role: str) -> DataFrame:
     )
 
 
-def zone_lookup(trips: DataFrame, zones: DataFrame, role: str) -> DataFrame:
+def zone_lookup(trips: DataFrame, zones: DataFrame, role: str, small: bool | None = None) -> DataFrame:
     """Attach one role's zone attributes; trips without a zone row having a borough drop out."""
     dim = role_dimension(zones, role)
     key = ROLES[role]
-    joined = join_dimension(trips, dim, F.col(key) == F.col(f"_{role}_zone_id"), "inner")
+    joined = join_dimension(trips, dim, F.col(key) == F.col(f"_{role}_zone_id"), "inner", small=small)
     return joined.drop(f"_{role}_zone_id")
 
 
 def known_zone_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Pickup and drop-off attributes for trips whose two boroughs are known."""
+    """Pickup and drop-off attributes for trips whose two boroughs are known.
+
+    The zone table's size is checked once and the result used for both roles.
+    """
     zone_cols = zones.select("location_id", *ZONE_ATTRIBUTES)
-    return zone_lookup(zone_lookup(trips, zone_cols, "pickup"), zone_cols, "dropoff")
+    small = fits_broadcast(zone_cols)
+    return zone_lookup(zone_lookup(trips, zone_cols, "pickup", small), zone_cols, "dropoff", small)

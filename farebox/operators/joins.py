@@ -20,11 +20,15 @@ def join_dimension(
     on: str | list[str] | Column,
     how: str = "inner",
     max_rows: int = BROADCAST_ROW_LIMIT,
+    small: bool | None = None,
 ) -> DataFrame:
     """Join a fact table to a dimension, broadcasting the dimension only when it is small.
 
-    Larger dimensions fall back to a shuffle join, where adaptive execution
-    splits skewed keys.
+    small, when known already (for example from an earlier check of the same
+    table), skips the size check.  Larger dimensions fall back to a shuffle
+    join, where adaptive execution splits skewed keys.
     """
-    side = F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
+    if small is None:
+        small = fits_broadcast(dim, max_rows)
+    side = F.broadcast(dim) if small else dim
     return fact.join(side, on, how)
