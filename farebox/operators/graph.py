@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.operators.joins import BROADCAST_ROW_LIMIT
-from farebox.session import ensure_checkpoint_dir
+from farebox.session import ensure_checkpoint_dir, reliable_checkpoint
 
 
 def flow_edges(silver: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def pagerank(
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
-    nodes = nodes.checkpoint(eager=True)
+    nodes = reliable_checkpoint(nodes)
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "location_id int, rank double")
@@ -57,7 +57,7 @@ def pagerank(
     sinks = nodes.join(out_weight.select(F.col("src").alias("node")), "node", "left_anti").select(
         F.col("node").alias("src"), F.lit(None).cast(edges.schema["dst"].dataType).alias("dst"), F.lit(1.0).alias("p")
     )
-    flows = share.unionByName(sinks).checkpoint(eager=True)
+    flows = reliable_checkpoint(share.unionByName(sinks))
     teleport = F.lit((1.0 - damping) / n)
     everyone = Window.partitionBy()  # over one row per node, never over trips
 
@@ -71,14 +71,14 @@ def pagerank(
         new_rank = teleport + F.lit(damping) * (F.coalesce(F.col("_in"), F.lit(0.0)) + spread)
         return full.select("node", new_rank.alias("r")).where(F.col("node").isNotNull())
 
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("r")).checkpoint(eager=True)
+    ranks = reliable_checkpoint(nodes.select("node", F.lit(1.0 / n).alias("r")))
     done = 0
     while done < max_iter:
         current = ranks
         for _ in range(block - 1):
             current = step(current)
-        previous = current.checkpoint(eager=True)
-        current = step(previous).checkpoint(eager=True)
+        previous = reliable_checkpoint(current)
+        current = reliable_checkpoint(step(previous))
         done += block
         moved = (
             current.alias("a")

@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 def sequential_ids(df: DataFrame, order: list[str | Column], name: str = "id", start: int | Column = 1) -> DataFrame:
     """Add `name` = start, start + 1, ... following `order`, which must be a unique key."""
-    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # An explicit partition count keeps adaptive execution from coalescing the two reads of the
+    # range exchange differently.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    ordered = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     tagged = ordered.withColumns({"_part": F.spark_partition_id(), "_mono": F.monotonically_increasing_id()})
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

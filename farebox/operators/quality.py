@@ -81,9 +81,15 @@ def duplicate_window(key: tuple[str, ...] = DUPLICATE_KEY):
 
 
 def dedup_trips(df: DataFrame, key: tuple[str, ...] = DUPLICATE_KEY) -> DataFrame:
-    """One row per duplicate key, the lowest id surviving."""
-    ranked = df.withColumn("_copy", F.row_number().over(duplicate_window(key)))
-    return ranked.where(F.col("_copy") == 1).drop("_copy")
+    """One row per duplicate key, the lowest id surviving (ids are unique).
+
+    Written as "id equals the group's minimum id" rather than a row number,
+    so the only sort is on the reduce side of the one shuffle: duplicates are
+    a small share of trips, and a per-task group limit before the shuffle
+    would sort every row to save little shuffle volume.
+    """
+    first_id = F.min("id").over(Window.partitionBy(*key))
+    return df.withColumn("_first_id", first_id).where(F.col("id") == F.col("_first_id")).drop("_first_id")
 
 
 def with_derived_fields(df: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ all lineage columns of the run.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,28 +27,31 @@ class TripSources:
     spark: SparkSession
     source_dir: str
     as_of: datetime
+    _silver: dict = field(default_factory=dict, repr=False)
 
     @classmethod
     def open(cls, spark: SparkSession, source_dir: str, as_of: datetime | None = None) -> "TripSources":
         use_wall_clock(spark)
         return cls(spark, source_dir, as_of or run_time())
 
-    @property
+    @cached_property
     def staged(self) -> DataFrame:
         return landing.trip_records(self.spark, self.source_dir)
 
-    @property
+    @cached_property
     def bronze(self) -> DataFrame:
         return bronze_trips(self.staged, self.as_of)
 
-    @property
+    @cached_property
     def zones(self) -> DataFrame:
         return bronze_zones(landing.zone_lookup(self.spark, self.source_dir), self.as_of)
 
     def silver_with_ids(self, keep: tuple[str, ...] = ()) -> DataFrame:
-        return silver_with_ids(self.bronze, self.zones, self.as_of, keep)
+        if keep not in self._silver:
+            self._silver[keep] = silver_with_ids(self.bronze, self.zones, self.as_of, keep)
+        return self._silver[keep]
 
-    @property
+    @cached_property
     def silver(self) -> DataFrame:
         return drop_id(self.silver_with_ids())
 

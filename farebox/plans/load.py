@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from farebox.operators.ids import sequential_ids
 from farebox.operators.joins import join_dimension
 from farebox.schemas import TRIP_FIELD_NAMES, TRIP_FIELDS
+from farebox.session import reliable_checkpoint
 from farebox.sources import landing
 from farebox.sources.audit import AUDIT_COLUMNS, file_line_counts, new_audit_rows, zone_file_count
 from farebox.sources.layers import layer_path, read_layer, write_layer
@@ -56,7 +57,7 @@ def append_audit(spark: SparkSession, root: str, loads: DataFrame, as_of: dateti
     audit = read_layer(spark, root, STAGING, AUDIT)
     rows = new_audit_rows(audit, loads, as_of)
     # Materialise before writing: the new ids depend on the table being appended to.
-    rows = rows.checkpoint(eager=True)
+    rows = reliable_checkpoint(rows)
     write_layer(rows, root, STAGING, AUDIT, mode="append")
     return rows
 
@@ -123,7 +124,7 @@ def incremental_load(
     staged_ids: the id column of the trips already staged, so new ids start above them.
     """
     audit = read_layer(spark, root, STAGING, AUDIT)
-    files = new_files(lines, audit).checkpoint(eager=True)
+    files = reliable_checkpoint(new_files(lines, audit))
     token = load_token(files)
     if token is None:
         return spark.createDataFrame([], LOADED_TRIP_DDL)

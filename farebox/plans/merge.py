@@ -18,6 +18,7 @@ from farebox.operators.lineage import processing_lineage
 from farebox.operators.quality import dedup_trips, required_fields, typed_trips, valid_trips, with_derived_fields
 from farebox.plans.silver import SILVER_COLUMNS
 from farebox.schemas import DUPLICATE_KEY, SILVER_LAYER
+from farebox.session import reliable_checkpoint
 from farebox.sources.layers import write_layer
 
 
@@ -59,6 +60,6 @@ def merge_load(
     as_of: datetime,
 ) -> DataFrame:
     """Append the rows a new load adds to the silver table at <root>/<layer>/<table>; returns them."""
-    added = merge_rows(new_bronze, earlier_keys, current_silver, zones, as_of).checkpoint(eager=True)
+    added = reliable_checkpoint(merge_rows(new_bronze, earlier_keys, current_silver, zones, as_of))
     write_layer(added, root, layer, table, mode="append")
     return added

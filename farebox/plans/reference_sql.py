@@ -334,3 +334,44 @@ WITH latest AS (
 SELECT f.file_name, l.audited_rows, f.file_rows, l.audited_rows = f.file_rows AS matches
 FROM files f JOIN latest l ON l.source_name = f.file_name
 """
+
+LATE_ARRIVALS_BY_LOAD_SQL = """
+WITH lagged AS (
+  SELECT loaded_at,
+         (epoch_us(loaded_at) - epoch_us(CAST(tpep_pickup_datetime AS TIMESTAMPTZ))) / 3600000000.0 AS lag_hours
+  FROM trip_records
+)
+SELECT loaded_at, count(*) AS rows, count(*) FILTER (WHERE lag_hours > 48) AS late_rows,
+       max(lag_hours) AS max_lag_hours
+FROM lagged GROUP BY loaded_at
+"""
+
+REPORT_ORDER_SQL = SILVER_CTE + f"""
+, perf AS (
+  SELECT pickup_borough, pickup_zone, count(*) AS trip_count, {REVENUE} AS total_revenue,
+         {DURATION_MEAN} AS avg_duration_minutes, {DISTANCE_MEAN} AS avg_trip_distance
+  FROM silver GROUP BY pickup_borough, pickup_zone
+)
+SELECT CAST(row_number() OVER (ORDER BY total_revenue DESC, pickup_borough ASC NULLS LAST,
+                               pickup_zone ASC NULLS LAST) AS INTEGER) AS position,
+       pickup_borough, pickup_zone, trip_count, total_revenue, avg_duration_minutes, avg_trip_distance, 'ouro' AS layer
+FROM perf
+"""
+
+_OUTCOME_CTE = REMOVAL_REASON_COUNTS_SQL[: REMOVAL_REASON_COUNTS_SQL.index(", names AS (")]
+
+TRIP_REJECTS_SQL = _OUTCOME_CTE + """
+SELECT o.id, o.reason, CASE WHEN o.reason = 'duplicate' THEN k.kept_id END AS kept_id
+FROM outcome o
+LEFT JOIN (SELECT id, min(id) OVER (PARTITION BY vendor_id, pickup_at, dropoff_at, pickup_location_id,
+                                    dropoff_location_id, trip_distance, fare_amount) AS kept_id FROM required) k
+  ON k.id = o.id
+WHERE o.reason IS NOT NULL
+"""
+
+QUALITY_BY_LOAD_SQL = _OUTCOME_CTE + """
+SELECT t.loaded_at, count(*) AS raw_rows, count(*) FILTER (WHERE o.reason IS NULL) AS silver_trips,
+       count(*) - count(*) FILTER (WHERE o.reason IS NULL) AS removed
+FROM trip_records t JOIN outcome o ON o.id = t.id
+GROUP BY t.loaded_at
+"""

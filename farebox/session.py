@@ -48,3 +48,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     folder = f"{shared_folder(spark)}/farebox/checkpoints"
     sc.setCheckpointDir(folder)
     return folder
+
+
+def reliable_checkpoint(df):
+    """Eagerly checkpoint a DataFrame into the shared checkpoint folder, cutting its lineage."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

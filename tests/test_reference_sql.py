@@ -37,6 +37,10 @@ CASES = {
     "trip_time_range_extract": (jobs.trip_time_range_extract, ref.TRIP_TIME_RANGE_EXTRACT_SQL),
     "unknown_zone_trips": (jobs.unknown_zone_trips, ref.UNKNOWN_ZONE_TRIPS_SQL),
     "audit_file_reconcile": (jobs.audit_file_reconcile, ref.AUDIT_FILE_RECONCILE_SQL),
+    "late_arrivals_by_load": (jobs.late_arrivals_by_load, ref.LATE_ARRIVALS_BY_LOAD_SQL),
+    "report_order": (jobs.report_order, ref.REPORT_ORDER_SQL),
+    "trip_rejects": (jobs.trip_rejects, ref.TRIP_REJECTS_SQL),
+    "quality_by_load": (jobs.quality_by_load, ref.QUALITY_BY_LOAD_SQL),
 }
 
 
