@@ -7,12 +7,12 @@ key plus broadcast lookups of the small set of usable zone ids.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.trips import wall_clock
 from farebox.operators.joins import fits_broadcast, join_dimension
-from farebox.operators.quality import has_required_fields, rule_checks, typed_trips
+from farebox.operators.quality import first_ids, has_required_fields, key_equals, rule_checks, typed_trips
 from farebox.schemas import (
     COVERED_END,
     COVERED_START,
@@ -34,8 +34,15 @@ def trip_outcomes(
 ) -> DataFrame:
     """Per staged trip: id, reason (first failed rule or null) and kept_id for duplicates."""
     typed = typed_trips(bronze, keep).withColumn("_required", has_required_fields())
-    w = Window.partitionBy("_required", *DUPLICATE_KEY).orderBy(F.col("id").asc())
-    ranked = typed.withColumns({"_copy": F.row_number().over(w), "_first_id": F.first("id").over(w)})
+    # Lowest id per duplicate key among rows with every required field; joined back on the key,
+    # where adaptive execution splits a hot key's partition on the trip side.
+    firsts = first_ids(typed.where("_required"))
+    joined = typed.join(firsts, F.col("_required") & key_equals(typed, firsts), "left")
+    ranked = joined.select(
+        *typed.columns,
+        F.col("_first_id"),
+        F.when(F.col("id") == F.col("_first_id"), 1).otherwise(2).alias("_copy"),
+    )
 
     known = usable_zone_ids(zones)
     small = fits_broadcast(zones)

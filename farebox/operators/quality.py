@@ -6,7 +6,7 @@ fails a rule is lost even when a later copy would pass.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.trips import (
@@ -75,21 +75,37 @@ def required_fields(typed: DataFrame, columns: tuple[str, ...] = REQUIRED_FIELDS
     return typed.where(has_required_fields(columns))
 
 
-def duplicate_window(key: tuple[str, ...] = DUPLICATE_KEY):
-    """Rows sharing the duplicate key (nulls compare equal), earliest id first."""
-    return Window.partitionBy(*key).orderBy(F.col("id").asc())
+def first_ids(df: DataFrame, key: tuple[str, ...] = DUPLICATE_KEY) -> DataFrame:
+    """Lowest id per duplicate key, key columns renamed _k0, _k1, ...
+
+    A grouped aggregate, combined per task before the shuffle, so even a
+    duplicate group holding a large share of all rows costs one partial row
+    per task.
+    """
+    return df.groupBy(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(key)]).agg(
+        F.min("id").alias("_first_id")
+    )
+
+
+def key_equals(df: DataFrame, firsts: DataFrame, key: tuple[str, ...] = DUPLICATE_KEY) -> Column:
+    """Null-safe equality of df's key columns with first_ids' renamed ones."""
+    cond = None
+    for i, k in enumerate(key):
+        term = df[k].eqNullSafe(firsts[f"_k{i}"])
+        cond = term if cond is None else cond & term
+    return cond
 
 
 def dedup_trips(df: DataFrame, key: tuple[str, ...] = DUPLICATE_KEY) -> DataFrame:
     """One row per duplicate key, the lowest id surviving (ids are unique).
 
-    Written as "id equals the group's minimum id" rather than a row number,
-    so the only sort is on the reduce side of the one shuffle: duplicates are
-    a small share of trips, and a per-task group limit before the shuffle
-    would sort every row to save little shuffle volume.
+    The lowest id per key comes from a pre-aggregated grouping; since ids are
+    unique, a row survives exactly when its id is one of those minimums, so
+    rows are kept by a semi-join on id alone, which has no hot key even when
+    one trip is repeated very many times.
     """
-    first_id = F.min("id").over(Window.partitionBy(*key))
-    return df.withColumn("_first_id", first_id).where(F.col("id") == F.col("_first_id")).drop("_first_id")
+    firsts = first_ids(df, key).select("_first_id")
+    return df.join(firsts, df["id"] == firsts["_first_id"], "left_semi")
 
 
 def with_derived_fields(df: DataFrame) -> DataFrame:
