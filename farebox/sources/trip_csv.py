@@ -166,3 +166,30 @@ def file_schema_report(lines: DataFrame) -> DataFrame:
         F.filter(header, lambda x: ~F.array_contains(canonical, x)).alias("extra_columns"),
         (present_in_header_order != present_in_canonical_order).alias("reordered"),
     )
+
+
+def read_landed_lines(spark, paths: str | list[str]) -> DataFrame:
+    """Read landed CSV files as (file_name, line_number, line), one row per physical line.
+
+    Files are read as text in splits.  Lines are numbered within each split
+    (a window over one split, bounded by the split size), and each split's
+    offset inside its file is a running count over the file's splits, one
+    row per split, broadcast back.  No file is ever gathered into one task.
+    """
+    from pyspark.sql import Window
+
+    raw = spark.read.text(paths).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_seq"),
+        F.col("value").alias("line"),
+    )
+    in_block = Window.partitionBy("file_name", "_block").orderBy("_seq")
+    numbered = raw.withColumn("_pos", F.row_number().over(in_block))
+    sizes = raw.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("file_name", "_block", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    joined = join_dimension(numbered, offsets, ["file_name", "_block"])
+    return joined.select(
+        "file_name", (F.col("_offset") + F.col("_pos")).cast("bigint").alias("line_number"), "line"
+    )

@@ -83,3 +83,25 @@ def test_sequential_ids_follow_file_then_line(spark):
     got.sort(key=lambda r: r[2])
     assert [r[2] for r in got] == list(range(1, len(rows) + 1))
     assert [(r[0], r[1]) for r in got] == sorted(rows)
+
+
+def test_read_landed_lines_numbers_every_line(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from farebox.sources.trip_csv import read_landed_lines
+
+    good = as_line(full_line(), TRIP_FIELD_NAMES)
+    for name, n in (("x.csv", 3000), ("y.csv", 5)):
+        (tmp_path / name).write_text("\n".join([CANONICAL] + [f"{good}" for _ in range(n)]) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        lines = read_landed_lines(spark, str(tmp_path))
+        got = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("n"), F.min("line_number").alias("lo"),
+                                             F.max("line_number").alias("hi"),
+                                             F.count_distinct("line_number").alias("d")).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert {r.file_name: (r.n, r.lo, r.hi, r.d) for r in got} == {"x.csv": (3001, 1, 3001, 3001),
+                                                                  "y.csv": (6, 1, 6, 6)}
+    headers = lines.where("line_number = 1").select("line").distinct().collect()
+    assert [r.line for r in headers] == [CANONICAL]
