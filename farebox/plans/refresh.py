@@ -8,6 +8,7 @@ One as-of instant stamps every lineage column of a run.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -48,13 +49,27 @@ GROUP BY pickup_borough
 """
 
 
+def run_together(*tasks):
+    """Run independent Spark jobs from threads so small jobs share the executors; returns their results.
+
+    The first failure is raised once every task has finished.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        return [f.result() for f in futures]
+
+
 def bronze_ingest(staged: DataFrame, zone_lines: DataFrame, root: str, as_of: datetime) -> DataFrame:
     """Snapshot staged trips and the zone file into bronze, plus alias copies; returns bronze trips."""
     spark = staged.sparkSession
-    write_layer(bronze_trips(staged, as_of), root, BRONZE, BRONZE_TRIPS)
-    write_layer(bronze_zones(zone_lines, as_of), root, BRONZE, BRONZE_ZONES)
-    publish_alias(spark, root, BRONZE, BRONZE_TRIPS, BRONZE_TRIPS_ALIAS)
-    publish_alias(spark, root, BRONZE, BRONZE_ZONES, BRONZE_ZONES_ALIAS)
+    run_together(
+        lambda: write_layer(bronze_trips(staged, as_of), root, BRONZE, BRONZE_TRIPS),
+        lambda: write_layer(bronze_zones(zone_lines, as_of), root, BRONZE, BRONZE_ZONES),
+    )
+    run_together(
+        lambda: publish_alias(spark, root, BRONZE, BRONZE_TRIPS, BRONZE_TRIPS_ALIAS),
+        lambda: publish_alias(spark, root, BRONZE, BRONZE_ZONES, BRONZE_ZONES_ALIAS),
+    )
     return read_layer(spark, root, BRONZE, BRONZE_TRIPS)
 
 
@@ -81,10 +96,12 @@ def gold_reports(bronze: DataFrame, silver: DataFrame, as_of: datetime) -> dict[
 
 def stored_counts(spark: SparkSession, root: str, tables: list[tuple[str, str]]) -> DataFrame:
     """(table_name, row_count, column_count) of stored layer tables, from their files."""
-    rows = []
-    for layer, name in tables:
+
+    def profile(layer: str, name: str) -> tuple[str, int, int]:
         df = read_layer(spark, root, layer, name)
-        rows.append((name, df.count(), len(df.columns)))
+        return name, df.count(), len(df.columns)
+
+    rows = run_together(*[lambda layer=layer, name=name: profile(layer, name) for layer, name in tables])
     return spark.createDataFrame(rows, "table_name string, row_count bigint, column_count int")
 
 
@@ -92,8 +109,10 @@ def gold_build(spark: SparkSession, root: str, as_of: datetime) -> DataFrame:
     """Write the six gold tables from stored bronze and silver; one row per table with its row count."""
     bronze = read_layer(spark, root, BRONZE, BRONZE_TRIPS)
     silver = read_layer(spark, root, SILVER, SILVER_TRIPS)
-    for name, df in gold_reports(bronze, silver, as_of).items():
-        write_layer(df, root, GOLD, name)
+    reports_by_name = gold_reports(bronze, silver, as_of)
+    # The six reports are independent jobs over the stored silver table; submitting them
+    # together lets the scheduler fill executors that one small report leaves idle.
+    run_together(*[lambda df=df, name=name: write_layer(df, root, GOLD, name) for name, df in reports_by_name.items()])
     counts = stored_counts(spark, root, [(GOLD, n) for n in GOLD_TABLES])
     return counts.select("table_name", "row_count")
 
