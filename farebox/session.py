@@ -8,6 +8,26 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 
+# Session settings suggested for large clusters.  Adaptive execution re-plans joins
+# at run time, splits skewed join partitions and merges small shuffle partitions;
+# the advisory and file split sizes keep tasks near a few hundred megabytes.
+LARGE_CLUSTER_CONF: dict[str, str] = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def apply_conf(spark: SparkSession, conf: dict[str, str] = LARGE_CLUSTER_CONF) -> None:
+    """Set session options, for example LARGE_CLUSTER_CONF before running jobs on a cluster."""
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+
+
 def use_wall_clock(spark: SparkSession) -> None:
     """Pin the session time zone to UTC.
 
