@@ -31,9 +31,16 @@ def key_match(left: DataFrame, right: DataFrame) -> Column:
     return cond
 
 
+PICKUP_DAY = "pickup_day"
+
+
 def seen_keys(bronze: DataFrame) -> DataFrame:
-    """Distinct duplicate keys of bronze rows that have every required field."""
-    return required_fields(typed_trips(bronze)).select(*DUPLICATE_KEY).distinct()
+    """Distinct duplicate keys of bronze rows that have every required field, with their pickup day.
+
+    Stored partitioned by pickup_day, this is the key table later merges prune by day.
+    """
+    keys = required_fields(typed_trips(bronze)).select(*DUPLICATE_KEY).distinct()
+    return keys.withColumn(PICKUP_DAY, F.to_date(F.col("pickup_at")))
 
 
 def merge_rows(
@@ -41,7 +48,11 @@ def merge_rows(
 ) -> DataFrame:
     """Silver rows that a new load adds to the current silver table."""
     survivors = dedup_trips(required_fields(typed_trips(new_bronze)))
-    unseen = survivors.join(earlier_keys, key_match(survivors, earlier_keys), "left_anti")
+    same_key = key_match(survivors, earlier_keys)
+    if PICKUP_DAY in earlier_keys.columns:
+        # Equal keys share a pickup day; a key table partitioned by day is then pruned to this load's days.
+        same_key = same_key & (F.to_date(survivors["pickup_at"]) == earlier_keys[PICKUP_DAY])
+    unseen = survivors.join(earlier_keys, same_key, "left_anti")
     enriched = known_zone_trips(
         processing_lineage(valid_trips(with_derived_fields(unseen)), as_of, SILVER_LAYER), zones
     ).select(*SILVER_COLUMNS)
