@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.trips import wall_clock
+from farebox.functions.trips import duration_seconds, wall_clock
 from farebox.operators.joins import fits_broadcast, join_dimension
 from farebox.operators.quality import first_ids, has_required_fields, key_equals, rule_checks, typed_trips
 from farebox.schemas import (
@@ -212,3 +212,16 @@ def audit_file_reconcile(audit: DataFrame, lines: DataFrame) -> DataFrame:
         "file_rows",
         (F.col("last_rows_loaded") == F.col("file_rows")).alias("matches"),
     )
+
+
+def implausible_speed_trips(valid: DataFrame, max_mph: float = 80.0) -> DataFrame:
+    """Valid trips whose mean speed (distance over duration) exceeds max_mph.
+
+    The rules bound distance and require a positive duration, but a 400-mile
+    trip that lasts five minutes passes them; this lists such trips for review.
+    """
+    hours = duration_seconds(F.col("pickup_at"), F.col("dropoff_at")) / F.lit(3600.0)
+    speed = F.col("trip_distance") / hours
+    return valid.select(
+        "id", "pickup_at", "trip_distance", "trip_duration_minutes", speed.alias("speed_mph")
+    ).where(F.col("speed_mph") > max_mph)

@@ -622,3 +622,13 @@ def gold_consistency_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     refresh.silver_build(spark, root, src.as_of)
     refresh.gold_build(spark, root, src.as_of)
     return refresh.gold_consistency_checks(spark, root)
+
+
+def implausible_speed_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deduplicated trips that pass the silver rules but imply a mean speed above 80 mph."""
+    from farebox.operators import quality
+    from farebox.operators.diagnostics import implausible_speed_trips as fast_trips
+
+    bronze = TripSources.open(spark, source_dir).bronze
+    survivors = quality.dedup_trips(quality.required_fields(quality.typed_trips(bronze)))
+    return fast_trips(quality.valid_trips(quality.with_derived_fields(survivors)))

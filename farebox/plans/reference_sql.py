@@ -375,3 +375,9 @@ SELECT t.loaded_at, count(*) AS raw_rows, count(*) FILTER (WHERE o.reason IS NUL
 FROM trip_records t JOIN outcome o ON o.id = t.id
 GROUP BY t.loaded_at
 """
+
+IMPLAUSIBLE_SPEED_TRIPS_SQL = SILVER_CTE + """
+SELECT id, pickup_at, trip_distance, trip_duration_minutes, trip_distance / (duration_s / 3600.0) AS speed_mph
+FROM valid
+WHERE trip_distance / (duration_s / 3600.0) > 80
+"""

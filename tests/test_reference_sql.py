@@ -41,6 +41,7 @@ CASES = {
     "report_order": (jobs.report_order, ref.REPORT_ORDER_SQL),
     "trip_rejects": (jobs.trip_rejects, ref.TRIP_REJECTS_SQL),
     "quality_by_load": (jobs.quality_by_load, ref.QUALITY_BY_LOAD_SQL),
+    "implausible_speed_trips": (jobs.implausible_speed_trips, ref.IMPLAUSIBLE_SPEED_TRIPS_SQL),
 }
 
 
