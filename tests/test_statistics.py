@@ -122,3 +122,26 @@ def test_models_beat_their_baselines(spark, data_dir):
     assert duration["test_rows"] > 0 and duration["mae"] < duration["baseline_mae"]
     tip = {r.metric: r.value for r in jobs.tip_given_model(spark, source).collect()}
     assert tip["test_rows"] > 0 and tip["auc"] >= 0.5
+
+
+def test_zone_flow_rank_matches_power_iteration_on_trips(spark, data_dir):
+    source = f"{data_dir}/sf0.01"
+    pdf = silver_frame(spark, source)
+    edges = pdf.groupby(["pickup_location_id", "dropoff_location_id"]).size()
+    nodes = sorted(set(pdf.pickup_location_id) | set(pdf.dropoff_location_id))
+    idx = {v: i for i, v in enumerate(nodes)}
+    n = len(nodes)
+    m = np.zeros((n, n))
+    out = np.zeros(n)
+    for (s, d), w in edges.items():
+        m[idx[d], idx[s]] += w
+        out[idx[s]] += w
+    m = m / np.where(out > 0, out, 1.0)
+    sinks = out == 0
+    r = np.full(n, 1.0 / n)
+    for _ in range(2000):
+        r = 0.15 / n + 0.85 * (m @ r + r[sinks].sum() / n)
+    got = {row.location_id: row.rank for row in jobs.zone_flow_rank(spark, source).collect()}
+    assert set(got) == set(nodes)
+    for v in nodes:
+        assert math.isclose(got[v], r[idx[v]], rel_tol=1e-8, abs_tol=1e-12)
