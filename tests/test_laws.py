@@ -160,3 +160,26 @@ def test_rerun_gives_identical_tables(spark, data_dir):
     second = {n: Counter(map(tuple, refresh.read_layer(spark, root, layer, n).collect()))
               for layer, n in refresh.LAYER_TABLES}
     assert first == second
+
+
+def test_hourly_revenue_stream_emits_updates_and_final_totals(spark, data_dir, tmp_path):
+    from farebox.functions.measures import to_money
+    from farebox.streaming.trips import hourly_totals
+
+    source = f"{data_dir}/sf0.01"
+    landing_dir = tmp_path / "landing"
+    landing_dir.mkdir()
+    schema = split_trip_records(spark, source, str(landing_dir), parts=3)
+    src = jobs.TripSources.open(spark, source)
+    handler = SilverBatches(src.zones, str(tmp_path / "silver"), str(tmp_path / "keys"), str(tmp_path / "hourly"))
+    silver_stream(staged_stream(spark, str(landing_dir), schema), handler, str(tmp_path / "ck"))
+    got = {tuple(r[:2]): tuple(r[2:]) for r in hourly_totals(spark, handler.hourly_path).collect()}
+    windows = src.silver.groupBy(F.window("pickup_at", "1 hour").alias("w")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.round(F.sum(to_money(F.col("total_amount"))), 2).cast("double").alias("revenue"),
+    )
+    flat = windows.select("w.start", "w.end", "trips", "revenue")
+    expected = {(r.start, r.end): (r.trips, r.revenue) for r in flat.collect()}
+    assert got == expected
+    updates = spark.read.parquet(f"{handler.hourly_path}_updates")
+    assert updates.select("batch_id").distinct().count() == 3
