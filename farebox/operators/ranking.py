@@ -48,6 +48,15 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_name: str) -> DataFra
     return ranked.select(rank_name, *df.columns)
 
 
+def zone_volume_rank(zone_performance: DataFrame) -> DataFrame:
+    """Every zone_performance row numbered as ranking_volume in volume order.
+
+    zone_performance has one row per borough and zone name, so its size is
+    bounded by the zone dimension and one ordered pass suffices.
+    """
+    return with_position(zone_performance.select(*ZONE_PERFORMANCE_COLUMNS), volume_order(), "ranking_volume")
+
+
 def top_pickup_zones(zone_performance: DataFrame, k: int = 10) -> DataFrame:
     """The k pickup zones with most trips, ranked as ranking_volume."""
     return top_k(zone_performance.select(*ZONE_PERFORMANCE_COLUMNS), volume_order(), k, "ranking_volume")

@@ -97,6 +97,9 @@ def test_top_zones_break_ties_by_names(spark):
     assert [r.ranking_volume for r in top] == list(range(1, 11))
     expected = sorted((("B" if i % 2 else "A"), f"Z{i:02d}") for i in range(1, 12))[:10]
     assert [(r.pickup_borough, r.pickup_zone) for r in top] == expected
+    everyone = ranking.zone_volume_rank(reports.zone_performance(s, AS_OF)).orderBy("ranking_volume").collect()
+    assert [r.ranking_volume for r in everyone] == list(range(1, 12))
+    assert [(r.pickup_borough, r.pickup_zone) for r in everyone][:10] == expected
 
 
 def test_reports_on_no_trips(spark):
