@@ -164,6 +164,9 @@ def export_gold_csv(spark: SparkSession, root: str, export_dir: str) -> DataFram
             .write.mode("overwrite")
             .option("header", True)
             .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+            # Names keep their blanks; the CSV writer would otherwise trim them.
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .csv(target)
         )
         written = spark.read.option("header", True).csv(target).count()

@@ -183,3 +183,24 @@ def test_hourly_revenue_stream_emits_updates_and_final_totals(spark, data_dir, t
     assert got == expected
     updates = spark.read.parquet(f"{handler.hourly_path}_updates")
     assert updates.select("batch_id").distinct().count() == 3
+
+
+def test_export_reads_back_as_the_gold_table(spark, data_dir):
+    from farebox.plans import refresh
+
+    src = jobs.TripSources.open(spark, f"{data_dir}/sf0.001")
+    root = new_run_folder(spark, "test-export")
+    refresh.full_refresh(src.staged, landing.zone_lookup(spark, f"{data_dir}/sf0.001"), root, src.as_of)
+    refresh.export_gold_csv(spark, root, f"{root}/export")
+    stored = refresh.read_layer(spark, root, refresh.GOLD, "zone_performance")
+    exported = (
+        spark.read.option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .schema(stored.schema)
+        .csv(f"{root}/export/zone_performance")
+    )
+    assert Counter(map(tuple, exported.collect())) == Counter(map(tuple, stored.collect()))
+    files = [f for f in (spark.sparkContext._jvm.java.io.File(f"{root.removeprefix('file:')}/export/zone_performance")
+                         .list()) if f.endswith(".csv")]
+    assert len(files) == 1
