@@ -381,3 +381,22 @@ SELECT id, pickup_at, trip_distance, trip_duration_minutes, trip_distance / (dur
 FROM valid
 WHERE trip_distance / (duration_s / 3600.0) > 80
 """
+
+_CANONICAL_LIST = "[" + ", ".join(f"'{c}'" for c in STAGED_TRIP_COLUMNS[1:-1]) + "]"
+
+TRIP_FILE_SCHEMA_CHECK_SQL = f"""
+WITH files AS (
+  SELECT file_name, count(*) FILTER (WHERE line_number > 1) AS data_lines FROM trip_file_lines GROUP BY file_name
+), headers AS (
+  SELECT file_name, string_split(line, ',') AS header FROM trip_file_lines WHERE line_number = 1
+), joined AS (
+  SELECT f.file_name, f.data_lines, coalesce(h.header, CAST([] AS VARCHAR[])) AS header, {_CANONICAL_LIST} AS canon
+  FROM files f LEFT JOIN headers h ON h.file_name = f.file_name
+)
+SELECT file_name, data_lines,
+       list_filter(canon, lambda x: NOT list_contains(header, x)) AS missing_columns,
+       list_filter(header, lambda x: NOT list_contains(canon, x)) AS extra_columns,
+       list_filter(header, lambda x: list_contains(canon, x)) <> list_filter(canon, lambda x: list_contains(header, x))
+           AS reordered
+FROM joined
+"""

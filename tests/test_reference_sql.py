@@ -42,6 +42,7 @@ CASES = {
     "trip_rejects": (jobs.trip_rejects, ref.TRIP_REJECTS_SQL),
     "quality_by_load": (jobs.quality_by_load, ref.QUALITY_BY_LOAD_SQL),
     "implausible_speed_trips": (jobs.implausible_speed_trips, ref.IMPLAUSIBLE_SPEED_TRIPS_SQL),
+    "trip_file_schema_check": (jobs.trip_file_schema_check, ref.TRIP_FILE_SCHEMA_CHECK_SQL),
 }
 
 
