@@ -400,3 +400,22 @@ SELECT file_name, data_lines,
            AS reordered
 FROM joined
 """
+
+TRIP_DERIVED_FIELDS_SQL = """
+SELECT id,
+       (epoch(tpep_dropoff_datetime) - epoch(tpep_pickup_datetime)) / 60.0 AS trip_duration_minutes,
+       CAST(tpep_pickup_datetime AS DATE) AS pickup_date,
+       CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour,
+       CASE payment_type WHEN 1 THEN 'Credit card' WHEN 2 THEN 'Cash' WHEN 3 THEN 'No charge'
+            WHEN 4 THEN 'Dispute' WHEN 6 THEN 'Voided trip' ELSE 'Unknown' END AS payment_label,
+       CASE WHEN fare_amount > 0
+            THEN CAST(round(CAST(CAST(CAST(tip_amount AS DOUBLE) / CAST(fare_amount AS DOUBLE) * 100 AS VARCHAR)
+                                 AS DECIMAL(38,20)), 2) AS DOUBLE)
+            ELSE 0.0 END AS tip_percentage
+FROM trip_records
+"""
+
+ZONE_ENRICHMENT_SQL = SILVER_CTE + """
+SELECT id, pickup_borough, pickup_zone, pickup_service_zone, dropoff_borough, dropoff_zone, dropoff_service_zone
+FROM silver
+"""

@@ -43,6 +43,8 @@ CASES = {
     "quality_by_load": (jobs.quality_by_load, ref.QUALITY_BY_LOAD_SQL),
     "implausible_speed_trips": (jobs.implausible_speed_trips, ref.IMPLAUSIBLE_SPEED_TRIPS_SQL),
     "trip_file_schema_check": (jobs.trip_file_schema_check, ref.TRIP_FILE_SCHEMA_CHECK_SQL),
+    "trip_derived_fields": (jobs.trip_derived_fields, ref.TRIP_DERIVED_FIELDS_SQL),
+    "zone_enrichment": (jobs.zone_enrichment, ref.ZONE_ENRICHMENT_SQL),
 }
 
 
