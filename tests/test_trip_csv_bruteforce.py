@@ -86,3 +86,14 @@ def test_parser_matches_python(spark, data_dir, table_set):
     got_bad = {(r.file_name, r.line_number, r.column_name) for r in quarantine(parsed).collect()}
     assert got_bad == expected_bad
     assert got_rows == expected_rows
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_row_ids_are_positions_in_file_order(spark, data_dir, table_set):
+    from farebox.plans import jobs
+
+    source = f"{data_dir}/{table_set}"
+    expected_rows, _ = python_parse(landing.table_path(source, landing.TRIP_FILE_LINES))
+    expected = {key: i + 1 for i, key in enumerate(sorted(expected_rows))}
+    got = {(r.file_name, r.line_number): r.id for r in jobs.load_row_ids(spark, source).collect()}
+    assert got == expected
