@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def table_profile(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """(table_name, row_count, column_count) for named tables, one count job each."""
-    rows = [(name, df.count(), len(df.columns)) for name, df in tables.items()]
+    """(table_name, row_count, column_count) for named tables; the count jobs run concurrently."""
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        counts = {name: pool.submit(df.count) for name, df in tables.items()}
+        rows = [(name, counts[name].result(), len(df.columns)) for name, df in tables.items()]
     return spark.createDataFrame(rows, "table_name string, row_count bigint, column_count int")
 
 
