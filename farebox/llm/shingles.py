@@ -46,8 +46,8 @@ def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return mixed((sums[ends] - sums[starts]) * powers(BASE_INVERSE, len(data))[starts]), starts
 
 
-def shingle_sets(texts: list[str | None]) -> Iterator[np.ndarray]:
-    """For each text its set of shingles, sorted; a text of fewer words is one shingle, one without words has none."""
+def texts_as_word_hashes(texts: list[str | None]) -> Iterator[np.ndarray]:
+    """The word hashes of each text in turn, worked out for about a megabyte of texts at once."""
     at = 0
     while at < len(texts):
         parts, ends, size = [], [], 0
@@ -57,19 +57,28 @@ def shingle_sets(texts: list[str | None]) -> Iterator[np.ndarray]:
             ends.append(size)
             at += 1
         words, starts = word_hashes(np.frombuffer(b"".join(parts), np.uint8))
-        stops = np.searchsorted(starts, ends)
         first = 0
-        for stop in stops.tolist():
-            own = words[first:stop]
+        for stop in np.searchsorted(starts, ends).tolist():
+            yield words[first:stop]
             first = stop
-            n = len(own)
-            if n >= SHINGLE_WORDS:
-                runs = sum(own[k : n - SHINGLE_WORDS + 1 + k] * PLACES[k] for k in range(SHINGLE_WORDS))
-                yield np.unique(mixed(runs))
-            elif n:
-                yield mixed((own * PLACES[:n]).sum(keepdims=True, dtype=np.uint64) + np.uint64(n))
-            else:
-                yield own
+
+
+def runs_of(words: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A hash for each run of as many words as there are places."""
+    n = len(words) - len(places) + 1
+    return mixed(sum(words[k : n + k] * place for k, place in enumerate(places)))
+
+
+def shingle_sets(texts: list[str | None]) -> Iterator[np.ndarray]:
+    """For each text its set of shingles, sorted; a text of fewer words is one shingle, one without words has none."""
+    for words in texts_as_word_hashes(texts):
+        n = len(words)
+        if n >= SHINGLE_WORDS:
+            yield np.unique(runs_of(words, PLACES))
+        elif n:
+            yield mixed((words * PLACES[:n]).sum(keepdims=True, dtype=np.uint64) + np.uint64(n))
+        else:
+            yield words
 
 
 def alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
