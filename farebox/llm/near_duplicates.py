@@ -6,9 +6,10 @@ the signature.  Documents that agree on all coordinates of a band are
 candidates, and a link is made only if their full sets are alike.
 
 Equal sets are one document from the start.  Within a band's bucket, members
-are first held against the bucket's smallest id, one comparison per document
-and pass, which joins large groups without forming their pairs.  Only pairs
-whose documents are still in different components are compared afterwards.
+are first held against one member at a time, at most one comparison per
+document and pass, until passes find few new links.  That joins large groups
+without forming their pairs.  Only pairs whose documents are still in
+different components are compared afterwards.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.common import stored
@@ -31,6 +32,8 @@ SHINGLES_AT_ONCE = 2048
 # Pairs go on to the full comparison if this many coordinates agree in their low byte.
 # At a similarity of 0.75 that is 96 on average, give or take 5.
 LIKELY_COORDINATES = 60
+# Passes end when one adds no more than this share of the links so far; what is left is compared pair by pair.
+FEW_NEW_LINKS = 0.05
 
 
 def second_permutation(x: np.ndarray) -> np.ndarray:
@@ -125,25 +128,39 @@ def verified(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     return joined.mapInArrow(compare, "a long, b long")
 
 
-def across(pairs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Those of `pairs` (a, b) that lie in different components so far."""
-    label = lambda side: labels.select(F.col("id").alias(side), F.col("component").alias(f"_{side}"))
-    both = pairs.join(label("a"), "a", "left").join(label("b"), "b", "left")
-    return both.where(F.coalesce("_a", "a") != F.coalesce("_b", "b")).select("a", "b")
-
-
-def pairs_across(shared: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs in a bucket that lie in different components so far; buckets within one component form none."""
+def open_members(shared: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of the buckets that reach over several components of `links`, with their component."""
+    labels = components(links).withColumnRenamed("id", "doc_id")
     members = stored(
-        shared.select("band", "doc_id")
-        .join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-        .select("band", "doc_id", F.coalesce("component", "doc_id").alias("component")),
+        shared.join(labels, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")),
         "members",
     )
     spans = members.groupBy("band").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
-    left = stored(members.join(spans.where("_low < _high"), "band", "left_semi"), "open")
-    right = left.select("band", F.col("doc_id").alias("b"), F.col("component").alias("_b"))
-    return left.withColumnRenamed("doc_id", "a").join(right, "band").where("component <> _b and a < b").select("a", "b").distinct()
+    return stored(members.join(spans.where("_low < _high").select("band"), "band", "left_semi"), "open")
+
+
+def apart(percent: int) -> Column:
+    """Whether two members are in different components and near enough in size to be alike."""
+    return (F.col("component") != F.col("_component")) & (
+        100 * F.least("n_shingles", "_n_shingles") >= percent * F.greatest("n_shingles", "_n_shingles")
+    )
+
+
+def one_each(members: DataFrame, turn: int, percent: int) -> DataFrame:
+    """For each member at most one pair, with the document that leads one of its buckets in this turn."""
+    entry = F.struct(F.xxhash64(F.lit(turn), "doc_id").alias("draw"), "doc_id", "n_shingles", "component")
+    leads = stored(members.groupBy("band").agg(F.min(entry).alias("lead")), "leads").select(
+        "band", "lead.draw", *[F.col(f"lead.{c}").alias(f"_{c}") for c in ("doc_id", "n_shingles", "component")]
+    )
+    met = members.join(leads, "band").where(apart(percent)).groupBy("doc_id").agg(F.min(F.struct("draw", "_doc_id")).alias("lead"))
+    return met.select(F.least("doc_id", "lead._doc_id").alias("a"), F.greatest("doc_id", "lead._doc_id").alias("b")).distinct()
+
+
+def all_apart(members: DataFrame, percent: int) -> DataFrame:
+    """All pairs of a bucket that lie in different components so far."""
+    others = members.select("band", *[F.col(c).alias(f"_{c}") for c in ("doc_id", "n_shingles", "component")])
+    pairs = members.join(others, "band").where(apart(percent) & (F.col("doc_id") < F.col("_doc_id")))
+    return pairs.select(F.col("doc_id").alias("a"), F.col("_doc_id").alias("b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
@@ -161,29 +178,26 @@ def near_duplicate_groups(docs: DataFrame, percent: int = LEAST_PERCENT) -> Data
     entries = stored(
         some.join(sets.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
         .dropDuplicates(["doc_id"])
-        .select("doc_id", F.explode("bands").alias("band")),
+        .select("doc_id", "n_shingles", F.explode("bands").alias("band")),
         "bands",
     )
-    buckets = stored(
-        entries.groupBy("band").agg(F.min("doc_id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1").select("band", "a"), "buckets"
-    )
+    buckets = stored(entries.groupBy("band").count().where("count > 1").select("band"), "buckets")
     shared = stored(entries.join(buckets, "band"), "shared")  # members of buckets with company
     sketches = stored(
         signed.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "sketch").dropDuplicates(["doc_id"]), "sketches"
     )
-    stars = stored(likely(shared.where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct(), sketches), "stars")
-
-    done = stored(stars.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), "compared")
-    links = stored(verified(done, docs, percent), "verified")
-    for candidates in ("stars", "all"):
-        labels = components(links)
-        if candidates == "stars":
-            pairs = stars.join(done, ["a", "b"], "left_anti")
-        else:
-            pairs = likely(pairs_across(shared, labels), sketches).join(done, ["a", "b"], "left_anti")
-        apart = stored(across(pairs, labels), "compared")
-        links = stored(links.unionByName(verified(apart, docs, percent)), "verified")
-        done = done.unionByName(apart)
+
+    links = docs.sparkSession.createDataFrame([], "a long, b long")
+    turn, total = 0, 0
+    while True:
+        members = open_members(shared, links)
+        found = stored(verified(likely(one_each(members, turn, percent), sketches), docs, percent), "verified")
+        new = found.count()
+        links, turn, total = links.unionByName(found), turn + 1, total + new
+        if new <= total * FEW_NEW_LINKS:
+            break
+    pairs = all_apart(open_members(shared, links), percent)
+    links = links.unionByName(stored(verified(likely(pairs, sketches), docs, percent), "verified"))
     labels = components(links)
     groups = stored(
         sets.join(labels.withColumnRenamed("id", "first_id"), "first_id", "left").select(
