@@ -27,10 +27,12 @@ def exact_sum(value: Column) -> Column:
 
 
 def rounded_mean(value: Column, divisor: int = 1) -> Column:
-    """Mean of a decimal column over its non-null rows, divided by divisor, rounded to two places.
+    """Mean of a decimal column (up to four places) over its non-null rows, divided by divisor, rounded to two places.
 
-    Null when every value is null.
+    Rounds once, half away from zero, in whole numbers.  Null when every value is null.
     """
-    count = F.count(value) * F.lit(divisor)
-    mean = F.try_divide(F.sum(value), count.cast("decimal(20,0)"))
-    return F.round(mean, 2).cast("double")
+    count = F.nullif(F.count(value) * F.lit(divisor), F.lit(0)).cast("decimal(20,0)")
+    total = F.sum(value)
+    units = (F.abs(total) * F.lit(10_000)).cast("decimal(38,0)")  # hundredths of a hundredth
+    hundredths = F.call_function("div", units + 50 * count, 100 * count)
+    return F.signum(total) * hundredths / F.lit(100.0)

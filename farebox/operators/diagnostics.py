@@ -158,8 +158,8 @@ def out_of_range_pickups(staged: DataFrame, start: str = COVERED_START, end: str
     pickup = F.col("tpep_pickup_datetime")
     lo = F.lit(start).cast("timestamp_ntz")
     hi = F.lit(end).cast("timestamp_ntz")
-    side = F.when(pickup < lo, F.lit("before")).when(pickup > hi, F.lit("after"))
-    return staged.select("id", "tpep_pickup_datetime", side.alias("side")).where(F.col("side").isNotNull())
+    side = F.when(pickup < lo, F.lit("before")).otherwise("after")
+    return staged.where((pickup < lo) | (pickup > hi)).select("id", "tpep_pickup_datetime", side.alias("side"))
 
 
 def column_null_profile(df: DataFrame) -> DataFrame:

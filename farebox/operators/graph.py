@@ -28,14 +28,13 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-11,
-    max_iter: int = 300,
     block: int = 20,
     broadcast_limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Stationary rank of each node: r = (1 - d)/N + d * (sum of in-flows + dangling mass / N).
 
-    Runs `block` power iterations per Spark job and stops when the ranks
-    moved less than tol (L1) over the last iteration.  The rank vector (one
+    Runs `block` power iterations per Spark job until the ranks move less than
+    tol (L1) in one iteration, and raises if they stop getting closer before that.  The rank vector (one
     row per node) is broadcast into the edge join when the node count is
     within broadcast_limit; otherwise both sides are shuffled on the node.
     """
@@ -72,14 +71,13 @@ def pagerank(
         return full.select("node", new_rank.alias("r")).where(F.col("node").isNotNull())
 
     ranks = reliable_checkpoint(nodes.select("node", F.lit(1.0 / n).alias("r")))
-    done = 0
-    while done < max_iter:
+    last = float("inf")
+    while True:
         current = ranks
         for _ in range(block - 1):
             current = step(current)
         previous = reliable_checkpoint(current)
         current = reliable_checkpoint(step(previous))
-        done += block
         moved = (
             current.alias("a")
             .join(previous.alias("b"), "node")
@@ -87,10 +85,14 @@ def pagerank(
             .first()["d"]
         )
         ranks = current
-        if moved is not None and moved < tol:
+        if moved < tol:
             break
+        if moved >= last:
+            raise RuntimeError(f"ranks do not converge: they still move by {moved:.3g}")
+        last = moved
     return ranks.select(F.col("node").cast("int").alias("location_id"), F.col("r").alias("rank"))
 
 
 def zone_flow_rank(silver: DataFrame) -> DataFrame:
-    return pagerank(flow_edges(silver))
+    """Rank of each zone by trip flows; the flows are stored first, so silver is built once."""
+    return pagerank(reliable_checkpoint(flow_edges(silver)))

@@ -134,14 +134,8 @@ def rule_checks(rules: TripRules = DEFAULT_RULES) -> list[tuple[str, Column]]:
     ]
 
 
-def passes_rules(rules: TripRules = DEFAULT_RULES) -> Column:
-    cond = None
-    for _, check in rule_checks(rules):
-        term = F.coalesce(check, F.lit(False))
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def valid_trips(df: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
-    """Keep rows passing every silver business rule."""
-    return df.where(passes_rules(rules))
+    """Keep rows passing every silver business rule; plain comparisons, so that they reach the scan."""
+    for _, check in rule_checks(rules):
+        df = df.where(check)
+    return df

@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators import ranking, reports
 from farebox.plans.silver import bronze_trips, drop_id, silver_with_ids
-from farebox.session import run_time, use_wall_clock
+from farebox.schemas import SILVER_TRIPS
+from farebox.session import new_run_folder, run_time, use_wall_clock
 from farebox.sources import landing
+from farebox.sources.layers import read_layer, write_layer
 from farebox.sources.zones import bronze_zones
 
 
@@ -59,38 +61,45 @@ class TripSources:
 # Silver and gold reports ------------------------------------------------------------
 
 
+def written(df: DataFrame, layer: str, table: str) -> DataFrame:
+    """Write a layer table into a fresh run folder and return what it then holds."""
+    root = new_run_folder(df.sparkSession, table)
+    write_layer(df, root, layer, table)
+    return read_layer(df.sparkSession, root, layer, table)
+
+
 def silver_trips_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
-    return TripSources.open(spark, source_dir).silver
+    return written(TripSources.open(spark, source_dir).silver, "silver", SILVER_TRIPS)
 
 
 def revenue_by_borough_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     src = TripSources.open(spark, source_dir)
-    return reports.revenue_by_borough_hour(src.silver, src.as_of)
+    return written(reports.revenue_by_borough_hour(src.silver, src.as_of), "gold", "revenue_by_borough_hour")
 
 
 def zone_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     src = TripSources.open(spark, source_dir)
-    return reports.zone_performance(src.silver, src.as_of)
+    return written(reports.zone_performance(src.silver, src.as_of), "gold", "zone_performance")
 
 
 def payment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     src = TripSources.open(spark, source_dir)
-    return reports.payment_summary(src.silver, src.as_of)
+    return written(reports.payment_summary(src.silver, src.as_of), "gold", "payment_summary")
 
 
 def revenue_by_date(spark: SparkSession, source_dir: str) -> DataFrame:
     src = TripSources.open(spark, source_dir)
-    return reports.revenue_by_date(src.silver, src.as_of)
+    return written(reports.revenue_by_date(src.silver, src.as_of), "gold", "revenue_by_date")
 
 
 def top_pickup_zones(spark: SparkSession, source_dir: str) -> DataFrame:
     src = TripSources.open(spark, source_dir)
-    return ranking.top_pickup_zones(reports.zone_performance(src.silver, src.as_of))
+    return written(ranking.top_pickup_zones(reports.zone_performance(src.silver, src.as_of)), "gold", "top_pickup_zones")
 
 
 def data_quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     src = TripSources.open(spark, source_dir)
-    return reports.data_quality_summary(src.staged, src.silver, src.as_of)
+    return written(reports.data_quality_summary(src.staged, src.silver, src.as_of), "gold", "data_quality_summary")
 
 
 def rows_by_source(spark: SparkSession, source_dir: str) -> DataFrame:

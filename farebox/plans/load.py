@@ -2,10 +2,10 @@
 
 Staging tables live under <root>/staging.  The audit table is only ever
 appended to.  A full load replaces the staged trips and zones; an
-incremental load adds only files the audit does not know, written under a
-load token derived from that file set, so a load stopped before its audit
-rows were appended rewrites the same rows when rerun instead of adding them
-twice.
+incremental load adds only files the audit does not know.  It first notes
+which files it is about to load, under a token that is also the partition of
+their trips.  A load stopped before its audit rows were appended is repeated
+with the same files and replaces its partition, whatever landed meanwhile.
 """
 
 from __future__ import annotations
@@ -31,7 +31,9 @@ STAGED_ZONES = "taxi_zones"
 ZONE_REJECTS = "taxi_zone_rejects"
 TRIP_QUARANTINE = "trip_line_quarantine"
 PARSED_LINES = "parsed_trip_lines"
+LOAD_PLANS = "load_plans"
 AUDIT = "load_audit"
+FULL_LOAD = "full"
 
 LOADED_TRIP_COLUMNS: tuple[str, ...] = ("file_name", "line_number", *TRIP_FIELD_NAMES, "id", "loaded_at")
 LOADED_TRIP_DDL = ", ".join(
@@ -52,6 +54,17 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def stored_table(spark: SparkSession, root: str, table: str, ddl: str) -> DataFrame:
+    """A staging table with a known schema; empty where it does not exist or holds no file yet."""
+    path = layer_path(root, STAGING, table)
+    return spark.read.schema(ddl).parquet(path) if table_exists(spark, path) else spark.createDataFrame([], ddl)
+
+
+def staged_trips(spark: SparkSession, root: str) -> DataFrame:
+    """All staged trips with the token of the load that staged them."""
+    return stored_table(spark, root, STAGED_TRIPS, f"{LOADED_TRIP_DDL}, load_token string")
+
+
 def append_audit(spark: SparkSession, root: str, loads: DataFrame, as_of: datetime) -> DataFrame:
     """Append one audit row per (source_name, rows_loaded) load; earlier rows stay."""
     audit = read_layer(spark, root, STAGING, AUDIT)
@@ -78,15 +91,17 @@ def full_load(
     write_layer(parse_lines(lines), root, STAGING, PARSED_LINES)
     parsed = read_layer(spark, root, STAGING, PARSED_LINES)
 
-    staged = number_lines(parsed_records(parsed)).withColumn("loaded_at", F.lit(as_of).cast("timestamp"))
-    write_layer(staged.select(*LOADED_TRIP_COLUMNS), root, STAGING, STAGED_TRIPS)
+    staged = number_lines(parsed_records(parsed)).withColumns(
+        {"loaded_at": F.lit(as_of).cast("timestamp"), "load_token": F.lit(FULL_LOAD)}
+    )
+    write_layer(staged.select(*LOADED_TRIP_COLUMNS, "load_token"), root, STAGING, STAGED_TRIPS, partition_by=["load_token"])
     write_layer(quarantine(parsed), root, STAGING, TRIP_QUARANTINE)
     write_layer(staged_zones(zone_lines), root, STAGING, STAGED_ZONES)
     write_layer(zone_rejects(zone_lines), root, STAGING, ZONE_REJECTS)
 
     loads = file_line_counts(lines).unionByName(zone_file_count(zone_lines))
     append_audit(spark, root, loads, as_of)
-    return read_layer(spark, root, STAGING, STAGED_TRIPS)
+    return staged_trips(spark, root).select(*LOADED_TRIP_COLUMNS)
 
 
 def source_load(spark: SparkSession, source_dir: str, root: str, audit: DataFrame, as_of: datetime) -> DataFrame:
@@ -121,23 +136,36 @@ def incremental_load(
 ) -> DataFrame:
     """Load only files the audit at root does not know; returns the rows this load added.
 
-    staged_ids: the id column of the trips already staged, so new ids start above them.
+    staged_ids: the id column of trips staged elsewhere, so new ids start above them.
     """
-    audit = read_layer(spark, root, STAGING, AUDIT)
-    files = reliable_checkpoint(new_files(lines, audit))
-    token = load_token(files)
-    if token is None:
-        return spark.createDataFrame([], LOADED_TRIP_DDL)
+    files = reliable_checkpoint(new_files(lines, read_layer(spark, root, STAGING, AUDIT)))
+    plans = stored_table(spark, root, LOAD_PLANS, "load_token string, file_name string")
+    stopped = reliable_checkpoint(join_dimension(plans, files, "file_name", "left_semi"))
+    fresh = reliable_checkpoint(files.join(stopped, "file_name", "left_anti"))
+    tokens = [r[0] for r in stopped.select("load_token").distinct().orderBy("load_token").collect()]  # one per stopped load
+    for token in tokens:
+        load_files(spark, lines, stopped.where(F.col("load_token") == token).select("file_name"), token, staged_ids, root, as_of)
+    if token := load_token(fresh):
+        write_layer(fresh.select(F.lit(token).alias("load_token"), "file_name"), root, STAGING, LOAD_PLANS, mode="append")
+        load_files(spark, lines, fresh, token, staged_ids, root, as_of)
+        tokens.append(token)
+    return staged_trips(spark, root).where(F.col("load_token").isin(tokens)).select(*LOADED_TRIP_COLUMNS)
+
+
+def load_files(
+    spark: SparkSession, lines: DataFrame, files: DataFrame, token: str, staged_ids: DataFrame, root: str, as_of: datetime
+) -> None:
+    """Stage the trips of some files as the partition `token`, quarantine their bad lines and audit them."""
     new_lines = join_dimension(lines, files, "file_name", "left_semi")
-
-    added_path = layer_path(root, STAGING, "trip_loads")
-    existing_max = staged_ids.agg(F.max("id").alias("m"))
-    if table_exists(spark, added_path):
-        earlier = spark.read.parquet(added_path).where(F.col("load_token") != token)
-        existing_max = existing_max.unionByName(earlier.agg(F.max("id").alias("m")))
-    start = existing_max.agg(F.coalesce(F.max("m"), F.lit(0)) + 1).first()[0]
-
-    added = number_lines(parsed_records(parse_lines(new_lines)), int(start)).withColumns(
+    parsed_table = f"{PARSED_LINES}_{token}"
+    parsed_lines = parse_lines(new_lines)
+    write_layer(parsed_lines, root, STAGING, parsed_table)
+    parsed = spark.read.schema(parsed_lines.schema).parquet(layer_path(root, STAGING, parsed_table))
+
+    earlier = staged_trips(spark, root).where(F.col("load_token") != token)
+    known_ids = staged_ids.select("id").unionByName(earlier.select("id"))
+    start = known_ids.agg(F.coalesce(F.max("id"), F.lit(0)) + 1).first()[0]
+    added = number_lines(parsed_records(parsed), int(start)).withColumns(
         {"loaded_at": F.lit(as_of).cast("timestamp"), "load_token": F.lit(token)}
     )
     (
@@ -145,8 +173,7 @@ def incremental_load(
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("load_token")
-        .parquet(added_path)
+        .parquet(layer_path(root, STAGING, STAGED_TRIPS))
     )
-    write_layer(quarantine(parse_lines(new_lines)), root, STAGING, f"{TRIP_QUARANTINE}_{token}")
+    write_layer(quarantine(parsed), root, STAGING, f"{TRIP_QUARANTINE}_{token}")
     append_audit(spark, root, file_line_counts(new_lines), as_of)
-    return spark.read.parquet(added_path).where(F.col("load_token") == token).select(*LOADED_TRIP_COLUMNS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 from datetime import datetime, timezone
 
@@ -38,10 +40,16 @@ def use_wall_clock(spark: SparkSession) -> None:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured on the session."""
+    """The cluster's shared checkpoint folder, as configured on the session.
+
+    A local session without one gets a folder of its own; a cluster must name one that all its machines share.
+    """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
+    if not folder and re.match(r"local(\[|$)", spark.sparkContext.master):
+        folder = tempfile.mkdtemp(prefix="farebox-")
+        spark.conf.set("spark.checkpoint.dir", folder)
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; configure a shared folder for checkpoints and tables"

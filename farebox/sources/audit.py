@@ -14,9 +14,12 @@ AUDIT_COLUMNS = ("id", "source_name", "rows_loaded", "loaded_at")
 
 
 def file_line_counts(lines: DataFrame) -> DataFrame:
-    """Per landed file: (source_name, rows_loaded) counting every data line, repeats and malformed included."""
-    return lines.where(F.col("line_number") > 1).groupBy(F.col("file_name").alias("source_name")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows_loaded")
+    """Per landed file: (source_name, rows_loaded) counting every data line, repeats and malformed included.
+
+    A file with only a header counts 0 lines.
+    """
+    return lines.groupBy(F.col("file_name").alias("source_name")).agg(
+        F.count(F.when(F.col("line_number") > 1, 1)).cast("bigint").alias("rows_loaded")
     )
 
 

@@ -13,7 +13,7 @@ resolved on the (small) header side, so the line side only indexes arrays.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.parsing import (
@@ -88,13 +88,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     typed = raw.select(
         "*", *[_parse_field(f, F.col(_raw(f.source))).value.alias(f.source) for f in TRIP_FIELDS]
     )
-    flagged = typed.select(
-        "*",
-        *[
-            (F.nullif(F.col(_raw(f.source)), F.lit("")).isNotNull() & F.col(f.source).isNull()).alias(_bad(f.source))
-            for f in TRIP_FIELDS
-        ],
-    )
+
+    def malformed(f: TripField) -> Column:
+        if f.kind == "flag":  # an over-long flag has a value and is malformed
+            return parse_flag(F.col(_raw(f.source))).malformed
+        return F.nullif(F.col(_raw(f.source)), F.lit("")).isNotNull() & F.col(f.source).isNull()
+
+    flagged = typed.select("*", *[F.coalesce(malformed(f), F.lit(False)).alias(_bad(f.source)) for f in TRIP_FIELDS])
     entries = [
         F.when(F.col(_bad(f.source)), F.struct(F.lit(f.source).alias("column_name"), F.col(_raw(f.source)).alias("value")))
         for f in TRIP_FIELDS
