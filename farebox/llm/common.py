@@ -29,7 +29,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def words_of(text: Column) -> Column:
     """The words of a text as an array; null and blank texts have none."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), BLANKS), lambda w: w != "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), BLANKS), "")
 
 
 def word_count(text: Column) -> Column:

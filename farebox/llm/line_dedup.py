@@ -28,10 +28,10 @@ BUCKETS = 1 << 16
 
 
 def line_words(docs: DataFrame) -> DataFrame:
-    """doc_id, line (from 0) and the set of word hashes of each line that has enough words."""
+    """doc_id, line (from 0) and the set of word hashes of each line."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
     hashes = F.array_distinct(F.transform(words_of(F.col("content")), lambda w: F.hash(w)))
-    return lines.select("doc_id", "line", hashes.alias("words")).where(F.size("words") >= LEAST_WORDS)
+    return lines.select("doc_id", "line", hashes.alias("words"))
 
 
 def by_rarity(lines: DataFrame) -> DataFrame:
@@ -62,7 +62,8 @@ def matches(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
 
 def later_lines(docs: DataFrame, similarity: float = LEAST_SIMILARITY) -> DataFrame:
     """doc_id and line (from 0) of every line that an earlier one, by doc_id and line, equals or nearly equals."""
-    words = stored(line_words(docs), "line-words")
+    # Short lines go after the table is stored: a filter on the sets would make Spark build each of them twice.
+    words = stored(line_words(docs), "line-words").where(F.size("words") >= LEAST_WORDS)
     ordered = by_rarity(words)
     size = F.size("order")
     bits = F.aggregate("order", F.lit(0).cast("long"), lambda seen, w: seen.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))))
@@ -70,7 +71,7 @@ def later_lines(docs: DataFrame, similarity: float = LEAST_SIMILARITY) -> DataFr
         ordered.select(
             "doc_id",
             "line",
-            F.xxhash64(F.array_sort("order")).alias("set"),
+            F.xxhash64("order").alias("set"),
             size.alias("n"),
             bits.alias("bits"),
             F.slice("order", F.lit(1), (size - F.ceil(size * similarity - 1e-9) + 1).cast("int")).alias("rare"),
@@ -78,13 +79,14 @@ def later_lines(docs: DataFrame, similarity: float = LEAST_SIMILARITY) -> DataFr
         "prefixes",
     )
     place = F.struct("doc_id", "line")
-    firsts = stored(prefix.groupBy("set", "n").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies")), "firsts")
-    copied = firsts.where("copies > 1").select(F.col("set").alias("_set"), F.col("n").alias("_n"), "first")
+    # Copies have the same bits and words, so the least row of a set is its earliest line.
+    least = F.min(F.struct("doc_id", "line", "bits", "rare")).alias("first")
+    firsts = stored(prefix.groupBy("set", "n").agg(least, F.count(F.lit(1)).alias("copies")), "firsts")
+    copied = firsts.where("copies > 1").select(F.col("set").alias("_set"), F.col("n").alias("_n"), F.struct("first.doc_id", "first.line").alias("first"))
     equal = (
         prefix.join(copied, (F.col("set") == F.col("_set")) & (F.col("n") == F.col("_n"))).where(place > F.col("first")).select("doc_id", "line")
     )
-    single = prefix.join(firsts.select("first.doc_id", "first.line"), ["doc_id", "line"], "left_semi").dropDuplicates(["doc_id", "line"])
-    postings = stored(single.select("doc_id", "line", "n", "bits", F.posexplode("rare").alias("at", "word")), "postings")
+    postings = firsts.select("first.*", "n").select("doc_id", "line", "n", "bits", F.posexplode("rare").alias("at", "word"))
 
     entry = F.struct("doc_id", "line", "n", "bits", "at")
     leads = stored(postings.groupBy("word").agg(F.min(entry).alias("lead"), F.count(F.lit(1)).alias("lines")).where("lines > 1"), "leads")
@@ -116,6 +118,7 @@ def without_repeated_lines(docs: DataFrame, similarity: float = LEAST_SIMILARITY
     the same lines; an empty table gives no rows.
     """
     gone = later_lines(docs.select("doc_id", "text"), similarity).groupBy("doc_id").agg(F.collect_set("line").alias("_gone"))
+    gone = stored(gone, "gone")  # its size is known from here on, so Spark shuffles the texts only if it is large
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda line, k: ~F.array_contains("_gone", k))
     columns = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "n_lines", "n_removed")]
