@@ -37,19 +37,25 @@ def approx_distinct_routes(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def stratified_sample(
-    df: DataFrame, strata: str, fraction: float | dict[str, float], seed: int = 17, default: float = 0.0
+    df: DataFrame,
+    strata: str,
+    fraction: float | dict[str, float],
+    seed: int = 17,
+    default: float = 0.0,
+    identity: list[str] | None = None,
 ) -> DataFrame:
     """Bernoulli sample per stratum: each row kept independently with its stratum's fraction.
 
-    The draw is a seeded hash of the row's own values, so a recomputed task
-    (for example after an executor is lost) keeps exactly the same rows.
+    The draw is a seeded hash of the columns that identify a row (all, unless
+    named), so a recomputed task (for example after an executor is lost) and a
+    later run keep exactly the same rows.
     """
     if isinstance(fraction, dict):
         pairs = [x for k, v in fraction.items() for x in (F.lit(k), F.lit(float(v)))]
         rate = F.coalesce(F.try_element_at(F.create_map(*pairs), F.col(strata)), F.lit(default))
     else:
         rate = F.lit(float(fraction))
-    draw = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns]), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    draw = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in identity or df.columns]), F.lit(1 << 53)) / F.lit(float(1 << 53))
     return df.where(draw < rate)
 
 

@@ -1,8 +1,8 @@
 """Data-quality diagnostics over staged trips, zones and the load audit.
 
 trip_outcomes gives every staged trip the first silver rule that removes it
-(null when it reaches silver).  It is one pass: one shuffle on the duplicate
-key plus broadcast lookups of the small set of usable zone ids.
+(null when it reaches silver).  Duplicates are told by id, so a trip repeated
+very often makes no hot key; zone ids are looked up in a small broadcast set.
 """
 
 from __future__ import annotations
@@ -30,14 +30,22 @@ def usable_zone_ids(zones: DataFrame) -> DataFrame:
 
 
 def trip_outcomes(
-    bronze: DataFrame, zones: DataFrame, rules: TripRules = DEFAULT_RULES, keep: tuple[str, ...] = ()
+    bronze: DataFrame,
+    zones: DataFrame,
+    rules: TripRules = DEFAULT_RULES,
+    keep: tuple[str, ...] = (),
+    kept_ids: bool = False,
 ) -> DataFrame:
-    """Per staged trip: id, reason (first failed rule or null) and kept_id for duplicates."""
+    """Per staged trip: id and reason (first failed rule or null); with kept_ids, also kept_id for duplicates."""
     typed = typed_trips(bronze, keep).withColumn("_required", has_required_fields())
-    # Lowest id per duplicate key among rows with every required field; joined back on the key,
-    # where adaptive execution splits a hot key's partition on the trip side.
+    # Lowest id per duplicate key among rows with every required field.
     firsts = first_ids(typed.where("_required"))
-    joined = typed.join(firsts, F.col("_required") & key_equals(typed, firsts), "left")
+    if kept_ids:
+        # Naming the surviving trip takes the key; adaptive execution splits a hot one on the trip side.
+        joined = typed.join(firsts, F.col("_required") & key_equals(typed, firsts), "left")
+    else:
+        survivors = firsts.select("_first_id")
+        joined = typed.join(survivors, typed["id"] == survivors["_first_id"], "left")
     ranked = joined.select(
         *typed.columns,
         F.col("_first_id"),
@@ -62,12 +70,8 @@ def trip_outcomes(
         reason = reason.when(~F.coalesce(check, F.lit(False)), F.lit(name))
     reason = reason.when(F.col("_pu_known").isNull() | F.col("_do_known").isNull(), F.lit("no_borough"))
 
-    return looked_up.select(
-        "id",
-        reason.alias("reason"),
-        F.when(F.col("_required") & (F.col("_copy") > 1), F.col("_first_id")).alias("kept_id"),
-        *keep,
-    )
+    kept_id = F.when(F.col("_required") & (F.col("_copy") > 1), F.col("_first_id")).alias("kept_id")
+    return looked_up.select("id", reason.alias("reason"), *([kept_id] if kept_ids else []), *keep)
 
 
 def removal_reason_counts(outcomes: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Trip models trained with Spark ML on silver trips, scored on held-out trips.
 
 Rows go to training or held-out sets by a hash of the staging id, so the
-split is stable across runs and recomputation.  Zones, hour and weekday are
+split is stable across runs and recomputation.  The few columns a model needs
+are stored once and read by every pass of the fit and the metrics.  Zones, hour and weekday are
 one-hot encoded; distance and fare are numeric.
 """
 
@@ -16,6 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.trips import duration_seconds
+from farebox.session import reliable_checkpoint
+
+ENCODED = ["pu", "do", "hr", "wd"]
 
 
 def _holdout(df: DataFrame, test_share: float, seed: int) -> tuple[DataFrame, DataFrame]:
@@ -58,6 +62,7 @@ def trip_duration_model(silver_with_ids: DataFrame, test_share: float = 0.2, see
     """
     minutes = (duration_seconds(F.col("pickup_at"), F.col("dropoff_at")) / F.lit(60.0)).cast("double")
     data = _features(silver_with_ids).withColumns({"minutes": minutes, "label": F.log1p(minutes)})
+    data = reliable_checkpoint(data.select("id", *ENCODED, "trip_distance", "log_distance", "minutes", "label"))
     train, test = _holdout(data, test_share, seed)
     model = Pipeline(
         stages=[
@@ -90,6 +95,7 @@ def tip_given_model(silver_with_ids: DataFrame, test_share: float = 0.2, seed: i
     """Logistic model of whether a card trip is tipped; held-out AUC, accuracy and base rate."""
     cards = silver_with_ids.where((F.col("payment_type") == 1) & F.col("tip_amount").isNotNull())
     data = _features(cards).withColumn("label", (F.col("tip_amount") > 0).cast("double"))
+    data = reliable_checkpoint(data.select("id", *ENCODED, "fare_amount", "trip_distance", "label"))
     train, test = _holdout(data, test_share, seed)
     model = Pipeline(
         stages=[

@@ -159,19 +159,26 @@ def weekday_hour_profile(silver: DataFrame) -> DataFrame:
 
 
 def revenue_rollup(silver: DataFrame) -> DataFrame:
-    """Zone (level 2), borough (level 1) and grand total (level 0) rows in one rollup."""
+    """Zone (level 2), borough (level 1) and grand total (level 0) rows in one rollup.
+
+    The grand total is there even without trips, with a count of 0 and no revenue.
+    """
     agg = silver.rollup("pickup_borough", "pickup_zone").agg(
         F.grouping_id().alias("_gid"),
         trip_count(),
         F.sum(to_money(F.col("total_amount"))).alias("_revenue"),
     )
     level = F.when(F.col("_gid") == 0, 2).when(F.col("_gid") == 1, 1).otherwise(0).cast("int")
-    return agg.select(
-        level.alias("level"),
-        "pickup_borough",
-        "pickup_zone",
-        "trip_count",
-        F.round(F.col("_revenue"), 2).cast("double").alias("total_revenue"),
+    levels = agg.select(level.alias("level"), "pickup_borough", "pickup_zone", "trip_count", "_revenue")
+    nothing = silver.sparkSession.range(1).select(
+        F.lit(0).alias("level"),
+        *[F.lit(None).cast("string").alias(c) for c in ("pickup_borough", "pickup_zone")],
+        F.lit(0).cast("bigint").alias("trip_count"),
+        F.lit(None).cast(agg.schema["_revenue"].dataType).alias("_revenue"),
+    )
+    return levels.unionByName(nothing).groupBy("level", "pickup_borough", "pickup_zone").agg(
+        F.sum("trip_count").cast("bigint").alias("trip_count"),
+        F.round(F.sum("_revenue"), 2).cast("double").alias("total_revenue"),
     )
 
 

@@ -174,11 +174,11 @@ def zone_enrichment(spark: SparkSession, source_dir: str) -> DataFrame:
 # Diagnostics ---------------------------------------------------------------------------
 
 
-def _outcomes(spark: SparkSession, source_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+def _outcomes(spark: SparkSession, source_dir: str, keep: tuple[str, ...] = (), kept_ids: bool = False) -> DataFrame:
     from farebox.operators.diagnostics import trip_outcomes
 
     src = TripSources.open(spark, source_dir)
-    return trip_outcomes(src.bronze, src.zones, keep=keep)
+    return trip_outcomes(src.bronze, src.zones, keep=keep, kept_ids=kept_ids)
 
 
 def removal_reason_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -190,7 +190,7 @@ def removal_reason_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def trip_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     from farebox.operators.diagnostics import trip_rejects as rejects
 
-    return rejects(_outcomes(spark, source_dir))
+    return rejects(_outcomes(spark, source_dir, kept_ids=True))
 
 
 def quality_by_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -326,8 +326,12 @@ def stratified_trip_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     from farebox.operators.analytics import stratified_sample
     from farebox.plans.silver import SILVER_COLUMNS
 
-    rows = TripSources.open(spark, source_dir).silver_with_ids()
-    return stratified_sample(rows, "pickup_borough", 0.01).select(*SILVER_COLUMNS)
+    src = TripSources.open(spark, source_dir)
+    # A repeated zone record gives a trip several equal rows; the lines of the zone file tell them apart.
+    zones = bronze_zones(landing.zone_lookup(spark, source_dir), src.as_of, keep=("line_number",))
+    rows = silver_with_ids(src.bronze, zones, src.as_of, keep_zone=("line_number",))
+    identity = ["id", "pickup_line_number", "dropoff_line_number"]
+    return stratified_sample(rows, "pickup_borough", 0.01, identity=identity).select(*SILVER_COLUMNS)
 
 
 def trip_duration_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:

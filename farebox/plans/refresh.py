@@ -1,7 +1,7 @@
 """Layer builds that write tables: bronze, silver, gold, validation, export, full refresh.
 
 Tables are path-addressed under one root: <root>/bronze, <root>/silver,
-<root>/gold.  Each layer reads the stored previous layer, so silver is
+<root>/gold, in the format that the caller names.  Each layer reads the stored previous layer, so silver is
 computed once and the reports scan its Parquet files with column pruning.
 One as-of instant stamps every lineage column of a run.
 """
@@ -24,12 +24,13 @@ from farebox.schemas import (
     GOLD_TABLES,
     SILVER_TRIPS,
 )
-from farebox.sources.layers import layer_path, publish_alias, read_layer, write_layer
+from farebox.sources.layers import publish_alias, read_layer, write_layer
 from farebox.sources.zones import bronze_zones
 
 BRONZE = "bronze"
 SILVER = "silver"
 GOLD = "gold"
+VALIDATION = "validation"
 
 # Validation SQL over the registered views.
 ROWS_BY_SOURCE_SQL = """
@@ -59,26 +60,26 @@ def run_together(*tasks):
         return [f.result() for f in futures]
 
 
-def bronze_ingest(staged: DataFrame, zone_lines: DataFrame, root: str, as_of: datetime) -> DataFrame:
+def bronze_ingest(staged: DataFrame, zone_lines: DataFrame, root: str, as_of: datetime, fmt: str = "parquet") -> DataFrame:
     """Snapshot staged trips and the zone file into bronze, plus alias copies; returns bronze trips."""
     spark = staged.sparkSession
     run_together(
-        lambda: write_layer(bronze_trips(staged, as_of), root, BRONZE, BRONZE_TRIPS),
-        lambda: write_layer(bronze_zones(zone_lines, as_of), root, BRONZE, BRONZE_ZONES),
+        lambda: write_layer(bronze_trips(staged, as_of), root, BRONZE, BRONZE_TRIPS, fmt),
+        lambda: write_layer(bronze_zones(zone_lines, as_of), root, BRONZE, BRONZE_ZONES, fmt),
     )
     run_together(
-        lambda: publish_alias(spark, root, BRONZE, BRONZE_TRIPS, BRONZE_TRIPS_ALIAS),
-        lambda: publish_alias(spark, root, BRONZE, BRONZE_ZONES, BRONZE_ZONES_ALIAS),
+        lambda: publish_alias(spark, root, BRONZE, BRONZE_TRIPS, BRONZE_TRIPS_ALIAS, fmt),
+        lambda: publish_alias(spark, root, BRONZE, BRONZE_ZONES, BRONZE_ZONES_ALIAS, fmt),
     )
-    return read_layer(spark, root, BRONZE, BRONZE_TRIPS)
+    return read_layer(spark, root, BRONZE, BRONZE_TRIPS, fmt)
 
 
-def silver_build(spark: SparkSession, root: str, as_of: datetime) -> DataFrame:
+def silver_build(spark: SparkSession, root: str, as_of: datetime, fmt: str = "parquet") -> DataFrame:
     """Build trips_enriched from the stored bronze tables; returns the stored silver table."""
-    bronze = read_layer(spark, root, BRONZE, BRONZE_TRIPS)
-    zones = read_layer(spark, root, BRONZE, BRONZE_ZONES)
-    write_layer(trips_enriched(bronze, zones, as_of), root, SILVER, SILVER_TRIPS)
-    return read_layer(spark, root, SILVER, SILVER_TRIPS)
+    bronze = read_layer(spark, root, BRONZE, BRONZE_TRIPS, fmt)
+    zones = read_layer(spark, root, BRONZE, BRONZE_ZONES, fmt)
+    write_layer(trips_enriched(bronze, zones, as_of), root, SILVER, SILVER_TRIPS, fmt)
+    return read_layer(spark, root, SILVER, SILVER_TRIPS, fmt)
 
 
 def gold_reports(bronze: DataFrame, silver: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
@@ -94,26 +95,26 @@ def gold_reports(bronze: DataFrame, silver: DataFrame, as_of: datetime) -> dict[
     }
 
 
-def stored_counts(spark: SparkSession, root: str, tables: list[tuple[str, str]]) -> DataFrame:
+def stored_counts(spark: SparkSession, root: str, tables: list[tuple[str, str]], fmt: str = "parquet") -> DataFrame:
     """(table_name, row_count, column_count) of stored layer tables, from their files."""
 
     def profile(layer: str, name: str) -> tuple[str, int, int]:
-        df = read_layer(spark, root, layer, name)
+        df = read_layer(spark, root, layer, name, fmt)
         return name, df.count(), len(df.columns)
 
     rows = run_together(*[lambda layer=layer, name=name: profile(layer, name) for layer, name in tables])
     return spark.createDataFrame(rows, "table_name string, row_count bigint, column_count int")
 
 
-def gold_build(spark: SparkSession, root: str, as_of: datetime) -> DataFrame:
+def gold_build(spark: SparkSession, root: str, as_of: datetime, fmt: str = "parquet") -> DataFrame:
     """Write the six gold tables from stored bronze and silver; one row per table with its row count."""
-    bronze = read_layer(spark, root, BRONZE, BRONZE_TRIPS)
-    silver = read_layer(spark, root, SILVER, SILVER_TRIPS)
+    bronze = read_layer(spark, root, BRONZE, BRONZE_TRIPS, fmt)
+    silver = read_layer(spark, root, SILVER, SILVER_TRIPS, fmt)
     reports_by_name = gold_reports(bronze, silver, as_of)
     # The six reports are independent jobs over the stored silver table; submitting them
     # together lets the scheduler fill executors that one small report leaves idle.
-    run_together(*[lambda df=df, name=name: write_layer(df, root, GOLD, name) for name, df in reports_by_name.items()])
-    counts = stored_counts(spark, root, [(GOLD, n) for n in GOLD_TABLES])
+    run_together(*[lambda df=df, name=name: write_layer(df, root, GOLD, name, fmt) for name, df in reports_by_name.items()])
+    counts = stored_counts(spark, root, [(GOLD, n) for n in GOLD_TABLES], fmt)
     return counts.select("table_name", "row_count")
 
 
@@ -135,28 +136,37 @@ class ValidationReport:
     previews: dict[str, DataFrame] = field(default_factory=dict)
 
 
-def validation_report(spark: SparkSession, root: str, preview_rows: int = 10) -> ValidationReport:
-    """Register bronze_trips, bronze_zones and silver_trips and profile every layer table."""
-    read_layer(spark, root, BRONZE, BRONZE_TRIPS).createOrReplaceTempView("bronze_trips")
-    read_layer(spark, root, BRONZE, BRONZE_ZONES).createOrReplaceTempView("bronze_zones")
-    read_layer(spark, root, SILVER, SILVER_TRIPS).createOrReplaceTempView("silver_trips")
-    previews = {name: read_layer(spark, root, layer, name).limit(preview_rows) for layer, name in LAYER_TABLES}
+def validation_report(spark: SparkSession, root: str, preview_rows: int = 10, fmt: str = "parquet") -> ValidationReport:
+    """Register bronze_trips, bronze_zones and silver_trips, profile every layer table and store the other results.
+
+    The two SQL checks and the first rows of each table go to <root>/validation.
+    """
+    read_layer(spark, root, BRONZE, BRONZE_TRIPS, fmt).createOrReplaceTempView("bronze_trips")
+    read_layer(spark, root, BRONZE, BRONZE_ZONES, fmt).createOrReplaceTempView("bronze_zones")
+    read_layer(spark, root, SILVER, SILVER_TRIPS, fmt).createOrReplaceTempView("silver_trips")
+    results = {
+        "rows_by_source": spark.sql(ROWS_BY_SOURCE_SQL),
+        "revenue_by_borough": spark.sql(REVENUE_BY_BOROUGH_SQL),
+        **{f"preview_{name}": read_layer(spark, root, layer, name, fmt).limit(preview_rows) for layer, name in LAYER_TABLES},
+    }
+    run_together(*[lambda df=df, name=name: write_layer(df, root, VALIDATION, name, fmt) for name, df in results.items()])
+    kept = {name: read_layer(spark, root, VALIDATION, name, fmt) for name in results}
     return ValidationReport(
-        profile=stored_counts(spark, root, LAYER_TABLES),
-        rows_by_source=spark.sql(ROWS_BY_SOURCE_SQL),
-        revenue_by_borough=spark.sql(REVENUE_BY_BOROUGH_SQL),
-        previews=previews,
+        profile=stored_counts(spark, root, LAYER_TABLES, fmt),
+        rows_by_source=kept["rows_by_source"],
+        revenue_by_borough=kept["revenue_by_borough"],
+        previews={name: kept[f"preview_{name}"] for _, name in LAYER_TABLES},
     )
 
 
-def export_gold_csv(spark: SparkSession, root: str, export_dir: str) -> DataFrame:
+def export_gold_csv(spark: SparkSession, root: str, export_dir: str, fmt: str = "parquet") -> DataFrame:
     """Write each gold table as one headered CSV file in <export_dir>/<table>, in report order.
 
     Gold tables are small report tables, so one writer task per table is enough.
     """
     rows = []
     for name in GOLD_TABLES:
-        table = read_layer(spark, root, GOLD, name)
+        table = read_layer(spark, root, GOLD, name, fmt)
         target = f"{export_dir.rstrip('/')}/{name}"
         (
             table.repartition(1)
@@ -180,22 +190,19 @@ def full_refresh(
     root: str,
     as_of: datetime,
     export_dir: str | None = None,
+    fmt: str = "parquet",
 ) -> ValidationReport:
     """bronze -> silver -> gold -> validation with one as-of time; the first failing step stops the run."""
     spark = staged.sparkSession
-    bronze_ingest(staged, zone_lines, root, as_of)
-    silver_build(spark, root, as_of)
-    gold_build(spark, root, as_of)
-    report = validation_report(spark, root)
+    bronze_ingest(staged, zone_lines, root, as_of, fmt)
+    silver_build(spark, root, as_of, fmt)
+    gold_build(spark, root, as_of, fmt)
+    report = validation_report(spark, root, fmt=fmt)
     if export_dir:
-        export_gold_csv(spark, root, export_dir)
+        export_gold_csv(spark, root, export_dir, fmt)
     return report
 
 
-def layer_table_path(root: str, layer: str, table: str) -> str:
-    return layer_path(root, layer, table)
-
-
 __all__ = [
     "ValidationReport",
     "bronze_ingest",
@@ -203,21 +210,20 @@ __all__ = [
     "full_refresh",
     "gold_build",
     "gold_reports",
-    "layer_table_path",
     "silver_build",
     "validation_report",
 ]
 
 
-def gold_consistency_checks(spark: SparkSession, root: str) -> DataFrame:
+def gold_consistency_checks(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     """Named pass/fail checks that stored gold tables agree with silver and the staged trips."""
     from pyspark.sql import functions as F
 
-    silver_rows = read_layer(spark, root, SILVER, SILVER_TRIPS).agg(F.count(F.lit(1)).alias("v"))
-    raw_rows = read_layer(spark, root, BRONZE, BRONZE_TRIPS).agg(F.count(F.lit(1)).alias("v"))
+    silver_rows = read_layer(spark, root, SILVER, SILVER_TRIPS, fmt).agg(F.count(F.lit(1)).alias("v"))
+    raw_rows = read_layer(spark, root, BRONZE, BRONZE_TRIPS, fmt).agg(F.count(F.lit(1)).alias("v"))
 
     def gold(name: str) -> DataFrame:
-        return read_layer(spark, root, GOLD, name)
+        return read_layer(spark, root, GOLD, name, fmt)
 
     def check(name: str, expected: DataFrame, actual: DataFrame) -> DataFrame:
         both = expected.select(F.col("v").alias("expected")).crossJoin(actual.select(F.col("v").alias("actual")))

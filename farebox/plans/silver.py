@@ -12,7 +12,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from farebox.operators.enrich import ENRICHED_COLUMNS, known_zone_trips
+from farebox.operators.enrich import ENRICHED_COLUMNS, ROLES, known_zone_trips
 from farebox.operators.lineage import ingest_lineage, processing_lineage
 from farebox.operators.quality import (
     DERIVED_COLUMNS,
@@ -39,14 +39,17 @@ def bronze_trips(staged: DataFrame, as_of: datetime) -> DataFrame:
     return ingest_lineage(staged.select(*STAGED_TRIP_COLUMNS), TRIP_SOURCE_SYSTEM, as_of)
 
 
-def silver_with_ids(bronze: DataFrame, zones: DataFrame, as_of: datetime, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Silver rows with the staging id in front (and any bronze columns named in keep)."""
+def silver_with_ids(
+    bronze: DataFrame, zones: DataFrame, as_of: datetime, keep: tuple[str, ...] = (), keep_zone: tuple[str, ...] = ()
+) -> DataFrame:
+    """Silver rows with the staging id in front, and any bronze and zone columns named in keep and keep_zone."""
     typed = typed_trips(bronze, keep)
     survivors = dedup_trips(required_fields(typed))
     valid = valid_trips(with_derived_fields(survivors))
     stamped = processing_lineage(valid, as_of, SILVER_LAYER)
-    enriched = known_zone_trips(stamped, zones)
-    return enriched.select("id", *SILVER_COLUMNS, *keep)
+    enriched = known_zone_trips(stamped, zones, keep_zone)
+    zone_columns = [f"{role}_{c}" for role in ROLES for c in keep_zone]
+    return enriched.select("id", *SILVER_COLUMNS, *keep, *zone_columns)
 
 
 def trips_enriched(bronze: DataFrame, zones: DataFrame, as_of: datetime) -> DataFrame:

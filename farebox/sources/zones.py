@@ -45,11 +45,12 @@ def _file_order():
     return Window.orderBy("_row")
 
 
-def bronze_zones(zone_lines: DataFrame, as_of: datetime) -> DataFrame:
+def bronze_zones(zone_lines: DataFrame, as_of: datetime, keep: tuple[str, ...] = ()) -> DataFrame:
     """Zones with an integer id (null when the text is not one), empty attributes as null, lineage."""
     zones = zone_lines.select(
         zone_id(F.col("location_id")).alias("location_id"),
         *[blank_to_null(F.col(a)).alias(a) for a in ZONE_ATTRIBUTES],
+        *keep,
     )
     return ingest_lineage(zones, ZONE_SOURCE_SYSTEM, as_of)
 
