@@ -17,6 +17,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -40,6 +41,8 @@ SAMPLE_DOCUMENTS = 1_500
 # Counts are gathered over stretches of this length; scores over whole texts.
 STRETCH = 512
 COUNTED_AT_ONCE = 400_000
+# Stretches whose states are held in memory together.
+STRETCHES_AT_ONCE = 512
 
 TO_LOWER = str.maketrans(UPPER + "\t\n\v\f\r", LOWER + "     ")
 
@@ -213,6 +216,16 @@ def expected_counts(model: Model, sequences: list[np.ndarray]) -> tuple[np.ndarr
     return seen[: alive[0]].sum(axis=0), moves * model.move, emissions
 
 
+def summed_counts(model: Model, data: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Baum-Welch counts of whole documents, worked out for a bounded number of stretches at a time."""
+    sums = np.zeros(STATES), np.zeros_like(model.move), np.zeros_like(model.emit)
+    found = stretches(data)
+    while some := list(islice(found, STRETCHES_AT_ONCE)):
+        for total, part in zip(sums, expected_counts(model, some)):
+            total += part
+    return sums
+
+
 def updated(start: np.ndarray, moves: np.ndarray, emissions: np.ndarray) -> Model:
     """Probabilities from counts; every class keeps a little of its overall share in every state."""
     overall = emissions.sum(axis=1) + SMOOTHING
@@ -220,20 +233,19 @@ def updated(start: np.ndarray, moves: np.ndarray, emissions: np.ndarray) -> Mode
     return Model((start + 1) / (start + 1).sum(), (moves + 1) / (moves + 1).sum(axis=1, keepdims=True), emissions / emissions.sum(axis=0))
 
 
-def stretches(batch: pd.Series) -> list[np.ndarray]:
+def stretches(batch: pd.Series) -> Iterator[np.ndarray]:
     whole = (np.frombuffer(data, np.uint16) for data in batch)
-    return [s[at : at + STRETCH] for s in whole for at in range(0, len(s), STRETCH)]
+    return (s[at : at + STRETCH] for s in whole for at in range(0, len(s), STRETCH))
 
 
 def first_model(sample: pd.Series, classes: int) -> Model:
     """Start from states that each lean to a random part of the classes and tend to stay, trained on the sample."""
     random = np.random.default_rng(11)
-    sequences = stretches(sample)
-    counts = np.bincount(np.concatenate(sequences), minlength=classes) if sequences else np.ones(classes)
+    counts = np.bincount(np.frombuffer(b"".join(sample), np.uint16), minlength=classes) if len(sample) else np.ones(classes)
     lean = counts[:, None] * random.gamma(1.0, size=(classes, STATES))
     model = updated(np.ones(STATES), 100 * np.eye(STATES) + 1, lean)
-    for _ in range(SAMPLE_PASSES if sequences else 0):
-        model = updated(*expected_counts(model, sequences))
+    for _ in range(SAMPLE_PASSES if len(sample) else 0):
+        model = updated(*summed_counts(model, sample))
     return model
 
 
@@ -246,7 +258,7 @@ def gathered(model: Model, training: DataFrame) -> Model:
         sums = np.zeros((size, STATES))
         for batch in batches:
             if len(batch):
-                start, moves, emissions = expected_counts(shared.value, stretches(batch["classes"]))
+                start, moves, emissions = summed_counts(shared.value, batch["classes"])
                 sums += np.concatenate([start[None], moves, emissions])
         rows = np.flatnonzero(sums.any(axis=1))
         yield pd.DataFrame({"row": rows} | {f"s{k}": sums[rows, k] for k in range(STATES)})
