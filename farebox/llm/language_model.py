@@ -17,7 +17,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import islice, repeat
 
 import numpy as np
 import pandas as pd
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from farebox.llm.common import LOWER, UPPER, stored
 
 SMOOTHING = 0.1
-END = " "  # no word holds a blank
+END = b" "  # no word holds a blank
 STATES = 8
 # Words whose counts travel to the tasks, and those of them that are classes of their own.
 KNOWN_WORDS = 100_000
@@ -44,18 +44,19 @@ COUNTED_AT_ONCE = 400_000
 # Stretches whose states are held in memory together.
 STRETCHES_AT_ONCE = 512
 
-TO_LOWER = str.maketrans(UPPER + "\t\n\v\f\r", LOWER + "     ")
+TO_LOWER = bytes.maketrans(UPPER.encode(), LOWER.encode())
 
 
-def words_with_end(text: str | None) -> list[str]:
-    return [w for w in (text or "").translate(TO_LOWER).split(" ") if w] + [END]
+def words_with_end(text: bytes | None) -> list[bytes]:
+    """Words of a UTF-8 text; bytes split at the six ASCII blanks alone."""
+    return [*(text or b"").translate(TO_LOWER).split(), END]
 
 
 def training_counts(training: DataFrame) -> DataFrame:
     """Word and how often it occurs; each task sums up before anything is shuffled."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: Counter[str] = Counter()
+        seen: Counter[bytes] = Counter()
         for batch in batches:
             for text in batch["text"]:
                 seen.update(words_with_end(text))
@@ -64,14 +65,15 @@ def training_counts(training: DataFrame) -> DataFrame:
                     seen.clear()
         yield pd.DataFrame({"word": list(seen), "n": list(seen.values())}, columns=["word", "n"]).astype({"n": "int64"})
 
-    return training.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    parts = training.select(F.col("text").cast("binary").alias("text")).mapInPandas(count, "word binary, n long")
+    return parts.groupBy(F.col("word").cast("string").alias("word")).agg(F.sum("n").alias("n"))
 
 
 @dataclass
 class Vocabulary:
     """Frequent words with their counts, and the weight of each ending's words."""
 
-    words: list[str]
+    words: list[bytes]
     counts: np.ndarray
     tokens: int
     distinct: int
@@ -82,8 +84,10 @@ class Vocabulary:
         return min(OWN_CLASSES, len(self.words)) + ENDINGS
 
 
-def ending_of(word: str) -> int:
-    return zlib.crc32(word[-ENDING_LETTERS:].encode("utf-8", "surrogatepass")) % ENDINGS
+def ending_of(word: bytes) -> int:
+    if not word.isascii():  # a letter has four bytes at most; one that the cut splits is left out
+        word = word[-4 * ENDING_LETTERS :].decode("utf-8", "ignore")[-ENDING_LETTERS:].encode()
+    return zlib.crc32(word[-ENDING_LETTERS:] if word.isascii() else word) % ENDINGS
 
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
@@ -99,21 +103,19 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
         least = row["n"]
     frequent = counts.where(F.col("n") >= least).collect() if least is not None else []
     frequent.sort(key=lambda r: (-r["n"], r["word"]))
-    words = [r["word"] for r in frequent]
-    own = set(words[:OWN_CLASSES])
+    words = [r["word"].encode() for r in frequent]
     ending = F.pmod(F.crc32(F.right("word", F.lit(ENDING_LETTERS)).cast("binary")), F.lit(ENDINGS)).alias("ending")
     weights = np.full(ENDINGS, SMOOTHING)  # each ending has room for a word not seen in training
     for e, weight in counts.select(ending, "n").groupBy("ending").agg(F.sum(F.col("n") + SMOOTHING)).collect():
         weights[e] += weight
-    for r in frequent[:OWN_CLASSES]:
-        weights[ending_of(r["word"])] -= r["n"] + SMOOTHING
-    assert len(own) <= OWN_CLASSES
+    for word, r in zip(words[:OWN_CLASSES], frequent):
+        weights[ending_of(word)] -= r["n"] + SMOOTHING
     return Vocabulary(words, np.array([r["n"] for r in frequent], float), int(tokens or 0), int(distinct or 0), np.maximum(weights, SMOOTHING))
 
 
 ENCODED = (
     "doc_id long, held_out boolean, n_tokens long, n_frequent long, log_counts double, log_shared double, "
-    "classes binary, rare array<string>"
+    "classes binary, rare array<binary>"
 )
 
 
@@ -132,7 +134,7 @@ def encode_documents(docs: DataFrame, known: Vocabulary) -> DataFrame:
             rows = []
             for doc_id, held_out, text in zip(batch["doc_id"], batch["held_out"], batch["text"]):
                 words = words_with_end(text)
-                at = np.fromiter((number.get(w, -1) for w in words), np.int64, len(words))
+                at = np.fromiter(map(number.get, words, repeat(-1)), np.int64, len(words))
                 found = at >= 0
                 rare = [words[k] for k in np.flatnonzero(~found)]
                 own_class = np.empty(len(words), np.uint16)
@@ -148,7 +150,7 @@ def encode_documents(docs: DataFrame, known: Vocabulary) -> DataFrame:
                 )  # what a grouped word adds besides its class: its count over the weight of its ending
             yield pd.DataFrame(rows, columns=["doc_id", "held_out", "n_tokens", "n_frequent", "log_counts", "log_shared", "classes", "rare"])
 
-    return docs.select("doc_id", "held_out", "text").mapInPandas(encode, ENCODED)
+    return docs.select("doc_id", "held_out", F.col("text").cast("binary").alias("text")).mapInPandas(encode, ENCODED)
 
 
 @dataclass
@@ -292,6 +294,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     rare = (
         encoded.select("row", F.explode("rare").alias("word"))
+        .withColumn("word", F.col("word").cast("string"))
         .join(counts, "word", "left")
         .groupBy("row")
         .agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("log_rare"), F.count("n").alias("n_rare"))
