@@ -7,6 +7,9 @@ very often makes no hot key; zone ids are looked up in a small broadcast set.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +23,7 @@ from farebox.schemas import (
     DUPLICATE_COMPARED,
     DUPLICATE_KEY,
     REMOVAL_REASONS,
+    TOTAL_PARTS,
     TripRules,
 )
 
@@ -229,3 +233,17 @@ def implausible_speed_trips(valid: DataFrame, max_mph: float = 80.0) -> DataFram
     return valid.select(
         "id", "pickup_at", "trip_distance", "trip_duration_minutes", speed.alias("speed_mph")
     ).where(F.col("speed_mph") > max_mph)
+
+
+def total_amount_mismatches(staged: DataFrame) -> DataFrame:
+    """Staged trips whose total differs from the sum of its parts, and how many parts are missing."""
+    parts = [F.coalesce(c, F.lit(0)) for c in TOTAL_PARTS]
+    missing = [F.col(c).isNull().cast("int") for c in TOTAL_PARTS]
+    total = reduce(add, parts).cast("decimal(14,2)")
+    return staged.select(
+        "id",
+        "total_amount",
+        total.alias("parts_total"),
+        (F.col("total_amount") - total).cast("decimal(14,2)").alias("difference"),
+        reduce(add, missing).alias("missing_parts"),
+    ).where("difference <> 0")

@@ -645,3 +645,27 @@ def implausible_speed_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     bronze = TripSources.open(spark, source_dir).bronze
     survivors = quality.dedup_trips(quality.required_fields(quality.typed_trips(bronze)))
     return fast_trips(quality.valid_trips(quality.with_derived_fields(survivors)))
+
+
+def total_amount_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged trips whose total is not the sum of its parts, for every revenue report adds up that total."""
+    from farebox.operators.diagnostics import total_amount_mismatches as mismatches
+
+    return mismatches(TripSources.open(spark, source_dir).staged)
+
+
+def trips_in_progress(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips under way per pickup borough and hour, and at its peak, to size the fleet."""
+    from farebox.operators.fleet import trips_in_progress as under_way
+
+    return under_way(TripSources.open(spark, source_dir).silver)
+
+
+def refund_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refunds of the following year's trips with the charges they reverse, and which of those silver still counts."""
+    from farebox.operators.refunds import refund_reconciliation as reconciled
+
+    sources = TripSources.open(spark, source_dir)
+    staged = landing.read_table(spark, source_dir, "next_year_trips")
+    silver = silver_with_ids(bronze_trips(staged, sources.as_of), sources.zones, sources.as_of)
+    return reconciled(staged, silver.select("id"))

@@ -419,3 +419,48 @@ ZONE_ENRICHMENT_SQL = SILVER_CTE + """
 SELECT id, pickup_borough, pickup_zone, pickup_service_zone, dropoff_borough, dropoff_zone, dropoff_service_zone
 FROM silver
 """
+
+TOTAL_AMOUNT_MISMATCHES_SQL = """
+WITH parts AS (
+  SELECT id, total_amount,
+         coalesce(fare_amount, 0) + coalesce(extra, 0) + coalesce(mta_tax, 0) + coalesce(tip_amount, 0)
+         + coalesce(tolls_amount, 0) + coalesce(improvement_surcharge, 0) + coalesce(congestion_surcharge, 0)
+         + coalesce(airport_fee, 0) AS parts_total,
+         8 - len(list_filter([fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge,
+                              congestion_surcharge, airport_fee], lambda x: x IS NOT NULL)) AS missing_parts
+  FROM trip_records)
+SELECT id, total_amount, parts_total, total_amount - parts_total AS difference, missing_parts
+FROM parts WHERE total_amount <> parts_total
+"""
+
+TRIPS_IN_PROGRESS_SQL = SILVER_CTE + """
+, hours AS (
+  SELECT pickup_borough, pickup_at, dropoff_at,
+         unnest(generate_series(date_trunc('hour', pickup_at), dropoff_at - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)) AS hour_start
+  FROM silver),
+moments AS (SELECT DISTINCT pickup_borough, hour_start, greatest(pickup_at, hour_start) AS moment FROM hours),
+under_way AS (
+  SELECT m.pickup_borough, m.hour_start, m.moment, count(*) AS trips
+  FROM moments m JOIN hours h ON h.pickup_borough = m.pickup_borough AND h.hour_start = m.hour_start
+   AND h.pickup_at <= m.moment AND h.dropoff_at > m.moment
+  GROUP BY ALL),
+peaks AS (SELECT pickup_borough, hour_start, max(trips) AS peak_trips FROM under_way GROUP BY ALL),
+touched AS (SELECT pickup_borough, hour_start, count(*) AS trips_under_way FROM hours GROUP BY ALL)
+SELECT pickup_borough, hour_start, trips_under_way, peak_trips FROM touched JOIN peaks USING (pickup_borough, hour_start)
+"""
+
+REFUND_RECONCILIATION_SQL = SILVER_CTE.replace("trip_records", "next_year_trips") + """
+, reversals AS (
+  SELECT *, row_number() OVER (PARTITION BY vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid,
+                                            dolocationid, total_amount ORDER BY id) AS k
+  FROM next_year_trips)
+SELECT r.id AS refund_id, r.total_amount, c.id AS charge_id, coalesce(c.id IN (SELECT id FROM silver), false) AS still_counted
+FROM reversals r LEFT JOIN reversals c
+  ON c.total_amount > 0 AND c.total_amount = -r.total_amount AND c.k = r.k
+ AND c.vendorid IS NOT DISTINCT FROM r.vendorid
+ AND c.tpep_pickup_datetime IS NOT DISTINCT FROM r.tpep_pickup_datetime
+ AND c.tpep_dropoff_datetime IS NOT DISTINCT FROM r.tpep_dropoff_datetime
+ AND c.pulocationid IS NOT DISTINCT FROM r.pulocationid
+ AND c.dolocationid IS NOT DISTINCT FROM r.dolocationid
+WHERE r.total_amount < 0
+"""

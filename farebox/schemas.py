@@ -171,3 +171,15 @@ REMOVAL_REASONS: tuple[str, ...] = (
 # The calendar range the trip data set covers (inclusive, wall clock).
 COVERED_START = "2023-01-01 00:00:00"
 COVERED_END = "2023-12-31 23:59:59"
+
+# The amounts that make up total_amount.
+TOTAL_PARTS = (
+    "fare_amount",
+    "extra",
+    "mta_tax",
+    "tip_amount",
+    "tolls_amount",
+    "improvement_surcharge",
+    "congestion_surcharge",
+    "airport_fee",
+)

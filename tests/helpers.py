@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("trip_records", "trip_file_lines", "zone_lookup", "load_audit")
+TABLES = ("trip_records", "next_year_trips", "trip_file_lines", "zone_lookup", "load_audit")
 CLOCK_COLUMNS = {"processed_at", "ingested_at", "bronze_ingested_at"}
 
 

@@ -44,6 +44,9 @@ CASES = {
     "implausible_speed_trips": (jobs.implausible_speed_trips, ref.IMPLAUSIBLE_SPEED_TRIPS_SQL),
     "trip_file_schema_check": (jobs.trip_file_schema_check, ref.TRIP_FILE_SCHEMA_CHECK_SQL),
     "trip_derived_fields": (jobs.trip_derived_fields, ref.TRIP_DERIVED_FIELDS_SQL),
+    "total_amount_mismatches": (jobs.total_amount_mismatches, ref.TOTAL_AMOUNT_MISMATCHES_SQL),
+    "trips_in_progress": (jobs.trips_in_progress, ref.TRIPS_IN_PROGRESS_SQL),
+    "refund_reconciliation": (jobs.refund_reconciliation, ref.REFUND_RECONCILIATION_SQL),
     "zone_enrichment": (jobs.zone_enrichment, ref.ZONE_ENRICHMENT_SQL),
 }
 
