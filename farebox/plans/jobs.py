@@ -617,14 +617,14 @@ def streaming_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     from farebox.streaming.trips import read_silver
 
     handler = _silver_stream_run(spark, source_dir, hourly=False)
-    return read_silver(spark, handler.silver_path)
+    return read_silver(spark, handler.silver_path, handler.silver_schema)
 
 
 def streaming_hourly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     from farebox.streaming.trips import hourly_totals
 
     handler = _silver_stream_run(spark, source_dir, hourly=True)
-    return hourly_totals(spark, handler.hourly_path)
+    return hourly_totals(spark, handler.hourly_path, schema=handler.hourly_schema)
 
 
 def gold_consistency_checks(spark: SparkSession, source_dir: str) -> DataFrame:
