@@ -10,6 +10,9 @@ front extends it to the left.
 A match is followed for WINDOW words at most, since the next kept suffix takes
 over there.  What is sorted is thus of limited size per suffix, and a passage
 that very many documents share spreads over tasks like any other rows.
+
+Which document keeps a passage is then settled for each run of words of the
+least length by itself, among the documents that hold all of it.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.common import stored
-from farebox.llm.shingles import runs_of, texts_as_word_hashes
+from farebox.llm.shingles import BASE, BASE_INVERSE, mixed, powers, runs_of, texts_as_word_hashes
 
 LEAST_WORDS = 50
 GRAM = 16
@@ -146,52 +149,116 @@ def neighbour_matches(suffixes: DataFrame, context: str) -> DataFrame:
     return both.groupBy("doc_id", "at").agg(F.max("words").alias("words")).where("words >= 0")
 
 
+def joined_spans(spans: DataFrame) -> DataFrame:
+    """Overlapping spans (doc_id, start, end) of a document as one."""
+
+    def join_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        open_span: list | None = None
+        for batch in batches:
+            done = []
+            for doc_id, start, end in batch.itertuples(index=False):
+                if open_span and open_span[0] == doc_id and start <= open_span[2]:
+                    open_span[2] = max(open_span[2], end)
+                else:
+                    if open_span:
+                        done.append(open_span)
+                    open_span = [doc_id, start, end]
+            yield pd.DataFrame(done, columns=["doc_id", "start", "end"])
+        if open_span:
+            yield pd.DataFrame([open_span], columns=["doc_id", "start", "end"])
+
+    dealt = spans.select("doc_id", "start", "end").repartition("doc_id").sortWithinPartitions("doc_id", "start")
+    return dealt.mapInPandas(join_up, "doc_id long, start int, end int")
+
+
+def long_runs(words: np.ndarray, width: int) -> np.ndarray:
+    """A hash for each run of `width` words, as a difference of running sums."""
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * powers(BASE, len(words)), out=sums[1:])
+    return mixed((sums[width:] - sums[:-width]) * powers(BASE_INVERSE, len(sums) - width))
+
+
+def runs_inside(docs: DataFrame, spans: DataFrame, width: int) -> DataFrame:
+    """run (a hash), doc_id and position of every run of `width` words inside the spans."""
+    wanted = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    joined = docs.select("doc_id", "text").join(wanted, "doc_id").select("doc_id", "text", "spans.start", "spans.end")
+    schema = pa.schema([("run", pa.int64()), ("doc_id", pa.int64()), ("at", pa.int32())])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, texts, starts, ends = (batch.column(k).to_pylist() for k in range(4))
+            for doc_id, words, first, last in zip(ids, texts_as_word_hashes(texts), starts, ends):
+                runs = np.concatenate([long_runs(words[start:end], width) for start, end in zip(first, last)]).view(np.int64)
+                places = np.concatenate([np.arange(start, end - width + 1, dtype=np.int32) for start, end in zip(first, last)])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (runs, np.full(len(runs), doc_id), places)], schema=schema)
+
+    return joined.mapInArrow(cut, "run long, doc_id long, at int")
+
+
+def stretches(runs: pd.DataFrame, width: int) -> pd.DataFrame:
+    """Neighbouring runs with the same first document as one passage; runs come sorted, documents whole.
+
+    Removed passages end where one that stays begins, and begin where it ends.
+    """
+    doc_id, at, first = (c.to_numpy() for _, c in runs.drop_duplicates(["doc_id", "at"]).items())
+    new = np.ones(len(at), bool)
+    new[1:] = (doc_id[1:] != doc_id[:-1]) | (at[1:] != at[:-1] + 1) | (first[1:] != first[:-1])
+    begin = np.flatnonzero(new)
+    docs, firsts, start = doc_id[begin], first[begin], at[begin].astype(np.int64)
+    end = at[np.append(begin[1:], len(at)) - 1].astype(np.int64) + width
+    stays, k = firsts == docs, np.arange(len(begin))
+    before = np.maximum.accumulate(np.where(stays, k, 0))
+    after = np.minimum.accumulate(np.where(stays, k, len(k) - 1)[::-1])[::-1]
+    beside = lambda other: ~stays & stays[other] & (docs[other] == docs)
+    cut_start = np.where(beside(before), np.maximum(start, end[before]), start)
+    cut_end = np.where(beside(after), np.minimum(end, start[after]), end)
+    found = pd.DataFrame({"doc_id": docs, "start": cut_start, "n_words": cut_end - cut_start, "first_doc_id": firsts, "removed": ~stays})
+    return found[found["n_words"] > 0]
+
+
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Passages of at least `least_words` words that occur elsewhere, too: one row per document and passage.
 
     Columns doc_id, start and n_words (in words), first_doc_id (the smallest
-    doc_id that shares part of it) and removed (false where the passage stays,
-    in that first document).  Words are compared with A-Z as a-z.  Null and
-    short texts have no passages; an empty table gives no rows; repeated rows
-    count as one document; columns other than doc_id and text are ignored.
+    doc_id that holds all of it) and removed (false where the passage stays, in
+    that first document).  Passages with different first documents may overlap,
+    but a removed one never takes words from one that stays: it is cut short
+    there, and may then have fewer than `least_words` words.  Taking out all
+    removed passages thus leaves every repeated run of `least_words` words
+    whole in its first document; in a later one it stays only where it lies
+    wholly under passages that stay there.
+
+    Words are compared with A-Z as a-z.  Null and short texts have no passages;
+    an empty table gives no rows; repeated rows count as one document; columns
+    other than doc_id and text are ignored.
     """
     suffixes = stored(suffix_table(docs), "suffixes")
-    grams = stored(
-        suffixes.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first_doc_id")).where("n > 1"), "grams"
-    )
-    repeated = stored(suffixes.join(grams, "gram").select("gram", "doc_id", "at", "first_doc_id"), "repeated")
+    grams = suffixes.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
+    repeated = stored(suffixes.join(stored(grams, "grams"), "gram").select("gram", "doc_id", "at"), "repeated")
     context = stored(with_context(docs, repeated), "context")
     behind = neighbour_matches(context, "behind").withColumnRenamed("words", "behind")
     before = neighbour_matches(context, "before").withColumnRenamed("words", "before")
-    spans = (
-        behind.join(before, ["doc_id", "at"])
-        .join(repeated.groupBy("doc_id", "at").agg(F.min("first_doc_id").alias("first_doc_id")), ["doc_id", "at"])
-        .select("doc_id", (F.col("at") - F.col("before")).alias("start"), (F.col("at") + GRAM + F.col("behind")).alias("end"), "first_doc_id")
+    spans = behind.join(before, ["doc_id", "at"]).select(
+        "doc_id", (F.col("at") - F.col("before")).alias("start"), (F.col("at") + GRAM + F.col("behind")).alias("end")
     )
+    long_spans = joined_spans(spans).where(F.col("end") - F.col("start") >= least_words)
+    runs = stored(runs_inside(docs, long_spans, least_words), "runs")
+    ends = [F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"), F.min("at").alias("low"), F.max("at").alias("high")]
+    firsts = runs.groupBy("run").agg(*ends).where("first_doc_id < last_doc_id or low < high").select("run", "first_doc_id")
+    shared = runs.join(stored(firsts, "firsts"), "run").select("doc_id", "at", "first_doc_id")
 
-    def join_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Overlapping spans of a document become one passage; spans come sorted."""
-        open_span: list | None = None
+    def whole_documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[pd.DataFrame] = []  # rows of the last document so far, which may go on
         for batch in batches:
-            done = []
-            for doc_id, start, end, first in batch.itertuples(index=False):
-                if open_span and open_span[0] == doc_id and start <= open_span[2]:
-                    open_span[2], open_span[3] = max(open_span[2], end), min(open_span[3], first)
-                else:
-                    if open_span:
-                        done.append(open_span)
-                    open_span = [doc_id, start, end, first]
-            yield pd.DataFrame(done, columns=["doc_id", "start", "end", "first_doc_id"])
-        if open_span:
-            yield pd.DataFrame([open_span], columns=["doc_id", "start", "end", "first_doc_id"])
+            last = batch["doc_id"].searchsorted(batch["doc_id"].iloc[-1]) if len(batch) else 0
+            if last or (held and len(batch) and held[-1]["doc_id"].iloc[-1] != batch["doc_id"].iloc[-1]):
+                yield stretches(pd.concat([*held, batch.iloc[:last]]), least_words)
+                held = []
+            if len(batch):
+                held.append(batch.iloc[last:])
+        if held:
+            yield stretches(pd.concat(held), least_words)
 
-    passages = spans.repartition("doc_id").sortWithinPartitions("doc_id", "start").mapInPandas(
-        join_up, "doc_id long, start int, end int, first_doc_id long"
-    )
-    return passages.where(F.col("end") - F.col("start") >= least_words).select(
-        "doc_id",
-        F.col("start").cast("long").alias("start"),
-        (F.col("end") - F.col("start")).cast("long").alias("n_words"),
-        "first_doc_id",
-        (F.col("first_doc_id") < F.col("doc_id")).alias("removed"),
+    return shared.repartition("doc_id").sortWithinPartitions("doc_id", "at").mapInPandas(
+        whole_documents, "doc_id long, start long, n_words long, first_doc_id long, removed boolean"
     )

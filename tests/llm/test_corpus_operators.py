@@ -101,6 +101,24 @@ def test_repeated_passages_cover_all_repeats(docs, empty, texts):
     assert repeated_passages.repeated_passages(empty).count() == 0
 
 
+def test_every_repeated_run_stays_in_one_document(spark):
+    a, b, c = (prose(seed, 120).split() for seed in (21, 22, 23))
+    texts = {1: a, 2: a + b, 3: b, 4: c[:80], 5: c, 6: c[20:] + b[:60], 7: c, 8: a[:70] + c[30:]}
+    table = spark.createDataFrame([(k, " ".join(w)) for k, w in texts.items()] + [(3, " ".join(b))], "doc_id long, text string")
+    stays, left = Counter(), {k: list(w) for k, w in texts.items()}
+    for r in repeated_passages.repeated_passages(table).collect():
+        end = r.start + r.n_words
+        if r.removed:
+            left[r.doc_id][r.start : end] = [None] * r.n_words
+        else:
+            stays.update(tuple(texts[r.doc_id][i : i + 50]) for i in range(r.start, end - 49))
+    runs = Counter(tuple(w[i : i + 50]) for w in texts.values() for i in range(len(w) - 49))
+    repeated = {run for run, n in runs.items() if n > 1}
+    assert stays == Counter(repeated)
+    after = Counter(tuple(w[i : i + 50]) for w in left.values() for i in range(len(w) - 49))
+    assert {run: after[run] for run in repeated} == dict.fromkeys(repeated, 1)
+
+
 def test_packing_is_gapless_and_exact(docs, empty, texts):
     import os
 
