@@ -35,8 +35,6 @@ COMMON_WORDS = sorted(
     )
 )
 
-# Languages with a reference, by number of words; documents in others are held against the nearest one.
-REFERENCES = 64
 # Texts below these sizes are not judged by the shares of classes or of common words.
 LEAST_CHARS_FOR_CLASSES = 200
 LEAST_WORDS_FOR_COMMON = 100
@@ -95,15 +93,11 @@ def text_counts(docs: DataFrame) -> DataFrame:
     return docs.withColumn("common", F.concat(found, F.array(F.size("_words") - F.size("_common")))).drop("_words", "_common", *[f"_rest{k}" for k in range(len(CLASSES) + 1)])
 
 
-def language_references(counts: DataFrame) -> list:
-    """Shares of classes and common words over all texts of a language: at most REFERENCES rows of lang, classes, common."""
+def language_references(counts: DataFrame) -> DataFrame:
+    """Shares of classes and common words over all texts of each language: lang, classes, common."""
     sums = lambda name, n: F.array(*[F.sum(F.col(name)[k]).cast("double") for k in range(n)]).alias(name)
-    totals = (
-        counts.where("lang is not null and n_words > 0")
-        .groupBy("lang")
-        .agg(F.sum("n_words").alias("n"), sums("classes", len(CLASSES) + 1), sums("common", len(COMMON_WORDS) + 1))
-    )
-    return totals.orderBy(F.desc("n"), "lang").limit(REFERENCES).collect()
+    known = counts.where("lang is not null and n_words > 0")
+    return known.groupBy("lang").agg(sums("classes", len(CLASSES) + 1), sums("common", len(COMMON_WORDS) + 1))
 
 
 def js_distance(counts: Column, reference: Column) -> Column:
@@ -126,25 +120,26 @@ def judge_documents(docs: DataFrame) -> DataFrame:
 
     Null texts count as empty and fail, as does any text of fewer than
     LEAST_WORDS words.  Repeated rows are judged alike; an empty table gives no
-    rows.  Columns of `docs` keep their values, but for those named like an added one.
+    rows.  Documents without a language are held against the nearest reference
+    of all.  Columns of `docs` keep their values, but for those named like an added one.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     counts = stored(text_counts(docs.select(row, "text", "lang")).drop("text"), "counts")
-    references = language_references(counts)
-    distances = {"class_distance": F.lit(None).cast("double"), "word_distance": F.lit(None).cast("double")}
-    if references:
-        known = F.array(*[F.struct(*[F.lit(r[c]).alias(c) for c in ("lang", "classes", "common")]) for r in references])
-        own = F.filter(known, lambda r: r["lang"] == F.col("lang"))
-        against = F.when(F.size(own) > 0, own).otherwise(known)
-        nearest = lambda name: F.array_min(F.transform(against, lambda r: js_distance(F.col(name), r[name])))
-        chars = F.aggregate("classes", F.lit(0), lambda a, b: a + b)
-        distances = {
-            "class_distance": F.when(chars >= LEAST_CHARS_FOR_CLASSES, nearest("classes")),
-            "word_distance": F.when(F.col("n_words") >= LEAST_WORDS_FOR_COMMON, nearest("common")),
-        }
+    references = stored(language_references(counts), "references")
+    reference = F.struct("classes", "common")
+    own = references.select(F.col("lang").alias("_lang"), F.array(reference).alias("_own"))
+    every = references.agg(F.collect_list(reference).alias("_every"))  # one row
+    against = F.when(F.col("lang").isNull(), F.col("_every")).otherwise(F.col("_own"))
+    nearest = lambda name: F.array_min(F.transform(against, lambda r: js_distance(F.col(name), r[name])))
+    chars = F.aggregate("classes", F.lit(0), lambda a, b: a + b)
+    distances = {
+        "class_distance": F.when(chars >= LEAST_CHARS_FOR_CLASSES, nearest("classes")),
+        "word_distance": F.when(F.col("n_words") >= LEAST_WORDS_FOR_COMMON, nearest("common")),
+    }
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     far = (F.col("class_distance") > MOST_CLASS_DISTANCE) | (F.col("word_distance") > MOST_WORD_DISTANCE)
-    judged = counts.withColumns(distances | {"base_failed": failed}).withColumn(
+    compared = counts.join(own, F.col("lang") == F.col("_lang"), "left").crossJoin(F.broadcast(every))
+    judged = compared.withColumns(distances | {"base_failed": failed}).withColumn(
         "kept", ~F.col("base_failed") & ~F.coalesce(far, F.lit(False))
     )
     return judged.select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in ADDED], *ADDED)

@@ -209,6 +209,12 @@ def test_quality_counts_and_verdicts(docs, empty, texts):
     assert quality.quality_report(empty).count() == 0
 
 
+def test_every_language_has_its_own_reference(spark):
+    rows = [(k, prose(k, 300), f"l{k}") for k in range(70)] + [(70, " ".join(WORDS[:120]).upper().translate(str.maketrans("0123456789", "ABCDEFGHIJ")), "small")]
+    got = {r.doc_id: r for r in quality.quality_report(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert len(got) == 71 and all(r.kept and r.class_distance == pytest.approx(0, abs=1e-6) for r in got.values())
+
+
 def test_archives_round_trip(spark, scratch):
     pages = {1: None, 2: "", 3: "x\r\n\r\r\n" * 60_000 + "é" * 150_001, 4: "same", 5: "same", 6: "WARC/1.1\r\n\r\n", 7: "\r"}
     table = spark.createDataFrame([(k, "http://a/\r\n" if k % 2 else None, t) for k, t in pages.items()], "page_id long, url string, html string")
