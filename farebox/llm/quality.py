@@ -3,7 +3,8 @@
 Each text is read once and reduced to counts: characters by class, common
 words by word, repetitions.  Summed over all documents of a language, the
 same counts say what is usual there; a document's own shares are compared
-with them by Jensen-Shannon distance.  Short texts are not judged by
+with them by Jensen-Shannon distance.  How far a text may be from the usual
+common words follows from how far texts of its language are.  Short texts are not judged by
 distance, as their shares say little.
 """
 
@@ -39,7 +40,10 @@ COMMON_WORDS = sorted(
 LEAST_CHARS_FOR_CLASSES = 200
 LEAST_WORDS_FOR_COMMON = 100
 MOST_CLASS_DISTANCE = 0.33
-MOST_WORD_DISTANCE = 0.4
+# Distance of common words: the median of the language plus so many times its gap to the lower quartile, which junk
+# hardly moves.  Up to the least limit a text always passes, as in languages with few or very even texts.
+WORD_SPREADS = 5
+LEAST_WORD_LIMIT = 0.2
 
 
 def repeated_words(words: Column) -> Column:
@@ -112,6 +116,18 @@ def js_distance(counts: Column, reference: Column) -> Column:
     return bound(F.array(total(counts), total(reference)), distance)
 
 
+def word_limits(counts: DataFrame, references: DataFrame) -> DataFrame:
+    """Add `most`, the largest distance of common words that passes, to the references."""
+    usual = references.select(F.col("lang").alias("_lang"), F.col("common").alias("_common"))
+    long_texts = counts.where(F.col("n_words") >= LEAST_WORDS_FOR_COMMON).select("lang", "common")
+    # Rounded, so that a language has few different distances however many texts it has.
+    distance = F.round(js_distance(F.col("common"), F.col("_common")), 3)
+    spread = long_texts.join(usual, F.col("lang") == F.col("_lang")).groupBy("_lang").agg(F.percentile(distance, F.array(F.lit(0.25), F.lit(0.5))).alias("_at"))
+    low, middle = F.col("_at")[0], F.col("_at")[1]
+    most = F.greatest(F.lit(LEAST_WORD_LIMIT), middle + WORD_SPREADS * (middle - low))  # the least limit where there are no long texts
+    return references.join(spread, F.col("lang") == F.col("_lang"), "left").select("lang", "classes", "common", most.alias("most"))
+
+
 ADDED = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "class_distance", "word_distance", "kept"]
 
 
@@ -125,22 +141,24 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     counts = stored(text_counts(docs.select(row, "text", "lang")).drop("text"), "counts")
-    references = stored(language_references(counts), "references")
-    reference = F.struct("classes", "common")
+    references = stored(word_limits(counts, stored(language_references(counts), "references")), "limits")
+    reference = F.struct("classes", "common", "most")
     own = references.select(F.col("lang").alias("_lang"), F.array(reference).alias("_own"))
     every = references.agg(F.collect_list(reference).alias("_every"))  # one row
     against = F.when(F.col("lang").isNull(), F.col("_every")).otherwise(F.col("_own"))
-    nearest = lambda name: F.array_min(F.transform(against, lambda r: js_distance(F.col(name), r[name])))
+    nearest = lambda name: F.array_min(F.transform(against, lambda r: F.struct(js_distance(F.col(name), r[name]).alias("distance"), r["most"].alias("most"))))
     chars = F.aggregate("classes", F.lit(0), lambda a, b: a + b)
     distances = {
-        "class_distance": F.when(chars >= LEAST_CHARS_FOR_CLASSES, nearest("classes")),
-        "word_distance": F.when(F.col("n_words") >= LEAST_WORDS_FOR_COMMON, nearest("common")),
+        "class_distance": F.when(chars >= LEAST_CHARS_FOR_CLASSES, nearest("classes")["distance"]),
+        "_nearest": F.when(F.col("n_words") >= LEAST_WORDS_FOR_COMMON, nearest("common")),
     }
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    far = (F.col("class_distance") > MOST_CLASS_DISTANCE) | (F.col("word_distance") > MOST_WORD_DISTANCE)
+    far = (F.col("class_distance") > MOST_CLASS_DISTANCE) | (F.col("word_distance") > F.col("_nearest")["most"])
     compared = counts.join(own, F.col("lang") == F.col("_lang"), "left").crossJoin(F.broadcast(every))
-    judged = compared.withColumns(distances | {"base_failed": failed}).withColumn(
-        "kept", ~F.col("base_failed") & ~F.coalesce(far, F.lit(False))
+    judged = (
+        compared.withColumns(distances | {"base_failed": failed})
+        .withColumn("word_distance", F.col("_nearest")["distance"])
+        .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(far, F.lit(False)))
     )
     return judged.select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in ADDED], *ADDED)
 

@@ -215,6 +215,13 @@ def test_every_language_has_its_own_reference(spark):
     assert len(got) == 71 and all(r.kept and r.class_distance == pytest.approx(0, abs=1e-6) for r in got.values())
 
 
+def test_long_texts_without_common_words_are_rejected(spark):
+    usual = WORDS[:340] + ["the", "of", "and", "to", "in", "that"] * 10
+    texts = {k: " ".join(np.random.default_rng(k).choice(usual, 400)) for k in range(40)} | {40: prose(40, 400), 41: prose(41, 400)}
+    table = spark.createDataFrame([(k, t, None if k in (0, 41) else "en") for k, t in texts.items()], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in quality.quality_report(table).collect() if not r.kept} == {40, 41}
+
+
 def test_archives_round_trip(spark, scratch):
     pages = {1: None, 2: "", 3: "x\r\n\r\r\n" * 60_000 + "é" * 150_001, 4: "same", 5: "same", 6: "WARC/1.1\r\n\r\n", 7: "\r"}
     table = spark.createDataFrame([(k, "http://a/\r\n" if k % 2 else None, t) for k, t in pages.items()], "page_id long, url string, html string")
