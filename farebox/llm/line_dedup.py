@@ -21,17 +21,22 @@ from farebox.llm.common import stored, words_of
 
 # Share of the words of two lines together that both must have.
 LEAST_SIMILARITY = 0.9
-# Lines of fewer different words, such as headings, may repeat.
+# Lines of fewer different words go only if an earlier line has the same words; at the usual similarity no others could match.
 LEAST_WORDS = 5
 # Word counts are kept by hash in this many buckets; they only order words, so sharing a bucket does no harm.
 BUCKETS = 1 << 16
 
 
 def line_words(docs: DataFrame) -> DataFrame:
-    """doc_id, line (from 0) and the set of word hashes of each line."""
+    """doc_id, line (from 0) and the set of word hashes of each line, and for short lines a hash of the set itself.
+
+    A few word hashes of 32 bits do not tell all short lines of a large corpus apart.
+    """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    hashes = F.array_distinct(F.transform(words_of(F.col("content")), lambda w: F.hash(w)))
-    return lines.select("doc_id", "line", hashes.alias("words"))
+    found = words_of(F.col("content"))
+    hashes = F.array_distinct(F.transform(found, lambda w: F.hash(w)))
+    short = F.when(F.size(hashes) < LEAST_WORDS, F.xxhash64(F.sort_array(F.array_distinct(found))))
+    return lines.select("doc_id", "line", hashes.alias("words"), short.alias("short"))
 
 
 def by_rarity(lines: DataFrame) -> DataFrame:
@@ -62,8 +67,8 @@ def matches(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
 
 def later_lines(docs: DataFrame, similarity: float = LEAST_SIMILARITY) -> DataFrame:
     """doc_id and line (from 0) of every line that an earlier one, by doc_id and line, equals or nearly equals."""
-    # Short lines go after the table is stored: a filter on the sets would make Spark build each of them twice.
-    words = stored(line_words(docs), "line-words").where(F.size("words") >= LEAST_WORDS)
+    # Blank lines go after the table is stored: a filter on the sets would make Spark build each of them twice.
+    words = stored(line_words(docs), "line-words").where(F.size("words") > 0)
     ordered = by_rarity(words)
     size = F.size("order")
     bits = F.aggregate("order", F.lit(0).cast("long"), lambda seen, w: seen.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))))
@@ -71,7 +76,7 @@ def later_lines(docs: DataFrame, similarity: float = LEAST_SIMILARITY) -> DataFr
         ordered.select(
             "doc_id",
             "line",
-            F.xxhash64("order").alias("set"),
+            F.coalesce("short", F.xxhash64("order")).alias("set"),
             size.alias("n"),
             bits.alias("bits"),
             F.slice("order", F.lit(1), (size - F.ceil(size * similarity - 1e-9) + 1).cast("int")).alias("rare"),
@@ -86,7 +91,7 @@ def later_lines(docs: DataFrame, similarity: float = LEAST_SIMILARITY) -> DataFr
     equal = (
         prefix.join(copied, (F.col("set") == F.col("_set")) & (F.col("n") == F.col("_n"))).where(place > F.col("first")).select("doc_id", "line")
     )
-    postings = firsts.select("first.*", "n").select("doc_id", "line", "n", "bits", F.posexplode("rare").alias("at", "word"))
+    postings = firsts.where(F.col("n") >= LEAST_WORDS).select("first.*", "n").select("doc_id", "line", "n", "bits", F.posexplode("rare").alias("at", "word"))
 
     entry = F.struct("doc_id", "line", "n", "bits", "at")
     leads = stored(postings.groupBy("word").agg(F.min(entry).alias("lead"), F.count(F.lit(1)).alias("lines")).where("lines > 1"), "leads")
@@ -114,7 +119,7 @@ def without_repeated_lines(docs: DataFrame, similarity: float = LEAST_SIMILARITY
     """Rows of `docs` with repeated lines taken out of `text`, and n_lines and n_removed added.
 
     Of lines alike, the earliest by doc_id and line stays.  Null texts stay
-    null, blank and short lines stay; rows with the same doc_id and text lose
+    null, blank lines stay; rows with the same doc_id and text lose
     the same lines; an empty table gives no rows.
     """
     gone = later_lines(docs.select("doc_id", "text"), similarity).groupBy("doc_id").agg(F.collect_set("line").alias("_gone"))

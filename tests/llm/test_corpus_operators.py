@@ -158,7 +158,7 @@ def test_slots_hold_every_length_once():
 
 def test_line_dedup_against_all_pairs(docs, empty, texts):
     lines = [(k, i, set(words(line))) for k, t in texts.items() if t is not None for i, line in enumerate(t.split("\n"))]
-    lines = [x for x in lines if len(x[2]) >= line_dedup.LEAST_WORDS]
+    lines = [x for x in lines if x[2]]
     wanted = {
         (k, i) for n, (k, i, w) in enumerate(lines) if any(10 * len(w & v) >= 9 * len(w | v) for _, _, v in lines[:n])
     }
@@ -169,6 +169,12 @@ def test_line_dedup_against_all_pairs(docs, empty, texts):
     assert line_dedup.without_repeated_lines(empty).count() == 0
 
 
+def test_short_lines_repeat_only_once(spark):
+    rows = [(1, "All rights reserved.\n\nHome"), (2, "home\n\nAll rights reserved."), (3, "Home\nAll rights\n  All rights reserved.")]
+    cleaned = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in cleaned.collect()} == {1: rows[0][1], 2: "home\n", 3: "All rights"}
+
+
 def test_language_model_base_score_and_probabilities(docs, empty, texts):
     got = {r.doc_id: r for r in language_model.score_documents(docs).collect()}
     held = {k: zlib.crc32(str(k).encode()) % 10 == 0 for k in texts}
