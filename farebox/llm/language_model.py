@@ -34,10 +34,10 @@ KNOWN_WORDS = 100_000
 OWN_CLASSES = 4_000
 ENDINGS = 1_024
 ENDING_LETTERS = 3
-# Passes over the whole corpus, after a start on a bounded sample of training documents.
-CORPUS_PASSES = 3
+# After a start on a bounded sample, passes over the whole corpus go on until its log likelihood rises by no more than this share.
+LEAST_RISE = 1e-4
 SAMPLE_PASSES = 12
-SAMPLE_DOCUMENTS = 1_500
+SAMPLE_STRETCHES = 2_000
 # Counts are gathered over stretches of this length; scores over whole texts.
 STRETCH = 512
 COUNTED_AT_ONCE = 400_000
@@ -190,8 +190,8 @@ def log_likelihoods(model: Model, sequences: list[np.ndarray]) -> np.ndarray:
     return result
 
 
-def expected_counts(model: Model, sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Baum-Welch counts of starts, transitions and emissions over sequences."""
+def expected_counts(model: Model, sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """Baum-Welch counts of starts, transitions and emissions over sequences, and the log10 of their probability."""
     classes, alive, _ = laid_out(sequences)
     ends = np.concatenate([[0], np.cumsum(alive)])
     emitted = model.emit[classes]
@@ -215,12 +215,12 @@ def expected_counts(model: Model, sequences: list[np.ndarray]) -> tuple[np.ndarr
             moves += forward[ends[t - 1] : ends[t - 1] + alive[t]].T @ behind
     size = len(model.emit)
     emissions = np.stack([np.bincount(classes, weights=seen[:, s], minlength=size) for s in range(len(model.start))], axis=1)
-    return seen[: alive[0]].sum(axis=0), moves * model.move, emissions
+    return seen[: alive[0]].sum(axis=0), moves * model.move, emissions, np.log10(scales).sum()
 
 
-def summed_counts(model: Model, data: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Baum-Welch counts of whole documents, worked out for a bounded number of stretches at a time."""
-    sums = np.zeros(STATES), np.zeros_like(model.move), np.zeros_like(model.emit)
+def summed_counts(model: Model, data: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """What expected_counts gives for whole documents, worked out for a bounded number of stretches at a time."""
+    sums = np.zeros(STATES), np.zeros_like(model.move), np.zeros_like(model.emit), np.zeros(1)
     found = stretches(data)
     while some := list(islice(found, STRETCHES_AT_ONCE)):
         for total, part in zip(sums, expected_counts(model, some)):
@@ -247,21 +247,33 @@ def first_model(sample: pd.Series, classes: int) -> Model:
     lean = counts[:, None] * random.gamma(1.0, size=(classes, STATES))
     model = updated(np.ones(STATES), 100 * np.eye(STATES) + 1, lean)
     for _ in range(SAMPLE_PASSES if len(sample) else 0):
-        model = updated(*summed_counts(model, sample))
+        model = updated(*summed_counts(model, sample)[:3])
     return model
 
 
-def gathered(model: Model, training: DataFrame) -> Model:
-    """One Baum-Welch pass over all training documents: each task returns its sums, Spark adds them up."""
+def starting_sample(training: DataFrame) -> pd.Series:
+    """Classes of a bounded number of stretches, drawn from all training documents."""
+    size = 2 * STRETCH  # bytes
+    last = F.floor((F.octet_length("classes") - 1) / size).cast("int")
+    cut = lambda k: F.struct(k.alias("k"), F.substring("classes", k * size + 1, F.lit(size)).alias("classes"))
+    pieces = training.select("doc_id", F.explode(F.transform(F.sequence(F.lit(0), last), cut)).alias("piece")).select("doc_id", "piece.*")
+    return pieces.orderBy(F.xxhash64("doc_id", "k"), "doc_id", "k").select("classes").limit(SAMPLE_STRETCHES).toPandas()["classes"]
+
+
+def gathered(model: Model, training: DataFrame) -> tuple[Model, float]:
+    """One Baum-Welch pass over all training documents: each task returns its sums, Spark adds them up.
+
+    Returns the next model and the log likelihood of the documents under the given one.
+    """
     shared = training.sparkSession.sparkContext.broadcast(model)
-    size = STATES + 1 + len(model.emit)  # starts, transitions and emissions as rows of one table
+    size = STATES + 2 + len(model.emit)  # starts, transitions, emissions and likelihood as rows of one table
 
     def expect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums = np.zeros((size, STATES))
         for batch in batches:
             if len(batch):
-                start, moves, emissions = summed_counts(shared.value, batch["classes"])
-                sums += np.concatenate([start[None], moves, emissions])
+                start, moves, emissions, likelihood = summed_counts(shared.value, batch["classes"])
+                sums += np.concatenate([start[None], moves, emissions, np.full((1, STATES), likelihood)])
         rows = np.flatnonzero(sums.any(axis=1))
         yield pd.DataFrame({"row": rows} | {f"s{k}": sums[rows, k] for k in range(STATES)})
 
@@ -270,7 +282,17 @@ def gathered(model: Model, training: DataFrame) -> Model:
     sums = np.zeros((size, STATES))
     for row in parts.groupBy("row").agg(*[F.sum(c) for c in columns]).collect():  # as many rows as classes and states
         sums[row[0]] = row[1:]
-    return updated(sums[0], sums[1 : STATES + 1], sums[STATES + 1 :])
+    return updated(sums[0], sums[1 : STATES + 1], sums[STATES + 1 : -1]), float(sums[-1, 0])
+
+
+def fitted(model: Model, training: DataFrame) -> Model:
+    """Passes over all training documents until their likelihood stops rising."""
+    before = -math.inf
+    while True:
+        better, likelihood = gathered(model, training)
+        if likelihood - before <= LEAST_RISE * abs(likelihood):
+            return model
+        model, before = better, likelihood
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -287,10 +309,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     encoded = stored(encode_documents(texts, known).withColumn("row", F.monotonically_increasing_id()), "encoded")
 
     training = encoded.where("not held_out")
-    sample = training.orderBy(F.xxhash64("doc_id"), "doc_id").select("classes").limit(SAMPLE_DOCUMENTS).toPandas()["classes"]
-    model = first_model(sample, known.classes)
-    for _ in range(CORPUS_PASSES):
-        model = gathered(model, training)
+    model = fitted(first_model(starting_sample(training), known.classes), training)
 
     rare = (
         encoded.select("row", F.explode("rare").alias("word"))

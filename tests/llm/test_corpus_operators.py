@@ -199,10 +199,22 @@ def test_forward_recursion_sums_over_all_paths():
         for c in sequence[1:]:
             state = (state @ model.move) * model.emit[c]
         assert found == pytest.approx(math.log10(state.sum()))
-    start, moves, emissions = language_model.expected_counts(model, sequences)
+    start, moves, emissions, likelihood = language_model.expected_counts(model, sequences)
+    assert likelihood == pytest.approx(language_model.log_likelihoods(model, sequences).sum())
     assert start.sum() == pytest.approx(3) and moves.sum() == pytest.approx(5) and emissions.sum() == pytest.approx(8)
 
 
+def test_language_model_is_fitted_until_likelihood_stops_rising(spark):
+    random = np.random.default_rng(4)
+    runs = [np.repeat(random.integers(0, 2, n // 20), 20) * 10 + random.integers(0, 10, n // 20 * 20) for n in (40, 400, 6000)]
+    training = spark.createDataFrame([(k, bytearray(x.astype(np.uint16).tobytes())) for k, x in enumerate(runs)], "doc_id long, classes binary").cache()
+    sample = language_model.starting_sample(training)
+    assert sorted(map(len, sample)) == sorted([80, 800, *[1024] * 11, 736])
+    model = language_model.fitted(language_model.first_model(sample[:0], 20), training)
+    better, now = language_model.gathered(model, training)
+    assert language_model.gathered(better, training)[1] - now <= language_model.LEAST_RISE * abs(now)
+
+
 def test_quality_counts_and_verdicts(docs, empty, texts):
     for r in quality.quality_report(docs).collect():
         w, text = words(texts[r.doc_id]), texts[r.doc_id] or ""
