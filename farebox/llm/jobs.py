@@ -6,8 +6,10 @@ Each job takes a Spark session and the folder, and works on the whole table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farebox.llm import (
+    language_id,
     language_model,
     line_dedup,
     mixing,
@@ -72,3 +74,9 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's shard and place, and its shard once one more is added."""
     return sharding.shard_documents(read_table(spark, source_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    return language_id.identify_languages(read_table(spark, source_dir, "documents"), held_out)
