@@ -60,7 +60,7 @@ def pick_pairs(symbols: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Positions whose symbol is joined with the next one: the most frequent pairs first, none overlapping."""
     keys = symbols[:-1] * (symbols.max() + 1) + symbols[1:]
     _, of, counts = np.unique(keys, return_inverse=True, return_counts=True)
-    rank = (np.log2(counts).astype(np.uint64)[of] << np.uint64(58)) | scrambled(of) >> np.uint64(6)
+    rank = (np.log2(counts).astype(np.uint64)[of] << np.uint64(58)) | scrambled(of) >> np.uint64(6) | np.uint64(1)
     rank[ends[:-1]] = 0  # texts stay apart
     # Among neighbours with the same pair, as in a run of one word, every other one is taken.
     new = np.concatenate([[True], rank[1:] != rank[:-1]])

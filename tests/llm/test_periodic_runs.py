@@ -68,5 +68,5 @@ def test_wrong_runs_are_noticed(monkeypatch):
     words, sizes = np.array([1, 2] * 5 + [3, 4, 5] * 4 + [7, 8, 9]), np.array([10, 15])
     right = [column.tolist() for column in periodic_runs.all_runs(words, sizes)]
     assert right == [[0, 10], [10, 22], [2, 3]]
-    monkeypatch.setattr(periodic_runs, "scrambled", lambda numbers: np.zeros(len(numbers), np.uint64))
+    monkeypatch.setattr(periodic_runs.Sums, "equal", lambda self, a, b, length: np.ones(len(a), bool))
     assert [column.tolist() for column in periodic_runs.all_runs(words, sizes)] == right
