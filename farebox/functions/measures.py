@@ -26,13 +26,17 @@ def exact_sum(value: Column) -> Column:
     return F.round(F.sum(value), 2).cast("double")
 
 
-def rounded_mean(value: Column, divisor: int = 1) -> Column:
-    """Mean of a decimal column (up to four places) over its non-null rows, divided by divisor, rounded to two places.
+def rounded_quotient(total: Column, count: Column) -> Column:
+    """A decimal total (up to four places) over a whole number, rounded to two places; null if that is 0.
 
-    Rounds once, half away from zero, in whole numbers.  Null when every value is null.
+    Rounds once, half away from zero, in whole numbers.
     """
-    count = F.nullif(F.count(value) * F.lit(divisor), F.lit(0)).cast("decimal(20,0)")
-    total = F.sum(value)
+    count = F.nullif(count, F.lit(0)).cast("decimal(20,0)")
     units = (F.abs(total) * F.lit(10_000)).cast("decimal(38,0)")  # hundredths of a hundredth
     hundredths = F.call_function("div", units + 50 * count, 100 * count)
     return F.signum(total) * hundredths / F.lit(100.0)
+
+
+def rounded_mean(value: Column, divisor: int = 1) -> Column:
+    """Mean of a decimal column over its non-null rows, divided by divisor, rounded to two places; null if all are null."""
+    return rounded_quotient(F.sum(value), F.count(value) * F.lit(divisor))

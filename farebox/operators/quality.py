@@ -6,6 +6,9 @@ fails a rule is lost even when a later copy would pass.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -96,6 +99,11 @@ def key_equals(df: DataFrame, firsts: DataFrame, key: tuple[str, ...] = DUPLICAT
     return cond
 
 
+def key_match(left: DataFrame, right: DataFrame) -> Column:
+    """Null-safe equality on every duplicate-key column."""
+    return reduce(and_, [left[k].eqNullSafe(right[k]) for k in DUPLICATE_KEY])
+
+
 def dedup_trips(df: DataFrame, key: tuple[str, ...] = DUPLICATE_KEY) -> DataFrame:
     """One row per duplicate key, the lowest id surviving (ids are unique).
 

@@ -569,22 +569,46 @@ def silver_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build silver over every load but the latest, then merge the latest load into it."""
     from pyspark.sql import functions as F
 
-    from farebox.plans import refresh
-    from farebox.plans.merge import merge_load, seen_keys
-    from farebox.plans.silver import trips_enriched
-    from farebox.schemas import SILVER_TRIPS
-    from farebox.sources.layers import read_layer, write_layer
+    from farebox.plans.upkeep import build_trips, merge_load, silver_table
+
+    src, root = _refresh_inputs(spark, source_dir)
+    latest = src.staged.agg(F.max("loaded_at")).first()[0]
+    build_trips(src.staged.where(F.col("loaded_at") < F.lit(latest)), src.zones, root, src.as_of)
+    merge_load(spark, root, src.staged, latest, src.as_of)
+    return silver_table(spark, root)
+
+
+def gold_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Add the latest load to stored silver and gold and list the report rows that it changed."""
+    from pyspark.sql import functions as F
+
+    from farebox.plans.upkeep import add_load, build_store
+
+    src, root = _refresh_inputs(spark, source_dir)
+    latest = src.staged.agg(F.max("loaded_at")).first()[0]
+    build_store(src.staged.where(F.col("loaded_at") < F.lit(latest)), src.zones, root, src.as_of)
+    return add_load(spark, root, src.staged, latest, src.as_of)
+
+
+def load_rollback(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Take the earliest load back out of staging, silver and gold and list the trips that left or entered silver."""
+    from pyspark.sql import functions as F
+
+    from farebox.plans.upkeep import build_store, remove_load
+
+    src, root = _refresh_inputs(spark, source_dir)
+    build_store(src.staged, src.zones, root, src.as_of)
+    return remove_load(spark, root, src.staged.agg(F.min("loaded_at")).first()[0], src.as_of)
+
+
+def zone_correction_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Put the cleaned zones, one row per id, in place of the raw ones in stored silver and gold."""
+    from farebox.plans.upkeep import build_store, correct_zones
+    from farebox.sources.zones import staged_zones
 
     src, root = _refresh_inputs(spark, source_dir)
-    bronze = src.bronze
-    latest = bronze.agg(F.max("loaded_at")).first()[0]
-    earlier = bronze.where(F.col("loaded_at") < F.lit(latest))
-    newest = bronze.where(F.col("loaded_at") == F.lit(latest))
-    zones = src.zones
-    write_layer(trips_enriched(earlier, zones, src.as_of), root, refresh.SILVER, SILVER_TRIPS)
-    current = read_layer(spark, root, refresh.SILVER, SILVER_TRIPS)
-    merge_load(newest, seen_keys(earlier), current, zones, root, refresh.SILVER, SILVER_TRIPS, src.as_of)
-    return read_layer(spark, root, refresh.SILVER, SILVER_TRIPS)
+    build_store(src.staged, src.zones, root, src.as_of)
+    return correct_zones(spark, root, staged_zones(landing.zone_lookup(spark, source_dir)), src.as_of)
 
 
 def streaming_bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:

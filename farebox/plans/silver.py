@@ -23,7 +23,7 @@ from farebox.operators.quality import (
     valid_trips,
     with_derived_fields,
 )
-from farebox.schemas import SILVER_LAYER, STAGED_TRIP_COLUMNS, TRIP_SOURCE_SYSTEM
+from farebox.schemas import SILVER_LAYER, STAGED_TRIP_COLUMNS, TRIP_FIELDS, TRIP_SOURCE_SYSTEM
 
 SILVER_COLUMNS: tuple[str, ...] = (
     *TYPED_COLUMNS[1:],
@@ -33,6 +33,13 @@ SILVER_COLUMNS: tuple[str, ...] = (
     *ENRICHED_COLUMNS,
 )
 
+SILVER_SCHEMA = ", ".join(
+    [f"{f.silver} {f.silver_type}" for f in TRIP_FIELDS]
+    + ["bronze_ingested_at timestamp", "source_system string", "trip_duration_minutes double", "pickup_date date"]
+    + ["pickup_hour int", "payment_label string", "tip_percentage double", "processed_at timestamp", "layer string"]
+    + [f"{c} string" for c in ENRICHED_COLUMNS]
+)
+
 
 def bronze_trips(staged: DataFrame, as_of: datetime) -> DataFrame:
     """Staged trips unchanged, plus ingested_at, source_system and layer."""

@@ -68,6 +68,8 @@ FLAG_MAX_LENGTH = 10
 # Staged trip table: surrogate id, the 19 fields, load time.
 STAGED_TRIP_COLUMNS: tuple[str, ...] = ("id", *TRIP_FIELD_NAMES, "loaded_at")
 
+STAGED_TRIP_SCHEMA = ", ".join(["id bigint", *[f"{f.source} {f.staging_type}" for f in TRIP_FIELDS], "loaded_at timestamp"])
+
 # Silver fields that must be present for a trip to be kept.
 REQUIRED_FIELDS: tuple[str, ...] = (
     "pickup_at",

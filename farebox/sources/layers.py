@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farebox.session import new_run_folder
+
 
 def layer_path(root: str, layer: str, table: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{table}"
@@ -38,6 +40,13 @@ def read_layer(spark: SparkSession, root: str, layer: str, table: str, fmt: str
     return spark.read.format(fmt).load(layer_path(root, layer, table))
 
 
+def scratch_table(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
+    """Write an intermediate table to a fresh run folder and read it back, so that what it came from may change."""
+    path = new_run_folder(df.sparkSession, name)
+    df.write.format(fmt).save(path)
+    return df.sparkSession.read.schema(df.schema).format(fmt).load(path)
+
+
 def publish_alias(
     spark: SparkSession, root: str, layer: str, table: str, alias: str, fmt: str = "parquet"
 ) -> str:

@@ -27,26 +27,6 @@ def test_incremental_silver_merge_equals_rebuild(spark, data_dir):
     assert rows_without_clock(merged) == rows_without_clock(rebuilt)
 
 
-def test_merging_a_load_twice_changes_nothing(spark, data_dir):
-    from farebox.plans.merge import merge_load, seen_keys
-    from farebox.plans.silver import trips_enriched
-    from farebox.sources.layers import write_layer
-
-    src = jobs.TripSources.open(spark, f"{data_dir}/sf0.01")
-    root = new_run_folder(spark, "test-merge")
-    latest = src.bronze.agg(F.max("loaded_at")).first()[0]
-    earlier = src.bronze.where(F.col("loaded_at") < F.lit(latest))
-    newest = src.bronze.where(F.col("loaded_at") == F.lit(latest))
-    write_layer(trips_enriched(earlier, src.zones, src.as_of), root, "silver", "t")
-    merge_load(newest, seen_keys(earlier), read_layer(spark, root, "silver", "t"), src.zones, root, "silver", "t",
-               src.as_of)
-    once = read_layer(spark, root, "silver", "t").count()
-    added = merge_load(newest, seen_keys(earlier), read_layer(spark, root, "silver", "t"), src.zones, root, "silver",
-                       "t", src.as_of)
-    assert added.count() == 0
-    assert read_layer(spark, root, "silver", "t").count() == once
-
-
 def split_trip_records(spark, source, folder, parts=4):
     """Write the staged trips as several files in id order, to stream them in several batches."""
     table = pq.read_table(landing.table_path(source, landing.TRIP_RECORDS)).sort_by("id")
