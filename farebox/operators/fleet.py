@@ -35,3 +35,26 @@ def trips_in_progress(silver: DataFrame) -> DataFrame:
         .groupBy("pickup_borough", "hour_start")
         .agg(F.sum("came").alias("trips_under_way"), F.max("under_way").alias("peak_trips"))
     )
+
+
+def shared_ride_potential(trips: DataFrame, minutes: int = 5, most_passengers: int = 2) -> DataFrame:
+    """Per route, its trips with few passengers and the most pairs of them that could share one cab.
+
+    Two trips can share if they start within `minutes` of each other.  In a run
+    of trips with no longer gap, each second trip pairs with the one before it,
+    and no other choice gives more pairs.  Trips are first counted in cells of
+    that length, which a run never splits, so a busy route is a few rows a day.
+    """
+    limit = minutes * 60 * 1_000_000
+    route = ["pickup_location_id", "dropoff_location_id"]
+    start = F.unix_micros("pickup_at")
+    cells = (
+        trips.where(F.col("passenger_count") <= most_passengers)
+        .groupBy(*route, F.floor(start / limit).alias("cell"))
+        .agg(F.count(F.lit(1)).alias("trips"), F.min(start).alias("first"), F.max(start).alias("last"))
+    )
+    in_order = Window.partitionBy(*route).orderBy("cell")
+    apart = F.coalesce(F.col("first") - F.lag("last").over(in_order) > limit, F.lit(True))
+    runs = cells.withColumn("apart", apart.cast("int")).withColumn("run", F.sum("apart").over(in_order))
+    sizes = runs.groupBy(*route, "run").agg(F.sum("trips").alias("trips"))
+    return sizes.groupBy(*route).agg(F.sum("trips").alias("trip_count"), F.sum(F.floor(F.col("trips") / 2)).alias("shared_pairs"))

@@ -1,4 +1,6 @@
-"""Zone flow rank: PageRank over the graph of trips between zones.
+"""Zones as a graph: their rank by trip flows, and the quickest way between them.
+
+The flow rank is PageRank over trips between zones.
 
 Nodes are zone ids used as pickup or drop-off; the edge weight from a pickup
 to a drop-off id is its trip count.  The edge list is aggregated first, so
@@ -13,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farebox.functions.trips import duration_seconds
+from farebox.operators.analytics import nearest_rank_percentiles
 from farebox.operators.joins import BROADCAST_ROW_LIMIT
 from farebox.session import ensure_checkpoint_dir, reliable_checkpoint
 
@@ -96,3 +100,37 @@ def pagerank(
 def zone_flow_rank(silver: DataFrame) -> DataFrame:
     """Rank of each zone by trip flows; the flows are stored first, so silver is built once."""
     return pagerank(reliable_checkpoint(flow_edges(silver)))
+
+
+def shortest_paths(edges: DataFrame, source: str, target: str, cost: str) -> DataFrame:
+    """Least cost of any chain of edges between two different nodes; costs are whole numbers.
+
+    Each pass joins the chains known so far end to end, so chains of n edges
+    take about log n passes.  There is one row per pair of nodes.
+    """
+    known = reliable_checkpoint(edges.select(source, target, cost).where(F.col(source) != F.col(target)))
+    size = None
+    while True:
+        found = tuple(known.agg(F.count(F.lit(1)), F.sum(cost)).first())
+        if found == size:  # no new pair and none cheaper
+            return known
+        size = found
+        onward = known.select(F.col(source).alias("_via"), F.col(target).alias("_end"), F.col(cost).alias("_more"))
+        longer = known.join(onward, F.col(target) == F.col("_via")).where(F.col(source) != F.col("_end"))
+        longer = longer.select(source, F.col("_end").alias(target), (F.col(cost) + F.col("_more")).alias(cost))
+        known = reliable_checkpoint(known.unionByName(longer).groupBy(source, target).agg(F.min(cost).alias(cost)))
+
+
+def route_time_estimates(trips: DataFrame) -> DataFrame:
+    """Minutes between zones that no trip has linked, along the quickest chain of routes that trips have taken.
+
+    A route takes the median time of its trips, by nearest rank.
+    """
+    ends = ["pickup_location_id", "dropoff_location_id"]
+    seconds = trips.where(F.col(ends[0]) != F.col(ends[1])).select(
+        F.struct(*ends).alias("route"), duration_seconds(F.col("pickup_at"), F.col("dropoff_at")).alias("seconds")
+    )
+    medians = nearest_rank_percentiles(seconds, "route", "seconds", {"median": 0.5})
+    routes = reliable_checkpoint(medians.select("route.*", F.col("median").alias("seconds")))
+    unlinked = shortest_paths(routes, *ends, "seconds").join(routes.select(*ends), ends, "left_anti")
+    return unlinked.select(*ends, (F.col("seconds") / 60).alias("estimated_minutes"))

@@ -18,7 +18,7 @@ from farebox.plans.silver import bronze_trips, drop_id, silver_with_ids
 from farebox.schemas import SILVER_TRIPS
 from farebox.session import new_run_folder, run_time, use_wall_clock
 from farebox.sources import landing
-from farebox.sources.layers import read_layer, write_layer
+from farebox.sources.layers import read_layer, scratch_table, write_layer
 from farebox.sources.zones import bronze_zones
 
 
@@ -53,6 +53,12 @@ class TripSources:
             self._silver[keep] = silver_with_ids(self.bronze, self.zones, self.as_of, keep)
         return self._silver[keep]
 
+    @cached_property
+    def trips_once(self) -> DataFrame:
+        """Silver trips with their staging id, each once even if the zone file repeats its zones."""
+        known = self.zones.where("borough is not null").dropDuplicates(["location_id"])
+        return silver_with_ids(self.bronze, known, self.as_of)
+
     @cached_property
     def silver(self) -> DataFrame:
         return drop_id(self.silver_with_ids())
@@ -693,3 +699,54 @@ def refund_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     staged = landing.read_table(spark, source_dir, "next_year_trips")
     silver = silver_with_ids(bronze_trips(staged, sources.as_of), sources.zones, sources.as_of)
     return reconciled(staged, silver.select("id"))
+
+
+def near_match_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver trips that are an earlier trip again, a cent or a minute apart, so that revenue counts twice."""
+    from farebox.operators.near_matches import near_match_trips as matches
+
+    return matches(TripSources.open(spark, source_dir).trips_once)
+
+
+def route_time_estimates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Travel times between zones that no trip has linked yet."""
+    from farebox.operators.graph import route_time_estimates as estimates
+
+    return estimates(TripSources.open(spark, source_dir).trips_once)
+
+
+def shared_ride_potential(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of trips per route that could have shared one cab, to judge where pooled rides pay off."""
+    from farebox.operators.fleet import shared_ride_potential as potential
+
+    return potential(TripSources.open(spark, source_dir).trips_once)
+
+
+def public_trip_release(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trip counts for publication, as detailed as groups of at least ten trips allow."""
+    from farebox.operators.release import public_release
+    from farebox.sources.zones import staged_zones
+
+    src = TripSources.open(spark, source_dir)
+    zones = staged_zones(landing.zone_lookup(spark, source_dir))
+    return public_release(silver_with_ids(src.bronze, zones, src.as_of))
+
+
+def zone_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly pickups of every zone in the last week of the covered year, forecast from the trips before it."""
+    from farebox.operators.forecast import demand_forecast
+
+    demand = reports.zone_hourly_demand(TripSources.open(spark, source_dir).silver)
+    return demand_forecast(scratch_table(demand, "hourly-demand"), datetime(2023, 12, 25))
+
+
+def layer_format_migration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Move the layer tables from Parquet to ORC, compare every copy, and go on refreshing them as ORC."""
+    from farebox.plans import refresh
+
+    src, root = _refresh_inputs(spark, source_dir)
+    zone_lines, new_root = landing.zone_lookup(spark, source_dir), new_run_folder(spark, "orc-layers")
+    refresh.full_refresh(src.staged, zone_lines, root, src.as_of)
+    report = refresh.migrate_format(spark, root, new_root, "parquet", "orc")
+    refresh.full_refresh(src.staged, zone_lines, new_root, src.as_of, fmt="orc")
+    return report

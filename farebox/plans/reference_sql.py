@@ -464,3 +464,76 @@ FROM reversals r LEFT JOIN reversals c
  AND c.dolocationid IS NOT DISTINCT FROM r.dolocationid
 WHERE r.total_amount < 0
 """
+
+_ONCE_CTE = SILVER_CTE.rstrip() + """, once AS (
+  SELECT DISTINCT id, vendor_id, pickup_at, dropoff_at, pickup_location_id, dropoff_location_id, passenger_count,
+         distance_dec, fare_dec, total_dec, duration_s
+  FROM silver
+)
+"""
+
+NEAR_MATCH_TRIPS_SQL = _ONCE_CTE + """
+SELECT a.id, min(b.id) AS match_id, any_value(a.total_dec) AS total_amount
+FROM once a JOIN once b
+  ON a.pickup_location_id = b.pickup_location_id AND a.dropoff_location_id = b.dropoff_location_id
+ AND a.vendor_id IS NOT DISTINCT FROM b.vendor_id AND b.id < a.id
+ AND abs(epoch(a.pickup_at) - epoch(b.pickup_at)) <= 60 AND abs(epoch(a.dropoff_at) - epoch(b.dropoff_at)) <= 60
+ AND abs(a.distance_dec - b.distance_dec) <= 0.01 AND abs(a.fare_dec - b.fare_dec) <= 0.01
+GROUP BY a.id
+"""
+
+SHARED_RIDE_POTENTIAL_SQL = _ONCE_CTE + """
+, gaps AS (
+  SELECT pickup_location_id, dropoff_location_id, pickup_at, id,
+         coalesce(epoch(pickup_at) - epoch(lag(pickup_at) OVER w) > 300, true) AS apart
+  FROM once WHERE passenger_count <= 2
+  WINDOW w AS (PARTITION BY pickup_location_id, dropoff_location_id ORDER BY pickup_at, id)
+), runs AS (
+  SELECT *, count(*) FILTER (apart) OVER (
+      PARTITION BY pickup_location_id, dropoff_location_id ORDER BY pickup_at, id) AS run
+  FROM gaps
+), sizes AS (
+  SELECT pickup_location_id, dropoff_location_id, run, count(*) AS n FROM runs GROUP BY ALL
+)
+SELECT pickup_location_id, dropoff_location_id, CAST(sum(n) AS BIGINT) AS trip_count,
+       CAST(sum(n // 2) AS BIGINT) AS shared_pairs
+FROM sizes GROUP BY ALL
+"""
+
+ROUTE_TIME_ESTIMATES_SQL = _ONCE_CTE.replace("WITH typed", "WITH RECURSIVE typed", 1) + """
+, routes AS (
+  SELECT pickup_location_id AS a, dropoff_location_id AS b, quantile_disc(duration_s, 0.5) AS seconds
+  FROM once WHERE pickup_location_id <> dropoff_location_id GROUP BY ALL
+), chains(a, b, seconds) USING KEY (a, b) AS (
+  SELECT a, b, seconds FROM routes
+  UNION
+  SELECT c.a, r.b, min(c.seconds + r.seconds)
+  FROM chains c JOIN routes r ON c.b = r.a LEFT JOIN recurring.chains k ON k.a = c.a AND k.b = r.b
+  WHERE c.a <> r.b AND (k.seconds IS NULL OR c.seconds + r.seconds < k.seconds)
+  GROUP BY c.a, r.b
+)
+SELECT c.a AS pickup_location_id, c.b AS dropoff_location_id, c.seconds / 60.0 AS estimated_minutes
+FROM chains c ANTI JOIN routes r ON r.a = c.a AND r.b = c.b
+"""
+
+PUBLIC_TRIP_RELEASE_SQL = SILVER_CTE.replace("), silver AS (", "), unused AS (", 1) + """
+, staged AS (
+""" + STAGING_ZONES_SQL + """
+), t AS (
+  SELECT v.id, v.total_dec, CAST(pickup_location_id AS VARCHAR) AS pu, CAST(dropoff_location_id AS VARCHAR) AS dz,
+         p.borough AS pb, d.borough AS db, date_trunc('hour', pickup_at) AS h
+  FROM valid v JOIN staged p ON p.location_id = pickup_location_id JOIN staged d ON d.location_id = dropoff_location_id
+), l1 AS (SELECT *, count(*) OVER (PARTITION BY pu, dz, h) AS n1 FROM t
+), l2 AS (SELECT *, count(*) OVER (PARTITION BY pb, db, h) AS n2 FROM l1 WHERE n1 < 10
+), l3 AS (SELECT *, count(*) OVER (PARTITION BY pb, db, date_trunc('day', h)) AS n3 FROM l2 WHERE n2 < 10
+), l4 AS (SELECT *, count(*) OVER (PARTITION BY pb, db, date_trunc('month', h)) AS n4 FROM l3 WHERE n3 < 10
+), published AS (
+  SELECT 1 AS level, pu AS pickup_place, dz AS dropoff_place, h AS period_start, total_dec FROM l1 WHERE n1 >= 10
+  UNION ALL SELECT 2, pb, db, h, total_dec FROM l2 WHERE n2 >= 10
+  UNION ALL SELECT 3, pb, db, date_trunc('day', h), total_dec FROM l3 WHERE n3 >= 10
+  UNION ALL SELECT 4, pb, db, date_trunc('month', h), total_dec FROM l4 WHERE n4 >= 10
+)
+SELECT level, pickup_place, dropoff_place, CAST(period_start AS TIMESTAMP) AS period_start, count(*) AS trip_count,
+       CAST(sum(total_dec) AS DOUBLE) AS total_revenue
+FROM published GROUP BY ALL
+"""

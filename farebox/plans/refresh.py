@@ -13,8 +13,10 @@ from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farebox.operators import ranking, reports
+from farebox.operators.compare import row_differences
 from farebox.plans.silver import bronze_trips, trips_enriched
 from farebox.schemas import (
     BRONZE_TRIPS,
@@ -203,6 +205,28 @@ def full_refresh(
     return report
 
 
+def migrate_format(spark: SparkSession, root: str, new_root: str, fmt: str, new_fmt: str) -> DataFrame:
+    """Copy the nine layer tables to another root and format and compare each copy, as read back, with its original.
+
+    row_count and column_count are the copy's, missing_rows and extra_rows what
+    only the old or only the new table has, and same_schema says whether names,
+    order and types of the columns agree.  The old tables stay.
+    """
+
+    def copied(layer: str, name: str) -> tuple:
+        old = read_layer(spark, root, layer, name, fmt)
+        write_layer(old, new_root, layer, name, new_fmt)
+        new = read_layer(spark, new_root, layer, name, new_fmt)
+        kinds = [[(f.name, f.dataType) for f in df.schema] for df in (old, new)]
+        same_schema = kinds[0] == kinds[1]
+        comparable = new if same_schema else new.select(*[F.col(c).cast(t) if c in new.columns else F.lit(None).cast(t).alias(c) for c, t in kinds[0]])
+        return name, new.count(), len(new.columns), *row_differences(old, comparable).first(), same_schema
+
+    rows = run_together(*[lambda table=table: copied(*table) for table in LAYER_TABLES])
+    schema = "table_name string, row_count bigint, column_count int, missing_rows bigint, extra_rows bigint, same_schema boolean"
+    return spark.createDataFrame(rows, schema)
+
+
 __all__ = [
     "ValidationReport",
     "bronze_ingest",
@@ -210,6 +234,7 @@ __all__ = [
     "full_refresh",
     "gold_build",
     "gold_reports",
+    "migrate_format",
     "silver_build",
     "validation_report",
 ]
@@ -217,8 +242,6 @@ __all__ = [
 
 def gold_consistency_checks(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     """Named pass/fail checks that stored gold tables agree with silver and the staged trips."""
-    from pyspark.sql import functions as F
-
     silver_rows = read_layer(spark, root, SILVER, SILVER_TRIPS, fmt).agg(F.count(F.lit(1)).alias("v"))
     raw_rows = read_layer(spark, root, BRONZE, BRONZE_TRIPS, fmt).agg(F.count(F.lit(1)).alias("v"))
 

@@ -47,6 +47,10 @@ CASES = {
     "total_amount_mismatches": (jobs.total_amount_mismatches, ref.TOTAL_AMOUNT_MISMATCHES_SQL),
     "trips_in_progress": (jobs.trips_in_progress, ref.TRIPS_IN_PROGRESS_SQL),
     "refund_reconciliation": (jobs.refund_reconciliation, ref.REFUND_RECONCILIATION_SQL),
+    "near_match_trips": (jobs.near_match_trips, ref.NEAR_MATCH_TRIPS_SQL),
+    "shared_ride_potential": (jobs.shared_ride_potential, ref.SHARED_RIDE_POTENTIAL_SQL),
+    "route_time_estimates": (jobs.route_time_estimates, ref.ROUTE_TIME_ESTIMATES_SQL),
+    "public_trip_release": (jobs.public_trip_release, ref.PUBLIC_TRIP_RELEASE_SQL),
     "zone_enrichment": (jobs.zone_enrichment, ref.ZONE_ENRICHMENT_SQL),
 }
 
