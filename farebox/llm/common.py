@@ -18,21 +18,25 @@ LOWER = "abcdefghijklmnopqrstuvwxyz"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, settings: dict[str, str] | None = None) -> DataFrame:
     """Write a table to a fresh folder in the cluster's shared checkpoint folder and read it back.
 
     This cuts the lineage, so a lost executor costs a read and no recomputation,
     and everything that reads the table sees the same rows.  The shuffle files
     behind it are of no more use then and go at once, not when memory runs short.
+    `settings` are Spark options for this one query.
     """
     spark = df.sparkSession
     path = new_run_folder(spark, name)
-    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    settings = {SHUFFLE_CLEANUP: "true", **(settings or {})}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         df.write.parquet(path)
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -17,35 +17,52 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.common import stored, words_of
+from farebox.llm.common import bound, stored, words_of
 
 # Share of the words of two lines together that both must have.
 LEAST_SIMILARITY = 0.9
 # Lines of fewer different words go only if an earlier line has the same words; at the usual similarity no others could match.
 LEAST_WORDS = 5
-# Word counts are kept by hash in this many buckets; they only order words, so sharing a bucket does no harm.
-BUCKETS = 1 << 16
+# Words are counted by hash in this many counters of a byte; counts only order words, so sharing one does no harm.
+COUNTERS = 1 << 22
+BLOCK = 1 << 12
+UNSEEN = "\x01"
+# Lets Spark filter tables from this size on before a shuffle join.
+EARLY_FILTER = {"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1m"}
+# Words that occur once have numbers below this, since the magnitude of their count is 0.
+ONCE = 1 << 32
+
+
+def lines_of(docs: DataFrame) -> DataFrame:
+    """doc_id, line (from 0) and content of every line."""
+    return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
 
 
 def line_words(docs: DataFrame) -> DataFrame:
-    """doc_id, line (from 0) and the set of word hashes of each line, and for short lines a hash of the set itself.
+    """doc_id, line (from 0), a 64-bit hash of the set of words of each line, and a shorter hash of each word.
 
-    A few word hashes of 32 bits do not tell all short lines of a large corpus apart.
+    Short hashes only find and order candidates.  Whether lines are alike is decided on the set or on the words themselves.
     """
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    found = words_of(F.col("content"))
-    hashes = F.array_distinct(F.transform(found, lambda w: F.hash(w)))
-    short = F.when(F.size(hashes) < LEAST_WORDS, F.xxhash64(F.sort_array(F.array_distinct(found))))
-    return lines.select("doc_id", "line", hashes.alias("words"), short.alias("short"))
+    found = F.array_distinct(words_of(F.col("content")))
+    return lines_of(docs).select("doc_id", "line", F.xxhash64(F.sort_array(found)).alias("set"), F.transform(found, lambda w: F.hash(w)).alias("words"))
 
 
 def by_rarity(lines: DataFrame) -> DataFrame:
     """Add `order`: the words from rare to common as numbers, made of the magnitude of their count and their hash."""
-    bucket = lambda w: w.bitwiseAND(BUCKETS - 1)
-    counts = lines.select(F.explode("words").alias("w")).groupBy(bucket(F.col("w")).alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
-    found = dict(counts.select("bucket", F.floor(F.log2("n") * 2)).collect())  # at most BUCKETS small numbers
-    magnitudes = F.split(F.lit(",".join(str(found.get(k, 0)) for k in range(BUCKETS))), ",").cast("array<int>")  # folded to a constant
-    place = lambda w: F.shiftleft(F.get(magnitudes, bucket(w)).cast("long"), 32) + w.cast("long").bitwiseAND(0xFFFFFFFF)
+    counter = lambda w: w.bitwiseAND(COUNTERS - 1)
+    counts = lines.select(F.explode("words").alias("w")).groupBy(counter(F.col("w")).alias("counter")).agg(F.count(F.lit(1)).alias("n"))
+    digit = F.char(F.floor(F.log2("n") * 2) + 1)  # one ASCII character each
+    entry = F.struct(F.col("counter").bitwiseAND(BLOCK - 1).alias("at"), digit.alias("digit"))
+
+    def joined(entries: Column) -> Column:
+        gap = lambda entry, k: F.repeat(F.lit(UNSEEN), entry["at"] - F.coalesce(F.get(entries, k - 1)["at"], F.lit(-1)) - 1)
+        return F.array_join(F.transform(entries, lambda entry, k: F.concat(gap(entry, k), entry["digit"])), "")
+
+    blocks = counts.groupBy(F.floor(F.col("counter") / BLOCK).alias("block")).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    found = dict(blocks.select("block", bound(F.col("entries"), joined)).collect())  # COUNTERS bytes at most, however large the corpus
+    table = F.lit("".join(found.get(k, "").ljust(BLOCK, UNSEEN) for k in range(COUNTERS // BLOCK)).encode())
+    magnitude = lambda w: F.ascii(F.substring(table, counter(w) + 1, F.lit(1)).cast("string")) - 1
+    place = lambda w: F.shiftleft(magnitude(w).cast("long"), 32) + w.cast("long").bitwiseAND(0xFFFFFFFF)
     return lines.withColumn("order", F.sort_array(F.transform("words", place)))
 
 
@@ -54,11 +71,17 @@ def least_shared(n: Column, m: Column, similarity: float) -> Column:
     return F.ceil((n + m) * (similarity / (1 + similarity)) - 1e-9)
 
 
-def matches(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
-    """Compare candidate pairs in full: those where the later line (doc_id, line) matches the earlier one."""
+def matches(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """Compare the words of candidate pairs: those where the later line (doc_id, line) matches the earlier one."""
     both = stored(pairs.distinct(), "pairs")
-    ends = both.select("doc_id", "line").union(both.select("first_doc", "first_line")).distinct()
-    sets = stored(words.join(ends, ["doc_id", "line"], "left_semi").select("doc_id", "line", "words").dropDuplicates(["doc_id", "line"]), "sets")
+    ends = stored(both.select("doc_id", "line").union(both.select("first_doc", "first_line")).distinct(), "ends")
+    place = F.xxhash64("doc_id", "line").alias("place")
+    # Few lines have a candidate: by the hash of their place, Spark leaves out most others before the shuffle.
+    wanted = ends.where("line >= 0").select(place, F.col("doc_id").alias("_doc"), F.col("line").alias("_line"))
+    held = lines_of(docs).select(place, "doc_id", "line", "content")
+    met = (held["place"] == wanted["place"]) & (F.col("doc_id") == F.col("_doc")) & (F.col("line") == F.col("_line"))
+    found = held.join(wanted, met, "left_semi").dropDuplicates(["doc_id", "line"])
+    sets = stored(found.select("doc_id", "line", F.array_distinct(words_of(F.col("content"))).alias("words")), "sets", EARLY_FILTER)
     earlier = sets.select(F.col("doc_id").alias("first_doc"), F.col("line").alias("first_line"), F.col("words").alias("first_words"))
     shared = F.size(F.array_intersect("words", "first_words"))
     enough = shared >= least_shared(F.size("words"), F.size("first_words"), similarity)
@@ -76,7 +99,7 @@ def later_lines(docs: DataFrame, similarity: float = LEAST_SIMILARITY) -> DataFr
         ordered.select(
             "doc_id",
             "line",
-            F.coalesce("short", F.xxhash64("order")).alias("set"),
+            "set",
             size.alias("n"),
             bits.alias("bits"),
             F.slice("order", F.lit(1), (size - F.ceil(size * similarity - 1e-9) + 1).cast("int")).alias("rare"),
@@ -92,6 +115,7 @@ def later_lines(docs: DataFrame, similarity: float = LEAST_SIMILARITY) -> DataFr
         prefix.join(copied, (F.col("set") == F.col("_set")) & (F.col("n") == F.col("_n"))).where(place > F.col("first")).select("doc_id", "line")
     )
     postings = firsts.where(F.col("n") >= LEAST_WORDS).select("first.*", "n").select("doc_id", "line", "n", "bits", F.posexplode("rare").alias("at", "word"))
+    postings = postings.where(F.col("word") >= ONCE)  # a word that stands in one line alone leads to no other
 
     entry = F.struct("doc_id", "line", "n", "bits", "at")
     leads = stored(postings.groupBy("word").agg(F.min(entry).alias("lead"), F.count(F.lit(1)).alias("lines")).where("lines > 1"), "leads")
@@ -105,11 +129,11 @@ def later_lines(docs: DataFrame, similarity: float = LEAST_SIMILARITY) -> DataFr
         & (F.bit_count(F.col("bits").bitwiseXOR(F.col("first_bits"))) <= F.col("n") + F.col("first_n") - 2 * needed)
     )
     pair = ["doc_id", "line", "first_doc", "first_line"]
-    near_lead = stored(matches(postings.join(earlier, "word").where(possible).select(*pair), words, similarity), "near-leads")
+    near_lead = stored(matches(postings.join(earlier, "word").where(possible).select(*pair), docs, similarity), "near-leads")
 
     open_lines = postings.join(leads.select("word"), "word", "left_semi").join(near_lead, ["doc_id", "line"], "left_anti")
     every = postings.select("word", *[F.col(c).alias(f"first_{c}") for c in ("line", "n", "bits", "at")], F.col("doc_id").alias("first_doc"))
-    near_other = matches(open_lines.join(every, "word").where(possible).select(*pair), words, similarity)
+    near_other = matches(open_lines.join(every, "word").where(possible).select(*pair), docs, similarity)
     # Lines equal to a line go with it only because that line is earlier still; the near matches of a set's first line
     # are matches of all its copies, which are gone already.
     return equal.union(near_lead).union(near_other).distinct()
@@ -123,11 +147,12 @@ def without_repeated_lines(docs: DataFrame, similarity: float = LEAST_SIMILARITY
     the same lines; an empty table gives no rows.
     """
     gone = later_lines(docs.select("doc_id", "text"), similarity).groupBy("doc_id").agg(F.collect_set("line").alias("_gone"))
-    gone = stored(gone, "gone")  # its size is known from here on, so Spark shuffles the texts only if it is large
+    gone = stored(gone, "gone")
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda line, k: ~F.array_contains("_gone", k))
     columns = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "n_lines", "n_removed")]
-    joined = docs.join(gone.withColumnRenamed("doc_id", "_doc"), F.col("doc_id") == F.col("_doc"), "left")
+    # The table of lines grows with the corpus, so it is never sent to all tasks.
+    joined = docs.join(gone.withColumnRenamed("doc_id", "_doc").hint("merge"), F.col("doc_id") == F.col("_doc"), "left")
     return joined.select(
         *columns,
         F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),

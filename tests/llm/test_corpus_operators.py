@@ -297,3 +297,12 @@ def test_vectors_link_as_in_brute_force(spark):
     assert all(got[k].n_links <= linked[k].sum() for k in range(1200)) and found >= 0.9 * linked.sum() > 0
     assert all(got[k].n_links == 0 and got[k].kept for k in [*range(2000, 2006), 3000])
     assert similar_vectors.vector_groups(table.where("false")).count() == 0
+
+
+def test_lines_that_differ_in_one_word_stay(spark):
+    """Made-up template lines whose last words share a 32-bit hash."""
+    texts = ["posted on the forum by n17968", "posted on the forum by n206081", "posted on the forum by n17968"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert docs.selectExpr("hash(split(text, ' ')[5]) AS h").distinct().count() == 1
+    kept = {row.doc_id: row.text for row in line_dedup.without_repeated_lines(docs).collect()}
+    assert kept == {0: texts[0], 1: texts[1], 2: ""}
