@@ -17,20 +17,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.common import bound, stored, words_of
+from farebox.llm.common import passing, stored, words_of
 
 # Share of the words of two lines together that both must have.
 LEAST_SIMILARITY = 0.9
 # Lines of fewer different words go only if an earlier line has the same words; at the usual similarity no others could match.
 LEAST_WORDS = 5
-# Words are counted by hash in this many counters of a byte; counts only order words, so sharing one does no harm.
-COUNTERS = 1 << 22
-BLOCK = 1 << 12
-UNSEEN = "\x01"
+# Words are counted by hash in this many counters; counts only order words, so sharing one does no harm.
+COUNTERS = 1 << 18
 # Lets Spark filter tables from this size on before a shuffle join.
 EARLY_FILTER = {"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1m"}
-# Words that occur once have numbers below this, since the magnitude of their count is 0.
-ONCE = 1 << 32
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
@@ -39,30 +35,23 @@ def lines_of(docs: DataFrame) -> DataFrame:
 
 
 def line_words(docs: DataFrame) -> DataFrame:
-    """doc_id, line (from 0), a 64-bit hash of the set of words of each line, and a shorter hash of each word.
+    """doc_id, line, a hash of the set of words of each line, and a shorter hash of each word.
 
     Short hashes only find and order candidates.  Whether lines are alike is decided on the set or on the words themselves.
     """
-    found = F.array_distinct(words_of(F.col("content")))
-    return lines_of(docs).select("doc_id", "line", F.xxhash64(F.sort_array(found)).alias("set"), F.transform(found, lambda w: F.hash(w)).alias("words"))
+    hashes = F.array_distinct(F.transform(words_of(F.col("content")), lambda w: F.xxhash64(w)))
+    lines = lines_of(docs).select("doc_id", "line", hashes.alias("hashes"))
+    short = F.transform("hashes", lambda h: F.shiftright(h, 32).cast("int"))
+    return lines.select("doc_id", "line", F.xxhash64(F.sort_array("hashes")).alias("set"), short.alias("words"))
 
 
 def by_rarity(lines: DataFrame) -> DataFrame:
     """Add `order`: the words from rare to common as numbers, made of the magnitude of their count and their hash."""
     counter = lambda w: w.bitwiseAND(COUNTERS - 1)
     counts = lines.select(F.explode("words").alias("w")).groupBy(counter(F.col("w")).alias("counter")).agg(F.count(F.lit(1)).alias("n"))
-    digit = F.char(F.floor(F.log2("n") * 2) + 1)  # one ASCII character each
-    entry = F.struct(F.col("counter").bitwiseAND(BLOCK - 1).alias("at"), digit.alias("digit"))
-
-    def joined(entries: Column) -> Column:
-        gap = lambda entry, k: F.repeat(F.lit(UNSEEN), entry["at"] - F.coalesce(F.get(entries, k - 1)["at"], F.lit(-1)) - 1)
-        return F.array_join(F.transform(entries, lambda entry, k: F.concat(gap(entry, k), entry["digit"])), "")
-
-    blocks = counts.groupBy(F.floor(F.col("counter") / BLOCK).alias("block")).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    found = dict(blocks.select("block", bound(F.col("entries"), joined)).collect())  # COUNTERS bytes at most, however large the corpus
-    table = F.lit("".join(found.get(k, "").ljust(BLOCK, UNSEEN) for k in range(COUNTERS // BLOCK)).encode())
-    magnitude = lambda w: F.ascii(F.substring(table, counter(w) + 1, F.lit(1)).cast("string")) - 1
-    place = lambda w: F.shiftleft(magnitude(w).cast("long"), 32) + w.cast("long").bitwiseAND(0xFFFFFFFF)
+    found = dict(counts.select("counter", F.floor(F.log2("n") * 2)).collect())  # at most COUNTERS small numbers
+    magnitudes = F.split(F.lit(",".join(str(found.get(k, 0)) for k in range(COUNTERS))), ",").cast("array<int>")  # folded to a constant
+    place = lambda w: F.shiftleft(F.get(magnitudes, counter(w)).cast("long"), 32) + w.cast("long").bitwiseAND(0xFFFFFFFF)
     return lines.withColumn("order", F.sort_array(F.transform("words", place)))
 
 
@@ -90,22 +79,21 @@ def matches(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
 
 def later_lines(docs: DataFrame, similarity: float = LEAST_SIMILARITY) -> DataFrame:
     """doc_id and line (from 0) of every line that an earlier one, by doc_id and line, equals or nearly equals."""
-    # Blank lines go after the table is stored: a filter on the sets would make Spark build each of them twice.
-    words = stored(line_words(docs), "line-words").where(F.size("words") > 0)
-    ordered = by_rarity(words)
     size = F.size("order")
     bits = F.aggregate("order", F.lit(0).cast("long"), lambda seen, w: seen.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))))
-    prefix = stored(
-        ordered.select(
-            "doc_id",
-            "line",
-            "set",
-            size.alias("n"),
-            bits.alias("bits"),
-            F.slice("order", F.lit(1), (size - F.ceil(size * similarity - 1e-9) + 1).cast("int")).alias("rare"),
-        ),
-        "prefixes",
-    )
+    with passing(line_words(docs), "line-words") as words:
+        # Blank lines go after the table is stored: a filter on the sets would make Spark build each of them twice.
+        prefix = stored(
+            by_rarity(words.where(F.size("words") > 0)).select(
+                "doc_id",
+                "line",
+                "set",
+                size.alias("n"),
+                bits.alias("bits"),
+                F.slice("order", F.lit(1), (size - F.ceil(size * similarity - 1e-9) + 1).cast("int")).alias("rare"),
+            ),
+            "prefixes",
+        )
     place = F.struct("doc_id", "line")
     # Copies have the same bits and words, so the least row of a set is its earliest line.
     least = F.min(F.struct("doc_id", "line", "bits", "rare")).alias("first")
@@ -115,7 +103,6 @@ def later_lines(docs: DataFrame, similarity: float = LEAST_SIMILARITY) -> DataFr
         prefix.join(copied, (F.col("set") == F.col("_set")) & (F.col("n") == F.col("_n"))).where(place > F.col("first")).select("doc_id", "line")
     )
     postings = firsts.where(F.col("n") >= LEAST_WORDS).select("first.*", "n").select("doc_id", "line", "n", "bits", F.posexplode("rare").alias("at", "word"))
-    postings = postings.where(F.col("word") >= ONCE)  # a word that stands in one line alone leads to no other
 
     entry = F.struct("doc_id", "line", "n", "bits", "at")
     leads = stored(postings.groupBy("word").agg(F.min(entry).alias("lead"), F.count(F.lit(1)).alias("lines")).where("lines > 1"), "leads")

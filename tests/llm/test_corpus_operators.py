@@ -301,8 +301,8 @@ def test_vectors_link_as_in_brute_force(spark):
 
 def test_lines_that_differ_in_one_word_stay(spark):
     """Made-up template lines whose last words share a 32-bit hash."""
-    texts = ["posted on the forum by n17968", "posted on the forum by n206081", "posted on the forum by n17968"]
+    texts = ["posted on the forum by n67621", "posted on the forum by n76301", "posted on the forum by n67621"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    assert docs.selectExpr("hash(split(text, ' ')[5]) AS h").distinct().count() == 1
+    assert docs.selectExpr("shiftright(xxhash64(split(text, ' ')[5]), 32) AS h").distinct().count() == 1
     kept = {row.doc_id: row.text for row in line_dedup.without_repeated_lines(docs).collect()}
     assert kept == {0: texts[0], 1: texts[1], 2: ""}
