@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.common import passing, stored, words_of
+from farebox.llm.common import EARLY_FILTER, passing, stored, words_of
 
 # Share of the words of two lines together that both must have.
 LEAST_SIMILARITY = 0.9
@@ -25,8 +25,6 @@ LEAST_SIMILARITY = 0.9
 LEAST_WORDS = 5
 # Words are counted by hash in this many counters; counts only order words, so sharing one does no harm.
 COUNTERS = 1 << 18
-# Lets Spark filter tables from this size on before a shuffle join.
-EARLY_FILTER = {"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1m"}
 
 
 def lines_of(docs: DataFrame) -> DataFrame:

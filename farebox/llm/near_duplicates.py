@@ -7,21 +7,22 @@ candidates, and a link is made only if their full sets are alike.
 
 Equal sets are one document from the start.  Within a band's bucket, members
 are first held against one member at a time, at most one comparison per
-document and pass, until passes find few new links.  That joins large groups
-without forming their pairs.  Only pairs whose documents are still in
-different components are compared afterwards.
+document and pass.  That joins most of a large group.  Members that are still
+in different components are then compared in blocks of about a thousand, with
+one matrix product for a block and no row for a pair.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.common import stored
+from farebox.llm.common import EARLY_FILTER, stored
 from farebox.llm.graph import components
 from farebox.llm.shingles import alike, mixed, shingle_sets
 
@@ -32,8 +33,11 @@ SHINGLES_AT_ONCE = 2048
 # Pairs go on to the full comparison if this many coordinates agree in their low byte.
 # At a similarity of 0.75 that is 96 on average, give or take 5.
 LIKELY_COORDINATES = 60
-# Passes end when one adds no more than this share of the links so far; what is left is compared pair by pair.
-FEW_NEW_LINKS = 0.05
+# Passes of one comparison per document, before all members of a bucket that are still apart are compared.
+PASSES = 2
+# Sets are compared in blocks of at most about so many documents and shingles.
+BLOCK_DOCUMENTS = 1024
+BLOCK_SHINGLES = 1 << 20
 
 
 def second_permutation(x: np.ndarray) -> np.ndarray:
@@ -156,11 +160,90 @@ def one_each(members: DataFrame, turn: int, percent: int) -> DataFrame:
     return met.select(F.least("doc_id", "lead._doc_id").alias("a"), F.greatest("doc_id", "lead._doc_id").alias("b")).distinct()
 
 
-def all_apart(members: DataFrame, percent: int) -> DataFrame:
-    """All pairs of a bucket that lie in different components so far."""
-    others = members.select("band", *[F.col(c).alias(f"_{c}") for c in ("doc_id", "n_shingles", "component")])
-    pairs = members.join(others, "band").where(apart(percent) & (F.col("doc_id") < F.col("_doc_id")))
-    return pairs.select(F.col("doc_id").alias("a"), F.col("_doc_id").alias("b")).distinct()
+def set_blocks(members: DataFrame) -> DataFrame:
+    """Members of each bucket in blocks of bounded size, such that all that lie in different components meet: once or more as row and column.
+
+    Two such members cannot both be in the bucket's largest component, so only the others are rows.
+    """
+    parts = stored(members.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("size")), "parts")
+    blocks = lambda n, size: F.greatest(F.ceil(n / BLOCK_DOCUMENTS), F.ceil(size / BLOCK_SHINGLES)).cast("int")
+    buckets = (
+        parts.groupBy("band")
+        .agg(F.max(F.struct("n", "size", "component")).alias("main"), F.sum("n").alias("n"), F.sum("size").alias("size"))
+        .select(
+            F.col("band").alias("_band"),
+            F.col("main.component").alias("main"),
+            blocks(F.col("n"), F.col("size")).alias("columns"),
+            F.greatest(blocks(F.col("n") - F.col("main.n"), F.col("size") - F.col("main.size")), F.lit(1)).alias("rows"),
+        )
+    )
+    known = members.join(buckets, F.col("band") == F.col("_band"))
+    own = lambda salt, count: F.pmod(F.xxhash64(F.lit(salt), "doc_id"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    kept = ["band", "doc_id", "component"]
+    rows = known.where("component <> main").select(*kept, F.lit(True).alias("is_row"), own(0, "rows").alias("i"), every("columns").alias("j"))
+    columns = known.select(*kept, F.lit(False).alias("is_row"), every("rows").alias("i"), own(1, "columns").alias("j"))
+    return rows.unionByName(columns)
+
+
+def shared_counts(rows: list[np.ndarray], columns: list[np.ndarray]) -> np.ndarray:
+    """Number of shingles that each row's set shares with each column's, as a product of incidence matrices."""
+    known, at = np.unique(np.concatenate(rows), return_inverse=True)
+    found = np.concatenate(columns)
+    place = np.minimum(np.searchsorted(known, found), len(known) - 1)
+    there = known[place] == found
+    of_row = np.repeat(np.arange(len(rows)), [len(x) for x in rows])
+    of_column = np.repeat(np.arange(len(columns)), [len(x) for x in columns])[there]
+    place = place[there]
+    shared = np.zeros((len(rows), len(columns)), np.float32)
+    for start in range(0, len(known), SHINGLES_AT_ONCE):
+        one, other = (np.zeros((n, min(SHINGLES_AT_ONCE, len(known) - start)), np.float32) for n in shared.shape)
+        for matrix, owner, number in ((one, of_row, at), (other, of_column, place)):
+            inside = (number >= start) & (number < start + SHINGLES_AT_ONCE)
+            matrix[owner[inside], number[inside] - start] = 1
+        shared += one @ other.T
+    return shared
+
+
+def links_apart(members: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Links between members of a bucket that lie in different components so far, by their full shingle sets.
+
+    Sets are compared a block at a time.  Of a document's links to one component in a block, one is returned.
+    """
+    ids = stored(members.select(F.col("doc_id").alias("_id"), "n_shingles").distinct(), "ids").where("n_shingles > 0")
+
+    def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [own.tobytes() for own in shingle_sets(batch.column(1).to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["_id", "shingles"])
+
+    # By their ids, Spark leaves out most other documents before the shuffle.
+    texts = docs.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("_id"), "left_semi").dropDuplicates(["doc_id"])
+    sets = stored(texts.mapInArrow(sets_of, "_id long, shingles binary"), "sets", EARLY_FILTER)
+    key = ["band", "i", "j"]
+    dealt = set_blocks(members).join(sets, F.col("doc_id") == F.col("_id")).drop("_id").repartition(*key).sortWithinPartitions(*key)
+
+    def compare(group: list[dict]) -> tuple[list[int], list[int]]:
+        sides = [[x for x in group if x["is_row"] == side] for side in (True, False)]
+        if not all(sides):
+            return [], []
+        rows, columns = ([np.frombuffer(x["shingles"], np.uint64) for x in side] for side in sides)
+        sizes = np.array([len(x) for x in rows])[:, None] + np.array([len(x) for x in columns])
+        shared = shared_counts(rows, columns)
+        (one, other), (id_a, id_b) = ([np.array([x[c] for x in side]) for side in sides] for c in ("component", "doc_id"))
+        a, b = np.nonzero((one[:, None] != other) & (100 * shared >= percent * (sizes - shared)))
+        _, first = np.unique(np.stack([a, other[b]]), axis=1, return_index=True)
+        a, b = id_a[a[first]], id_b[b[first]]
+        return np.minimum(a, b).tolist(), np.maximum(a, b).tolist()
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for _, group in groupby(rows, lambda row: (row["band"], row["i"], row["j"])):
+            a, b = compare(list(group))
+            if a:
+                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+    return dealt.mapInArrow(find, "a long, b long").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
@@ -187,17 +270,12 @@ def near_duplicate_groups(docs: DataFrame, percent: int = LEAST_PERCENT) -> Data
         signed.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "sketch").dropDuplicates(["doc_id"]), "sketches"
     )
 
+    members = shared.withColumn("component", F.col("doc_id"))
     links = docs.sparkSession.createDataFrame([], "a long, b long")
-    turn, total = 0, 0
-    while True:
+    for turn in range(PASSES):
+        links = links.unionByName(stored(verified(likely(one_each(members, turn, percent), sketches), docs, percent), "verified"))
         members = open_members(shared, links)
-        found = stored(verified(likely(one_each(members, turn, percent), sketches), docs, percent), "verified")
-        new = found.count()
-        links, turn, total = links.unionByName(found), turn + 1, total + new
-        if new <= total * FEW_NEW_LINKS:
-            break
-    pairs = all_apart(open_members(shared, links), percent)
-    links = links.unionByName(stored(verified(likely(pairs, sketches), docs, percent), "verified"))
+    links = links.unionByName(stored(links_apart(members, docs, percent), "links-apart"))
     labels = components(links)
     groups = stored(
         sets.join(labels.withColumnRenamed("id", "first_id"), "first_id", "left").select(
