@@ -208,7 +208,7 @@ def shared_counts(rows: list[np.ndarray], columns: list[np.ndarray]) -> np.ndarr
 def links_apart(members: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Links between members of a bucket that lie in different components so far, by their full shingle sets.
 
-    Sets are compared a block at a time.  Of a document's links to one component in a block, one is returned.
+    Sets are compared a block at a time.  Of a block's links, only as many are returned as join the same components.
     """
     ids = stored(members.select(F.col("doc_id").alias("_id"), "n_shingles").distinct(), "ids").where("n_shingles > 0")
 
@@ -231,10 +231,16 @@ def links_apart(members: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
         sizes = np.array([len(x) for x in rows])[:, None] + np.array([len(x) for x in columns])
         shared = shared_counts(rows, columns)
         (one, other), (id_a, id_b) = ([np.array([x[c] for x in side]) for side in sides] for c in ("component", "doc_id"))
-        a, b = np.nonzero((one[:, None] != other) & (100 * shared >= percent * (sizes - shared)))
-        _, first = np.unique(np.stack([a, other[b]]), axis=1, return_index=True)
-        a, b = id_a[a[first]], id_b[b[first]]
-        return np.minimum(a, b).tolist(), np.maximum(a, b).tolist()
+        linked = 100 * shared >= percent * (sizes - shared)
+        _, label = np.unique(np.concatenate([one, other]), return_inverse=True)
+        joined: list[tuple[int, int]] = []
+        for a in range(len(one)):
+            met = np.flatnonzero(linked[a])
+            labels, first = np.unique(label[len(one) + met], return_index=True)
+            new = labels != label[a]
+            joined += [(int(id_a[a]), int(b)) for b in id_b[met[first[new]]]]
+            label[np.isin(label, labels)] = label[a]
+        return [min(pair) for pair in joined], [max(pair) for pair in joined]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
