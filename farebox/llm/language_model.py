@@ -69,6 +69,11 @@ def training_counts(training: DataFrame) -> DataFrame:
     return parts.groupBy(F.col("word").cast("string").alias("word")).agg(F.sum("n").alias("n"))
 
 
+def fields_of(record) -> tuple:
+    """A record's values, to be broadcast: unlike tasks, broadcasts do not carry the record's class."""
+    return tuple(vars(record).values())
+
+
 @dataclass
 class Vocabulary:
     """Frequent words with their counts, and the weight of each ending's words."""
@@ -121,10 +126,10 @@ ENCODED = (
 
 def encode_documents(docs: DataFrame, known: Vocabulary) -> DataFrame:
     """Texts as word classes (16-bit), with what frequent words add to the scores and the rare words to look up."""
-    shared = docs.sparkSession.sparkContext.broadcast(known)
+    shared = docs.sparkSession.sparkContext.broadcast(fields_of(known))
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = shared.value
+        known = Vocabulary(*shared.value)
         number = {w: k for k, w in enumerate(known.words)}
         own = min(OWN_CLASSES, len(known.words))
         classes = np.array([k if k < own else own + ending_of(w) for k, w in enumerate(known.words)] or [0], np.uint16)
@@ -252,12 +257,19 @@ def first_model(sample: pd.Series, classes: int) -> Model:
 
 
 def starting_sample(training: DataFrame) -> pd.Series:
-    """Classes of a bounded number of stretches, drawn from all training documents."""
+    """Classes of a bounded number of stretches, drawn from all training documents.
+
+    Only about four times as many stretches as wanted leave their documents, however many tasks there are.
+    """
     size = 2 * STRETCH  # bytes
     last = F.floor((F.octet_length("classes") - 1) / size).cast("int")
-    cut = lambda k: F.struct(k.alias("k"), F.substring("classes", k * size + 1, F.lit(size)).alias("classes"))
-    pieces = training.select("doc_id", F.explode(F.transform(F.sequence(F.lit(0), last), cut)).alias("piece")).select("doc_id", "piece.*")
-    return pieces.orderBy(F.xxhash64("doc_id", "k"), "doc_id", "k").select("classes").limit(SAMPLE_STRETCHES).toPandas()["classes"]
+    count = training.agg(F.sum(last + 1)).first()[0] or 0
+    chance = int(min(1.0, 4 * SAMPLE_STRETCHES / max(1, count)) * (1 << 30))
+    draw = lambda k: F.pmod(F.xxhash64("doc_id", k), F.lit(1 << 30))
+    drawn = F.filter(F.sequence(F.lit(0), last), lambda k: draw(k) <= chance)
+    cut = lambda k: F.struct(draw(k).alias("draw"), k.alias("k"), F.substring("classes", k * size + 1, F.lit(size)).alias("classes"))
+    pieces = training.select("doc_id", F.explode(F.transform(drawn, cut)).alias("piece")).select("doc_id", "piece.*")
+    return pieces.orderBy("draw", "doc_id", "k").select("classes").limit(SAMPLE_STRETCHES).toPandas()["classes"]
 
 
 def gathered(model: Model, training: DataFrame) -> tuple[Model, float]:
@@ -265,14 +277,14 @@ def gathered(model: Model, training: DataFrame) -> tuple[Model, float]:
 
     Returns the next model and the log likelihood of the documents under the given one.
     """
-    shared = training.sparkSession.sparkContext.broadcast(model)
+    shared = training.sparkSession.sparkContext.broadcast(fields_of(model))
     size = STATES + 2 + len(model.emit)  # starts, transitions, emissions and likelihood as rows of one table
 
     def expect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = np.zeros((size, STATES))
+        model, sums = Model(*shared.value), np.zeros((size, STATES))
         for batch in batches:
             if len(batch):
-                start, moves, emissions, likelihood = summed_counts(shared.value, batch["classes"])
+                start, moves, emissions, likelihood = summed_counts(model, batch["classes"])
                 sums += np.concatenate([start[None], moves, emissions, np.full((1, STATES), likelihood)])
         rows = np.flatnonzero(sums.any(axis=1))
         yield pd.DataFrame({"row": rows} | {f"s{k}": sums[rows, k] for k in range(STATES)})
@@ -318,12 +330,13 @@ def score_documents(docs: DataFrame) -> DataFrame:
         .groupBy("row")
         .agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("log_rare"), F.count("n").alias("n_rare"))
     )
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(fields_of(model))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model = Model(*shared.value)
         for batch in batches:
             if len(batch):
-                found = log_likelihoods(shared.value, [np.frombuffer(data, np.uint16) for data in batch["classes"]])
+                found = log_likelihoods(model, [np.frombuffer(data, np.uint16) for data in batch["classes"]])
                 yield batch.drop(columns="classes").assign(log_classes=found)
 
     fields = "doc_id long, held_out boolean, n_tokens long, n_frequent long, log_counts double, log_shared double, row long"
