@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm.common import stored
+from farebox.llm.common import WORD, stored
 from farebox.llm.line_dedup import without_repeated_lines
 from farebox.llm.mixing import mix_documents
 from farebox.llm.near_duplicates import without_near_duplicates
@@ -20,13 +20,13 @@ from farebox.sources.landing import read_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
+    """Drop documents that the quality rules reject, null and blank texts among them."""
     return judge_documents(docs).where("kept").select(*docs.columns)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Take repeated lines out of the texts; a document goes only if nothing is left of it."""
-    cleaned = without_repeated_lines(docs).where("n_removed = 0 or trim(text) <> ''")
+    """Take repeated lines out of the texts; a document goes if no word is left of it."""
+    cleaned = without_repeated_lines(docs).where(F.col("text").rlike(WORD))
     return cleaned.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
