@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators import ranking, reports
 from farebox.plans.silver import bronze_trips, drop_id, silver_with_ids
-from farebox.schemas import SILVER_TRIPS
+from farebox.schemas import COVERED_END, COVERED_START, SILVER_TRIPS
 from farebox.session import new_run_folder, run_time, use_wall_clock
 from farebox.sources import landing
 from farebox.sources.layers import read_layer, scratch_table, write_layer
@@ -740,6 +740,22 @@ def zone_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return demand_forecast(scratch_table(demand, "hourly-demand"), datetime(2023, 12, 25))
 
 
+def demand_surges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of hours in which a pickup zone had far more trips than usual, to learn when cabs were short."""
+    from farebox.operators.demand import demand_surges as surges
+
+    demand = reports.zone_hourly_demand(TripSources.open(spark, source_dir).trips_once)
+    return surges(scratch_table(demand, "hourly-demand"))
+
+
+def demand_change_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days of the covered year from which a pickup zone lastingly had more or fewer trips."""
+    from farebox.operators.demand import demand_change_points as changes
+
+    demand = reports.zone_hourly_demand(TripSources.open(spark, source_dir).trips_once)
+    return changes(demand, *(datetime.fromisoformat(at).date() for at in (COVERED_START, COVERED_END)))
+
+
 def layer_format_migration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Move the layer tables from Parquet to ORC, compare every copy, and go on refreshing them as ORC."""
     from farebox.plans import refresh

@@ -500,6 +500,26 @@ SELECT pickup_location_id, dropoff_location_id, CAST(sum(n) AS BIGINT) AS trip_c
 FROM sizes GROUP BY ALL
 """
 
+DEMAND_SURGES_SQL = _ONCE_CTE + """
+, hourly AS (
+  SELECT pickup_location_id, date_trunc('hour', pickup_at) AS hour_start, count(*) AS trips FROM once GROUP BY ALL
+), compared AS (
+  SELECT *, sum(trips) OVER (PARTITION BY pickup_location_id, hour(hour_start))
+            / (SELECT count(DISTINCT hour_start::DATE) FROM hourly) AS usual
+  FROM hourly
+), busy AS (
+  SELECT *, coalesce(hour_start - lag(hour_start) OVER w > INTERVAL 3 HOURS, true) AS apart
+  FROM compared WHERE trips >= 3 AND trips >= 3 * usual
+  WINDOW w AS (PARTITION BY pickup_location_id ORDER BY hour_start)
+), surges AS (
+  SELECT *, count(*) FILTER (apart) OVER (PARTITION BY pickup_location_id ORDER BY hour_start) AS surge FROM busy
+)
+SELECT pickup_location_id, min(hour_start) AS surge_start, max(hour_start) + INTERVAL 1 HOUR AS surge_end,
+       count(*) AS busy_hours, CAST(sum(trips) AS BIGINT) AS trip_count, max(trips) AS peak_trips,
+       sum(usual) AS usual_trips
+FROM surges GROUP BY pickup_location_id, surge
+"""
+
 ROUTE_TIME_ESTIMATES_SQL = _ONCE_CTE.replace("WITH typed", "WITH RECURSIVE typed", 1) + """
 , routes AS (
   SELECT pickup_location_id AS a, dropoff_location_id AS b, quantile_disc(duration_s, 0.5) AS seconds

@@ -49,6 +49,7 @@ CASES = {
     "refund_reconciliation": (jobs.refund_reconciliation, ref.REFUND_RECONCILIATION_SQL),
     "near_match_trips": (jobs.near_match_trips, ref.NEAR_MATCH_TRIPS_SQL),
     "shared_ride_potential": (jobs.shared_ride_potential, ref.SHARED_RIDE_POTENTIAL_SQL),
+    "demand_surges": (jobs.demand_surges, ref.DEMAND_SURGES_SQL),
     "route_time_estimates": (jobs.route_time_estimates, ref.ROUTE_TIME_ESTIMATES_SQL),
     "public_trip_release": (jobs.public_trip_release, ref.PUBLIC_TRIP_RELEASE_SQL),
     "zone_enrichment": (jobs.zone_enrichment, ref.ZONE_ENRICHMENT_SQL),
