@@ -1,9 +1,10 @@
 """Quality rules for documents: repetition limits and distance from the language's usual distribution.
 
-Each text is read once and reduced to counts: characters by class, common
-words by word, repetitions.  Summed over all documents of a language, the
-same counts say what is usual there; a document's own shares are compared
-with them by Jensen-Shannon distance.  How far a text may be from the usual
+The most common words of each language are learned from all its texts.  Each
+text is then reduced to counts: characters by class, common words by word,
+repetitions.  Summed over all documents of a language, the same counts say
+what is usual there; a document's own shares are compared with them by
+Jensen-Shannon distance.  How far a text may be from the usual
 common words follows from how far texts of its language are.  Short texts are not judged by
 distance, as their shares say little.
 """
@@ -24,17 +25,12 @@ MOST_REPEATED_PERCENT = 20
 CLASSES = (r"\p{Ll}+", BLANKS, r"\p{Lu}+", r"\p{Nd}+", r"[.,;:!?'\"()\-]+", r"[\p{L}\p{M}]+")
 BLANK_CLASS = 1
 
-# The most common words of English, French, German and Spanish.  Texts in other languages have shares of them, too.
-COMMON_WORDS = sorted(
-    set(
-        """
-        the of and to in a is that it for
-        de la le et les des en un du une
-        der die und in den von zu das mit sich
-        de la que el en y a los se del
-        """.split()
-    )
-)
+# So many words of each language count as common.  They are found by a sketch that keeps this many words per language
+# and task, and so misses a count by at most about 0.02% of the language's words.
+COMMON_WORDS = 8
+TRACKED_WORDS = 16384
+# Languages with less than this share of all text learn their common words together.
+LEAST_LANGUAGE_SHARE = 0.001
 
 # Texts below these sizes are not judged by the shares of classes or of common words.
 LEAST_CHARS_FOR_CLASSES = 200
@@ -71,10 +67,26 @@ def repeated_words(words: Column) -> Column:
     return F.when(F.size(words) <= WINDOW, 0).otherwise(bound(bound(hashes, runs), counted)).cast("long")
 
 
-def text_counts(docs: DataFrame) -> DataFrame:
+def large_languages(docs: DataFrame) -> list[str]:
+    """Languages with LEAST_LANGUAGE_SHARE of all text or more: a thousand at most."""
+    sizes = docs.where("lang is not null").groupBy("lang").agg(F.sum(F.octet_length("text")).alias("size"))
+    total = sizes.agg(F.sum("size").alias("total"))  # one row
+    large = sizes.crossJoin(F.broadcast(total)).where(F.col("size") >= LEAST_LANGUAGE_SHARE * F.col("total"))
+    return sorted(r.lang for r in large.select("lang").collect())
+
+
+def common_words(docs: DataFrame, languages: list[str]) -> list[str]:
+    """The most common words made of letters in each of the languages, and in all others together."""
+    words = docs.where("lang is not null").select(F.when(F.col("lang").isin(languages), F.col("lang")).alias("lang"), F.explode(words_of(F.col("text"))).alias("word"))
+    top = words.groupBy("lang").agg(F.expr(f"approx_top_k(word, {4 * COMMON_WORDS}, {TRACKED_WORDS})").alias("top"))
+    letters = F.filter(F.col("top.item"), lambda w: w.rlike(r"^[\p{L}\p{M}]+$"))
+    return sorted({word for r in top.select(F.slice(letters, 1, COMMON_WORDS).alias("words")).collect() for word in r.words})
+
+
+def text_counts(docs: DataFrame, common: list[str]) -> DataFrame:
     """Add n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, classes and common.
 
-    `classes` counts characters by class, `common` counts words by common word, with all others last.
+    `classes` counts characters by class, `common` maps each common word of the text to its count, and "" to that of all other words.
     """
     docs = docs.withColumns({"_words": words_of(F.col("text")), "_rest0": F.coalesce("text", F.lit(""))})
     for k, pattern in enumerate(CLASSES):  # each step leaves less to look through
@@ -89,19 +101,23 @@ def text_counts(docs: DataFrame) -> DataFrame:
             "n_dup_lines": bound(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
             "n_repeat_words": repeated_words(F.col("_words")),
             "classes": F.array(*[a - b for a, b in zip(sizes, sizes[1:])], sizes[-1]),
-            "_common": F.filter("_words", lambda w: w.isin(COMMON_WORDS)),
+            "_common": F.filter("_words", lambda w: w.isin(common)),
         }
     )
-    # One small lambda: an expression for each word would grow past what the JVM compiles.
-    found = F.transform(F.lit(COMMON_WORDS), lambda w: F.size("_common") - F.size(F.array_remove("_common", w)))
-    return docs.withColumn("common", F.concat(found, F.array(F.size("_words") - F.size("_common")))).drop("_words", "_common", *[f"_rest{k}" for k in range(len(CLASSES) + 1)])
+    entry = lambda word, n: F.struct(word.alias("word"), n.alias("n"))
+    found = F.transform(F.array_distinct("_common"), lambda w: entry(w, F.size("_common") - F.size(F.array_remove("_common", w))))
+    others = F.array(entry(F.lit(""), F.size("_words") - F.size("_common")))
+    return docs.withColumn("common", F.map_from_entries(F.concat(found, others))).drop("_words", "_common", *[f"_rest{k}" for k in range(len(CLASSES) + 1)])
 
 
 def language_references(counts: DataFrame) -> DataFrame:
-    """Shares of classes and common words over all texts of each language: lang, classes, common."""
-    sums = lambda name, n: F.array(*[F.sum(F.col(name)[k]).cast("double") for k in range(n)]).alias(name)
+    """Over all texts of each language: lang, classes (character counts) and common (shares of common words)."""
     known = counts.where("lang is not null and n_words > 0")
-    return known.groupBy("lang").agg(sums("classes", len(CLASSES) + 1), sums("common", len(COMMON_WORDS) + 1))
+    classes = known.groupBy("lang").agg(F.array(*[F.sum(F.col("classes")[k]).cast("double") for k in range(len(CLASSES) + 1)]).alias("classes"), F.sum("n_words").alias("_total"))
+    words = known.select("lang", F.explode("common").alias("word", "n")).groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    entries = words.groupBy("lang").agg(F.collect_list(F.struct("word", "n")).alias("_entries"))  # common words only
+    shares = F.map_from_entries(F.transform("_entries", lambda e: F.struct(e["word"], e["n"] / F.col("_total"))))
+    return classes.join(entries, "lang").select("lang", "classes", shares.alias("common"))
 
 
 def js_distance(counts: Column, reference: Column) -> Column:
@@ -116,12 +132,22 @@ def js_distance(counts: Column, reference: Column) -> Column:
     return bound(F.array(total(counts), total(reference)), distance)
 
 
+def word_distance(common: Column, n_words: Column, usual: Column) -> Column:
+    """Jensen-Shannon distance, 0 to 1, between the common words of a text and the usual shares.
+
+    Words that only one side has add nothing to the sum, which is 0 if all are such and -2 if the shares are equal.
+    """
+    term = lambda p, q: F.when((p > 0) & (q > 0), p * F.log2(p / (p + q)) + q * F.log2(q / (p + q))).otherwise(0.0)
+    both = F.aggregate(F.map_entries(common), F.lit(0.0), lambda total, e: total + term(e["value"] / n_words, usual[e["key"]]))
+    return F.sqrt(F.greatest(F.lit(0.0), 1 + both / 2))
+
+
 def word_limits(counts: DataFrame, references: DataFrame) -> DataFrame:
     """Add `most`, the largest distance of common words that passes, to the references."""
     usual = references.select(F.col("lang").alias("_lang"), F.col("common").alias("_common"))
-    long_texts = counts.where(F.col("n_words") >= LEAST_WORDS_FOR_COMMON).select("lang", "common")
+    long_texts = counts.where(F.col("n_words") >= LEAST_WORDS_FOR_COMMON).select("lang", "n_words", "common")
     # Rounded, so that a language has few different distances however many texts it has.
-    distance = F.round(js_distance(F.col("common"), F.col("_common")), 3)
+    distance = F.round(word_distance(F.col("common"), F.col("n_words"), F.col("_common")), 3)
     spread = long_texts.join(usual, F.col("lang") == F.col("_lang")).groupBy("_lang").agg(F.percentile(distance, F.array(F.lit(0.25), F.lit(0.5))).alias("_at"))
     low, middle = F.col("_at")[0], F.col("_at")[1]
     most = F.greatest(F.lit(LEAST_WORD_LIMIT), middle + WORD_SPREADS * (middle - low))  # the least limit where there are no long texts
@@ -137,24 +163,25 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     Null texts count as empty and fail, as does any text of fewer than
     LEAST_WORDS words.  Repeated rows are judged alike; an empty table gives no
     rows.  Documents without a language are held against the nearest reference
-    of all.  Columns of `docs` keep their values, but for those named like an added one.
+    among the languages with a thousandth of all text or more.  Columns of `docs` keep their values, but for those named like an added one.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    counts = stored(text_counts(docs.select(row, "text", "lang")).drop("text"), "counts")
+    languages = large_languages(docs)
+    counts = stored(text_counts(docs.select(row, "text", "lang"), common_words(docs, languages)).drop("text"), "counts")
     references = stored(word_limits(counts, stored(language_references(counts), "references")), "limits")
     reference = F.struct("classes", "common", "most")
     own = references.select(F.col("lang").alias("_lang"), F.array(reference).alias("_own"))
-    every = references.agg(F.collect_list(reference).alias("_every"))  # one row
-    against = F.when(F.col("lang").isNull(), F.col("_every")).otherwise(F.col("_own"))
-    nearest = lambda name: F.array_min(F.transform(against, lambda r: F.struct(js_distance(F.col(name), r[name]).alias("distance"), r["most"].alias("most"))))
+    every = references.where(F.col("lang").isin(languages)).agg(F.collect_list(reference).alias("_every"))  # one row
+    against = F.coalesce("_own", "_every")
+    nearest = lambda distance: F.array_min(F.transform(against, lambda r: F.struct(distance(r).alias("distance"), r["most"].alias("most"))))
     chars = F.aggregate("classes", F.lit(0), lambda a, b: a + b)
     distances = {
-        "class_distance": F.when(chars >= LEAST_CHARS_FOR_CLASSES, nearest("classes")["distance"]),
-        "_nearest": F.when(F.col("n_words") >= LEAST_WORDS_FOR_COMMON, nearest("common")),
+        "class_distance": F.when(chars >= LEAST_CHARS_FOR_CLASSES, nearest(lambda r: js_distance(F.col("classes"), r["classes"]))["distance"]),
+        "_nearest": F.when(F.col("n_words") >= LEAST_WORDS_FOR_COMMON, nearest(lambda r: word_distance(F.col("common"), F.col("n_words"), r["common"]))),
     }
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     far = (F.col("class_distance") > MOST_CLASS_DISTANCE) | (F.col("word_distance") > F.col("_nearest")["most"])
-    compared = counts.join(own, F.col("lang") == F.col("_lang"), "left").crossJoin(F.broadcast(every))
+    compared = counts.join(own, F.col("lang") == F.col("_lang"), "left").join(F.broadcast(every), F.col("lang").isNull(), "left")
     judged = (
         compared.withColumns(distances | {"base_failed": failed})
         .withColumn("word_distance", F.col("_nearest")["distance"])

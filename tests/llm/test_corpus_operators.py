@@ -240,6 +240,24 @@ def test_long_texts_without_common_words_are_rejected(spark):
     assert {r.doc_id for r in quality.quality_report(table).collect() if not r.kept} == {40, 41}
 
 
+def test_common_words_are_learned_in_any_language(spark):
+    """Made-up language whose common words no list could hold, and texts of it without a label."""
+    common = ["zub", "orr", "ilk", "ven", "tas", "mo"]
+    texts = {k: " ".join(np.random.default_rng(k).choice(WORDS[:340] + common * 10, 400)) for k in range(30)} | {30: prose(40, 400), 31: prose(41, 400)}
+    table = spark.createDataFrame([(k, t, None if k in (0, 31) else "xx") for k, t in texts.items()], "doc_id long, text string, lang string")
+    assert set(common) <= set(quality.common_words(table, ["xx"]))
+    assert {r.doc_id for r in quality.quality_report(table).collect() if not r.kept} == {30, 31}
+
+
+def test_word_distance_equals_plain_sum(spark):
+    a, b = {"x": 3, "y": 1, "": 6}, {"x": 0.5, "z": 0.2, "": 0.3}
+    table = spark.createDataFrame([(a, b)], "a map<string,int>, b map<string,double>")
+    found = table.select(quality.word_distance(F.col("a"), F.lit(10), F.col("b"))).first()[0]
+    pairs = [(a.get(w, 0) / 10, b.get(w, 0)) for w in {*a, *b}]
+    expected = sum(x * math.log2(2 * x / (p + q)) for p, q in pairs for x in (p, q) if x) / 2
+    assert found == pytest.approx(math.sqrt(expected))
+
+
 def test_archives_round_trip(spark, scratch):
     pages = {1: None, 2: "", 3: "x\r\n\r\r\n" * 60_000 + "é" * 150_001, 4: "same", 5: "same", 6: "WARC/1.1\r\n\r\n", 7: "\r"}
     table = spark.createDataFrame([(k, "http://a/\r\n" if k % 2 else None, t) for k, t in pages.items()], "page_id long, url string, html string")
