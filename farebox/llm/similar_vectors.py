@@ -5,7 +5,8 @@ of nearness.  Inverted lists hold, for each label and pivot, the vectors that
 have it among their nearest.  Vectors that share enough pivots are compared by
 cosine in double precision, in the list of the first pivot they share.
 
-A long list is cut into blocks, and each pair of blocks is a group of its own.
+Equal vectors of a label are one entry of the index, with the number of its
+copies, so a vector that occurs a million times is compared once.  A long list is cut into blocks, and each pair of blocks is a group of its own.
 Groups return counts and local components, never pairs.
 """
 
@@ -73,11 +74,11 @@ def index_vectors(usable: DataFrame, pivots: dict[int, np.ndarray]) -> DataFrame
                 near = nearest_pivots(np.stack(part["embedding"]).astype(float), pivots.get(size))
                 yield part.assign(size=size, pivots=list(near))
 
-    return usable.mapInPandas(describe, "vec_id long, label string, embedding array<double>, size int, pivots array<int>")
+    return usable.mapInPandas(describe, "vec_id long, label string, embedding array<double>, copies long, size int, pivots array<int>")
 
 
 def linked_in_group(group: pd.DataFrame, least_cosine: float) -> pd.DataFrame:
-    """Links between the vectors of two blocks of one list: per vector, how many and the smallest id they join it to."""
+    """Links between the vectors of two blocks of one list: per vector, to how many copies and the smallest id they join it to."""
     pivot, i, j = (int(group[c].iloc[0]) for c in ("pivot", "i", "j"))
     ids, block = group["vec_id"].to_numpy(), group["block"].to_numpy()
     units = unit_rows(np.stack(group["embedding"]).astype(float))
@@ -91,7 +92,7 @@ def linked_in_group(group: pd.DataFrame, least_cosine: float) -> pd.DataFrame:
     if i != j:  # pairs inside a block belong to that block's own group
         candidate &= block[:, None] != block
     linked = candidate & (units @ units.T >= least_cosine)
-    counts = linked.sum(axis=1)
+    counts = linked @ group["copies"].to_numpy()
     root = ids.copy()
     while True:
         low = np.minimum(root, np.where(linked, root, np.iinfo(np.int64).max).min(axis=1))
@@ -102,22 +103,34 @@ def linked_in_group(group: pd.DataFrame, least_cosine: float) -> pd.DataFrame:
     return pd.DataFrame({"vec_id": ids[some], "n": counts[some], "root": root[some]})
 
 
+def pivot_sample(vectors: DataFrame) -> list[list[float]]:
+    """Up to MOST_PIVOTS vectors, drawn by their ids; only about four times as many leave their tasks."""
+    count = vectors.count()
+    wanted = min(MOST_PIVOTS, count // VECTORS_PER_PIVOT + 4 * NEAREST)
+    draw = F.xxhash64("vec_id")
+    drawn = vectors.where(F.pmod(draw, F.lit(1 << 30)) <= int(min(1.0, 4 * wanted / max(1, count)) * (1 << 30)))
+    return [r.embedding for r in drawn.orderBy(draw, "vec_id").select("embedding").limit(wanted).collect()]
+
+
 def vector_groups(vectors: DataFrame, least_cosine: float = LEAST_COSINE) -> DataFrame:
     """One row per vector: n_links, component_id (smallest vec_id reachable) and kept (it is that one).
 
     Only vectors of the same label are linked.  Vectors without a label, or
     that are null, empty, zero or hold null or non-finite components, link
     with nothing, nor do vectors of different lengths or rows with the same
-    vec_id.  An empty table gives no rows; other columns are ignored.
+    vec_id.  An empty table gives no rows; other columns are ignored.  With
+    NEAREST pivots or fewer, as in small tables, all vectors of a label share
+    one list and are all compared.
     """
     parts = F.col("embedding")
     sound = F.forall(parts, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(parts, lambda x: x != 0)
     usable = vectors.where(F.col("label").isNotNull() & parts.isNotNull() & sound).select(
         "vec_id", F.col("label").cast("string").alias("label"), parts.cast("array<double>").alias("embedding")
     )
-    wanted = min(MOST_PIVOTS, usable.count() // VECTORS_PER_PIVOT + 4 * NEAREST)
-    sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").select("embedding").limit(wanted).collect()
-    indexed = stored(index_vectors(usable, choose_pivots([r[0] for r in sample])), "indexed")
+    same = ["label", "embedding"]
+    distinct = stored(usable.groupBy(*same).agg(F.min("vec_id").alias("vec_id"), F.count_distinct("vec_id").alias("copies")), "distinct")
+    entries = distinct.select("vec_id", *same, "copies")
+    indexed = stored(index_vectors(entries, choose_pivots(pivot_sample(entries))), "indexed")
 
     postings = indexed.withColumn("pivot", F.explode("pivots"))
     lists = stored(postings.groupBy("label", "size", "pivot").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")), "lists")
@@ -130,10 +143,19 @@ def vector_groups(vectors: DataFrame, least_cosine: float = LEAST_COSINE) -> Dat
     found = stored(groups.applyInPandas(lambda g: linked_in_group(g, least_cosine), "vec_id long, n long, root long"), "found")
     counts = found.groupBy("vec_id").agg(F.sum("n").alias("n"))
     reach = components(found.where("vec_id <> root").select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
+    linked = (
+        entries.join(counts, "vec_id", "left")
+        .join(reach.withColumnRenamed("id", "vec_id"), "vec_id", "left")
+        .select("vec_id", *same, "copies", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n"), F.coalesce("component", "vec_id").alias("component"))
+    )
+    linked = stored(linked, "linked")
+    # Copies take over what was found for their entry.
+    copied = usable.join(linked.where("copies > 1").drop("vec_id", "copies"), same).select("vec_id", "n", "component")
+    each = linked.where("copies = 1").select("vec_id", "n", "component").unionByName(copied)
+    per_id = each.groupBy("vec_id").agg(F.max("n").alias("n"), F.min("component").alias("component"))
     return (
         vectors.select("vec_id")
-        .join(counts, "vec_id", "left")
-        .join(reach.withColumnRenamed("id", "vec_id"), "vec_id", "left")
+        .join(per_id, "vec_id", "left")
         .select(
             "vec_id",
             F.coalesce("n", F.lit(0)).cast("long").alias("n_links"),

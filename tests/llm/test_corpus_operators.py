@@ -317,6 +317,14 @@ def test_vectors_link_as_in_brute_force(spark):
     assert similar_vectors.vector_groups(table.where("false")).count() == 0
 
 
+def test_equal_vectors_are_compared_once(spark):
+    near, far = [1.0, 0.1], [0.0, 1.0]
+    rows = [(k, [1.0, 0.0], 1) for k in range(10, 10_010)] + [(5, near, 1), (6, near, 1), (7, far, 1), (8, near, 2), (8, near, 2)]
+    got = {r.vec_id: r for r in similar_vectors.vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()}
+    assert {(r.n_links, r.component_id) for k, r in got.items() if k >= 10} == {(10_001, 5)}
+    assert [(got[k].n_links, got[k].component_id) for k in (5, 6, 7, 8)] == [(10_001, 5), (10_001, 5), (0, 7), (0, 8)]
+
+
 def test_lines_that_differ_in_one_word_stay(spark):
     """Made-up template lines whose last words share a 32-bit hash."""
     texts = ["posted on the forum by n67621", "posted on the forum by n76301", "posted on the forum by n67621"]
