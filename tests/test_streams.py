@@ -2,7 +2,12 @@
 
 import shutil
 
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
 from farebox.plans import jobs
+from farebox.schemas import STAGED_TRIP_SCHEMA
+from farebox.streaming.trips import SilverBatches, hourly_totals, read_silver
 
 
 def test_stream_without_a_valid_trip_finishes(spark, data_dir, scratch):
@@ -17,3 +22,31 @@ def test_hourly_stream_counts_every_silver_trip(spark, data_dir):
     source = f"{data_dir}/sf0.001"
     hours = jobs.streaming_hourly_revenue(spark, source).selectExpr("sum(trip_count)").first()[0]
     assert hours == jobs.silver_trips_enriched(spark, source).count()
+
+
+def test_batches_of_many_days_write_few_files_and_keep_each_trip_once(spark, tmp_path):
+    days = F.expr("timestamp_ntz'2023-01-01 08:00:00' + make_dt_interval(cast(id as int))")
+    given = {
+        "tpep_pickup_datetime": days,
+        "tpep_dropoff_datetime": days + F.expr("interval 10 minutes"),
+        "pulocationid": F.lit(1),
+        "dolocationid": F.lit(1),
+        "loaded_at": F.current_timestamp(),
+    }
+    fields = [f for f in StructType.fromDDL(STAGED_TRIP_SCHEMA) if f.name != "id"]
+    columns = [given.get(f.name, F.lit(1)).cast(f.dataType).alias(f.name) for f in fields]
+    trips = lambda first, end: spark.range(first, end).select("id", *columns)
+    again = trips(0, 200).withColumn("id", F.col("id") + 1000)
+    zones = spark.createDataFrame([(1, "Queens", "Astoria", "Boro Zone")], "location_id int, borough string, zone string, service_zone string")
+
+    paths = [str(tmp_path / name) for name in ("silver", "keys", "hours")]
+    handler = SilverBatches(zones, *paths)
+    handler(trips(0, 200), 0)
+    for _ in range(2):  # the second time is a replay
+        handler(again.union(trips(200, 220)), 1)
+    assert read_silver(spark, paths[0]).groupBy("pickup_at").count().agg(F.count("*"), F.max("count")).first() == (220, 1)
+    assert hourly_totals(spark, paths[2]).agg(F.count("*"), F.sum("trip_count")).first() == (220, 220)
+    for path in paths:
+        assert len(spark.read.parquet(path).inputFiles()) <= 2 * spark.sparkContext.defaultParallelism
+    handler(trips(0, 0), 1)
+    assert read_silver(spark, paths[0]).count() == 200
