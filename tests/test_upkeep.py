@@ -131,3 +131,18 @@ def test_only_the_months_of_a_load_are_read(spark, source):
         mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
         filters = [line for line in table._jdf.queryExecution().explainString(mode).splitlines() if "PartitionFilters" in line]
         assert filters and all("period" in line for line in filters)
+
+
+def test_stored_rows_are_copied_by_period_where_they_are_read(spark, scratch):
+    option = upkeep.SIDE_BY_SIDE[0]
+    before = spark.conf.get(option)
+    days = spark.range(400).selectExpr("id", "date_add(date'2023-01-01', cast(id as int)) as day").withColumn("day", F.expr("if(id = 3, null, day)"))
+    days.coalesce(1).write.parquet(f"{scratch}/days")
+    table = upkeep.with_period(spark.read.parquet(f"{scratch}/days"), "day")
+    upkeep.copy_periods(table, f"{scratch}/table", "parquet")
+    upkeep.copy_periods(table.where("id < 10 and id <> 3"), f"{scratch}/table", "parquet")
+    found = spark.read.parquet(f"{scratch}/table")
+    assert found.count() == 400 - 31 + 1 + 9
+    assert found.where("not period <=> cast(date_trunc('month', day) as date)").isEmpty()
+    assert len(found.inputFiles()) == 15  # fourteen months and the rows without a day
+    assert spark.conf.get(option) == before
