@@ -24,7 +24,8 @@ def test_hourly_stream_counts_every_silver_trip(spark, data_dir):
     assert hours == jobs.silver_trips_enriched(spark, source).count()
 
 
-def test_batches_of_many_days_write_few_files_and_keep_each_trip_once(spark, tmp_path):
+def trips_of_days(spark, first, end):
+    """One staged trip a day, made up for the tests; its id is the number of the day."""
     days = F.expr("timestamp_ntz'2023-01-01 08:00:00' + make_dt_interval(cast(id as int))")
     given = {
         "tpep_pickup_datetime": days,
@@ -35,12 +36,19 @@ def test_batches_of_many_days_write_few_files_and_keep_each_trip_once(spark, tmp
     }
     fields = [f for f in StructType.fromDDL(STAGED_TRIP_SCHEMA) if f.name != "id"]
     columns = [given.get(f.name, F.lit(1)).cast(f.dataType).alias(f.name) for f in fields]
-    trips = lambda first, end: spark.range(first, end).select("id", *columns)
+    return spark.range(first, end).select("id", *columns)
+
+
+def one_zone(spark):
+    return spark.createDataFrame([(1, "Queens", "Astoria", "Boro Zone")], "location_id int, borough string, zone string, service_zone string")
+
+
+def test_batches_of_many_days_write_few_files_and_keep_each_trip_once(spark, tmp_path):
+    trips = lambda first, end: trips_of_days(spark, first, end)
     again = trips(0, 200).withColumn("id", F.col("id") + 1000)
-    zones = spark.createDataFrame([(1, "Queens", "Astoria", "Boro Zone")], "location_id int, borough string, zone string, service_zone string")
 
     paths = [str(tmp_path / name) for name in ("silver", "keys", "hours")]
-    handler = SilverBatches(zones, *paths)
+    handler = SilverBatches(one_zone(spark), *paths)
     handler(trips(0, 200), 0)
     for _ in range(2):  # the second time is a replay
         handler(again.union(trips(200, 220)), 1)
@@ -50,3 +58,18 @@ def test_batches_of_many_days_write_few_files_and_keep_each_trip_once(spark, tmp
         assert len(spark.read.parquet(path).inputFiles()) <= 2 * spark.sparkContext.defaultParallelism
     handler(trips(0, 0), 1)
     assert read_silver(spark, paths[0]).count() == 200
+
+
+def test_a_batch_reads_its_trips_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(value):
+        reads.add(1)
+        return value
+
+    handler = SilverBatches(one_zone(spark), str(tmp_path / "silver"), str(tmp_path / "keys"))
+    for batch_id, end in enumerate((50, 80)):
+        handler(trips_of_days(spark, 0, end).withColumn("id", counted("id")), batch_id)
+    assert reads.value == 50 + 80
+    assert read_silver(spark, handler.silver_path).count() == 80
