@@ -14,6 +14,8 @@ there are joined with all others, so a crowd of similar lines forms few pairs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,10 @@ LEAST_SIMILARITY = 0.9
 LEAST_WORDS = 5
 # Words are counted by hash in this many counters; counts only order words, so sharing one does no harm.
 COUNTERS = 1 << 18
+# Blanks that may stand between the words of a line, besides the space.
+OTHER_BLANKS = "\t\v\f\r"
+# Hashes of words seldom repeat, so a dictionary of them costs time and saves no room.
+PLAIN_VALUES = {"parquet.enable.dictionary": "false"}
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
@@ -37,8 +43,11 @@ def line_words(docs: DataFrame) -> DataFrame:
 
     Short hashes only find and order candidates.  Whether lines are alike is decided on the set or on the words themselves.
     """
-    hashes = F.array_distinct(F.transform(words_of(F.col("content")), lambda w: F.xxhash64(w)))
-    lines = lines_of(docs).select("doc_id", "line", hashes.alias("hashes"))
+    # With one kind of blank, lines are split at a plain character, which is much faster than at a pattern.
+    spaced = reduce(lambda text, blank: F.replace(text, F.lit(blank), F.lit(" ")), OTHER_BLANKS, F.col("text"))
+    hashes = F.array_distinct(F.transform(F.split("content", " "), lambda w: F.xxhash64(w)))
+    hashes = F.array_remove(hashes, F.xxhash64(F.lit("")))  # what stands between two blanks
+    lines = lines_of(docs.select("doc_id", spaced.alias("text"))).select("doc_id", "line", hashes.alias("hashes"))
     short = F.transform("hashes", lambda h: F.shiftright(h, 32).cast("int"))
     return lines.select("doc_id", "line", F.xxhash64(F.sort_array("hashes")).alias("set"), short.alias("words"))
 
@@ -49,7 +58,8 @@ def by_rarity(lines: DataFrame) -> DataFrame:
     counts = lines.select(F.explode("words").alias("w")).groupBy(counter(F.col("w")).alias("counter")).agg(F.count(F.lit(1)).alias("n"))
     found = dict(counts.select("counter", F.floor(F.log2("n") * 2)).collect())  # at most COUNTERS small numbers
     magnitudes = F.split(F.lit(",".join(str(found.get(k, 0)) for k in range(COUNTERS))), ",").cast("array<int>")  # folded to a constant
-    place = lambda w: F.shiftleft(F.get(magnitudes, counter(w)).cast("long"), 32) + w.cast("long").bitwiseAND(0xFFFFFFFF)
+    # Never null, which lets Spark sort plain numbers.
+    place = lambda w: F.coalesce(F.shiftleft(F.get(magnitudes, counter(w)).cast("long"), 32) + w, F.lit(0).cast("long"))
     return lines.withColumn("order", F.sort_array(F.transform("words", place)))
 
 
@@ -77,9 +87,10 @@ def matches(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
 
 def later_lines(docs: DataFrame, similarity: float = LEAST_SIMILARITY) -> DataFrame:
     """doc_id and line (from 0) of every line that an earlier one, by doc_id and line, equals or nearly equals."""
-    size = F.size("order")
-    bits = F.aggregate("order", F.lit(0).cast("long"), lambda seen, w: seen.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))))
-    with passing(line_words(docs), "line-words") as words:
+    size = F.size("words")
+    # A shift of a long goes by the last six bits of the hash.
+    bits = F.aggregate("words", F.lit(0).cast("long"), lambda seen, w: seen.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w)))
+    with passing(line_words(docs), "line-words", PLAIN_VALUES) as words:
         # Blank lines go after the table is stored: a filter on the sets would make Spark build each of them twice.
         prefix = stored(
             by_rarity(words.where(F.size("words") > 0)).select(

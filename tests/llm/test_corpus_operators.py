@@ -175,6 +175,12 @@ def test_short_lines_repeat_only_once(spark):
     assert {r.doc_id: r.text for r in cleaned.collect()} == {1: rows[0][1], 2: "home\n", 3: "All rights"}
 
 
+def test_any_blank_parts_the_words_of_a_line(spark):
+    rows = [(1, "one two three"), (2, "\tone\x0btwo\x0c \r three\r\nonetwo three"), (3, "one\u00a0two three\n\t\x0b\r")]
+    cleaned = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in cleaned.collect()} == {1: rows[0][1], 2: "onetwo three", 3: rows[2][1]}
+
+
 def test_language_model_base_score_and_probabilities(docs, empty, texts):
     got = {r.doc_id: r for r in language_model.score_documents(docs).collect()}
     held = {k: zlib.crc32(str(k).encode()) % 10 == 0 for k in texts}
