@@ -8,8 +8,9 @@ bitmaps of the two word sets differ in too many bits, all of which rule out a
 match.  The rest is compared in full.
 
 Lines with equal word sets are one line from the start.  Each line is first
-held against the earliest line of its words' lists; only lines without a match
-there are joined with all others, so a crowd of similar lines forms few pairs.
+held against the earliest lines that begin or end with the same words; only
+lines without a match there are joined with all others, so a crowd of similar
+lines forms few pairs.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from farebox.llm.common import EARLY_FILTER, passing, stored, words_of
 LEAST_SIMILARITY = 0.9
 # Lines of fewer different words go only if an earlier line has the same words; at the usual similarity no others could match.
 LEAST_WORDS = 5
+# Similar lines mostly begin or end with the same words; this many show it.
+END_WORDS = 5
 # Words are counted by hash in this many counters; counts only order words, so sharing one does no harm.
 COUNTERS = 1 << 18
 # Blanks that may stand between the words of a line, besides the space.
@@ -39,17 +42,16 @@ def lines_of(docs: DataFrame) -> DataFrame:
 
 
 def line_words(docs: DataFrame) -> DataFrame:
-    """doc_id, line, a hash of the set of words of each line, and a shorter hash of each word.
+    """doc_id, line, a hash of the set of words of each line, and a hash of each word.
 
-    Short hashes only find and order candidates.  Whether lines are alike is decided on the set or on the words themselves.
+    Hashes of words only find and order candidates.  Whether lines are alike is decided on the set or on the words themselves.
     """
     # With one kind of blank, lines are split at a plain character, which is much faster than at a pattern.
     spaced = reduce(lambda text, blank: F.replace(text, F.lit(blank), F.lit(" ")), OTHER_BLANKS, F.col("text"))
     hashes = F.array_distinct(F.transform(F.split("content", " "), lambda w: F.xxhash64(w)))
     hashes = F.array_remove(hashes, F.xxhash64(F.lit("")))  # what stands between two blanks
-    lines = lines_of(docs.select("doc_id", spaced.alias("text"))).select("doc_id", "line", hashes.alias("hashes"))
-    short = F.transform("hashes", lambda h: F.shiftright(h, 32).cast("int"))
-    return lines.select("doc_id", "line", F.xxhash64(F.sort_array("hashes")).alias("set"), short.alias("words"))
+    lines = lines_of(docs.select("doc_id", spaced.alias("text"))).select("doc_id", "line", hashes.alias("words"))
+    return lines.select("doc_id", "line", F.xxhash64(F.sort_array("words")).alias("set"), "words")
 
 
 def by_rarity(lines: DataFrame) -> DataFrame:
@@ -57,9 +59,9 @@ def by_rarity(lines: DataFrame) -> DataFrame:
     counter = lambda w: w.bitwiseAND(COUNTERS - 1)
     counts = lines.select(F.explode("words").alias("w")).groupBy(counter(F.col("w")).alias("counter")).agg(F.count(F.lit(1)).alias("n"))
     found = dict(counts.select("counter", F.floor(F.log2("n") * 2)).collect())  # at most COUNTERS small numbers
-    magnitudes = F.split(F.lit(",".join(str(found.get(k, 0)) for k in range(COUNTERS))), ",").cast("array<int>")  # folded to a constant
+    magnitudes = F.split(F.lit(",".join(str(found.get(k, 0)) for k in range(COUNTERS))), ",").cast("array<long>")  # folded to a constant
     # Never null, which lets Spark sort plain numbers.
-    place = lambda w: F.coalesce(F.shiftleft(F.get(magnitudes, counter(w)).cast("long"), 32) + w, F.lit(0).cast("long"))
+    place = lambda w: F.coalesce(F.shiftleft(F.get(magnitudes, counter(w)), 56).bitwiseOR(F.shiftrightunsigned(w, 8)), F.lit(0).cast("long"))
     return lines.withColumn("order", F.sort_array(F.transform("words", place)))
 
 
@@ -88,8 +90,9 @@ def matches(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
 def later_lines(docs: DataFrame, similarity: float = LEAST_SIMILARITY) -> DataFrame:
     """doc_id and line (from 0) of every line that an earlier one, by doc_id and line, equals or nearly equals."""
     size = F.size("words")
-    # A shift of a long goes by the last six bits of the hash.
-    bits = F.aggregate("words", F.lit(0).cast("long"), lambda seen, w: seen.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w)))
+    bit = lambda w: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(w, 58).cast("int"))
+    bits = F.aggregate("words", F.lit(0).cast("long"), lambda seen, w: seen.bitwiseXOR(bit(w)))
+    last = F.greatest(size - END_WORDS + 1, F.lit(1))  # where the last words begin
     with passing(line_words(docs), "line-words", PLAIN_VALUES) as words:
         # Blank lines go after the table is stored: a filter on the sets would make Spark build each of them twice.
         prefix = stored(
@@ -99,37 +102,42 @@ def later_lines(docs: DataFrame, similarity: float = LEAST_SIMILARITY) -> DataFr
                 "set",
                 size.alias("n"),
                 bits.alias("bits"),
+                F.array(*[F.xxhash64(F.slice("words", start, END_WORDS)) for start in (F.lit(1), last)]).alias("ends"),
                 F.slice("order", F.lit(1), (size - F.ceil(size * similarity - 1e-9) + 1).cast("int")).alias("rare"),
             ),
             "prefixes",
         )
     place = F.struct("doc_id", "line")
     # Copies have the same bits and words, so the least row of a set is its earliest line.
-    least = F.min(F.struct("doc_id", "line", "bits", "rare")).alias("first")
+    least = F.min(F.struct("doc_id", "line", "bits", "ends", "rare")).alias("first")
     firsts = stored(prefix.groupBy("set", "n").agg(least, F.count(F.lit(1)).alias("copies")), "firsts")
     copied = firsts.where("copies > 1").select(F.col("set").alias("_set"), F.col("n").alias("_n"), F.struct("first.doc_id", "first.line").alias("first"))
     equal = (
         prefix.join(copied, (F.col("set") == F.col("_set")) & (F.col("n") == F.col("_n"))).where(place > F.col("first")).select("doc_id", "line")
     )
-    postings = firsts.where(F.col("n") >= LEAST_WORDS).select("first.*", "n").select("doc_id", "line", "n", "bits", F.posexplode("rare").alias("at", "word"))
-
-    entry = F.struct("doc_id", "line", "n", "bits", "at")
-    leads = stored(postings.groupBy("word").agg(F.min(entry).alias("lead"), F.count(F.lit(1)).alias("lines")).where("lines > 1"), "leads")
-    earlier = leads.select("word", *[F.col("lead")[c].alias(f"first_{c}") for c in ("doc_id", "line", "n", "bits", "at")])
-    earlier = earlier.withColumnRenamed("first_doc_id", "first_doc")
+    # A line matches no other unless it could match one of a word more.
+    able = (F.col("n") >= LEAST_WORDS) & (F.col("n") >= (F.col("n") + 1) * similarity - 1e-9)
+    alone = firsts.where(able).select("first.*", "n")
     needed = least_shared(F.col("n"), F.col("first_n"), similarity)
+    # The test that rules out most pairs comes first.
     possible = (
-        (F.struct("first_doc", "first_line") < F.struct("doc_id", "line"))
+        (F.bit_count(F.col("bits").bitwiseXOR(F.col("first_bits"))) <= (F.col("n") + F.col("first_n")) * ((1 - similarity) / (1 + similarity)) + 1e-6)
+        & ((F.col("first_doc") < F.col("doc_id")) | ((F.col("first_doc") == F.col("doc_id")) & (F.col("first_line") < F.col("line"))))
         & (F.least("n", "first_n") >= F.greatest("n", "first_n") * similarity - 1e-9)
-        & (F.least(F.col("n") - F.col("at"), F.col("first_n") - F.col("first_at")) >= needed)
-        & (F.bit_count(F.col("bits").bitwiseXOR(F.col("first_bits"))) <= F.col("n") + F.col("first_n") - 2 * needed)
     )
+    near_enough = F.least(F.col("n") - F.col("at"), F.col("first_n") - F.col("first_at")) >= needed
     pair = ["doc_id", "line", "first_doc", "first_line"]
-    near_lead = stored(matches(postings.join(earlier, "word").where(possible).select(*pair), docs, similarity), "near-leads")
+    line = ["doc_id", "line", "n", "bits"]
+
+    ends = alone.select(*line, F.explode("ends").alias("end"))
+    leads = ends.groupBy("end").agg(F.min(F.struct(*line)).alias("lead"), F.count(F.lit(1)).alias("lines")).where("lines > 1")
+    leads = leads.select("end", *[F.col(f"lead.{c}").alias(f"first_{c}") for c in line]).withColumnRenamed("first_doc_id", "first_doc")
+    near_lead = stored(matches(ends.join(leads, "end").where(possible).select(*pair), docs, similarity), "near-leads")
 
-    open_lines = postings.join(leads.select("word"), "word", "left_semi").join(near_lead, ["doc_id", "line"], "left_anti")
+    postings = alone.select(*line, F.posexplode("rare").alias("at", "word"))
     every = postings.select("word", *[F.col(c).alias(f"first_{c}") for c in ("line", "n", "bits", "at")], F.col("doc_id").alias("first_doc"))
-    near_other = matches(open_lines.join(every, "word").where(possible).select(*pair), docs, similarity)
+    open_lines = postings.join(near_lead, ["doc_id", "line"], "left_anti")
+    near_other = matches(open_lines.join(every, "word").where(possible & near_enough).select(*pair), docs, similarity)
     # Lines equal to a line go with it only because that line is earlier still; the near matches of a set's first line
     # are matches of all its copies, which are gone already.
     return equal.union(near_lead).union(near_other).distinct()

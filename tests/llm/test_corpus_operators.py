@@ -338,3 +338,25 @@ def test_lines_that_differ_in_one_word_stay(spark):
     assert docs.selectExpr("shiftright(xxhash64(split(text, ' ')[5]), 32) AS h").distinct().count() == 1
     kept = {row.doc_id: row.text for row in line_dedup.without_repeated_lines(docs).collect()}
     assert kept == {0: texts[0], 1: texts[1], 2: ""}
+
+
+def test_a_crowd_of_similar_lines_forms_few_pairs(spark, monkeypatch):
+    """Made-up lines that differ in one word, after an unlike line whose rarest words are theirs."""
+    common = [f"c{k}" for k in range(40)]
+    crowd = [" ".join([*common[:20], f"name{k}", *common[20:]]) for k in range(30)]
+    ends_changed = " ".join(["other", *common[1:39], "end"])
+    frequent = [f"more{k}" for k in range(40)]
+    texts = [" ".join(common[::-1] + frequent), *crowd, ends_changed, *[" ".join(frequent)] * 100]
+    compared = []
+    matches = line_dedup.matches
+
+    def counted(pairs, *rest):
+        compared.append(pairs.distinct().count())
+        return matches(pairs, *rest)
+
+    monkeypatch.setattr(line_dedup, "matches", counted)
+    gone = line_dedup.later_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    lines = [set(words(t)) for t in texts]
+    wanted = {k for k, w in enumerate(lines) if any(10 * len(w & v) >= 9 * len(w | v) for v in lines[:k])}
+    assert {r.doc_id for r in gone.collect()} == wanted
+    assert len(wanted) >= 128 and sum(compared) < 100
